@@ -61,15 +61,16 @@ def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
     return (df.select(*cols) if cols else df).distinct()
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def first_per_key(df: DataFrame, keys: Sequence[str], order: str | Column) -> DataFrame:
     """The row with the smallest ``order`` value for each key.
 
     An aggregation (``min_by`` over a struct) rather than a window, so a hot
     key is reduced map-side instead of landing whole in one task.
     """
     others = [c for c in df.columns if c not in keys]
+    order = F.col(order) if isinstance(order, str) else order
     row = F.struct(*[F.col(c) for c in others])
-    return (df.groupBy(*keys).agg(F.min_by(row, F.col(order)).alias("__row"))
+    return (df.groupBy(*keys).agg(F.min_by(row, order).alias("__row"))
               .select(*keys, *[F.col(f"__row.{c}").alias(c) for c in others])
               .select(*df.columns))
 

@@ -89,7 +89,8 @@ def wa_branch_rows(joined: DataFrame) -> DataFrame:
              .when(completed > 0, F.lit("Complete")),
             F.when(p_tons >= 100, F.lit("Incomplete")).otherwise(F.lit("Unknown"))),
     }
-    return joined.select(*[cols[c].cast(PERMIT_TYPES[c]).alias(c) for c in PERMIT_NAMES])
+    wa_columns = [c for c in PERMIT_NAMES if c in cols]
+    return joined.select(*[cols[c].cast(PERMIT_TYPES[c]).alias(c) for c in wa_columns])
 
 
 def repair_wa_coordinates(df: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,26 +41,43 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     return spark
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point the SparkContext at the session's shared checkpoint folder."""
-    path = spark.conf.get(CHECKPOINT_CONF, None)
-    if path:
-        spark.sparkContext.setCheckpointDir(path)
+    path = spark.conf.get(CHECKPOINT_CONF, None) or shared_dir(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd-checkpoints"))
     return path
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The session's shared folder for checkpoints and job outputs.
+
+    ``emberline.work.dir`` wins, then ``spark.checkpoint.dir``.  Only a
+    local-mode session with neither gets a fresh folder of its own (its
+    disk is the whole cluster's); a cluster session must name a shared one.
+    """
+    base = spark.conf.get(WORK_DIR_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
+    if base:
+        return base
+    if not is_local(spark):
+        raise RuntimeError(
+            f"set {CHECKPOINT_CONF} (or {WORK_DIR_CONF}) to a folder every executor can reach")
+    base = tempfile.mkdtemp(prefix="emberline-")
+    spark.conf.set(CHECKPOINT_CONF, base)
+    return base
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for job outputs, inside the cluster's shared folder.
+    """A fresh folder for one job's outputs inside the shared folder.
 
-    Uses ``emberline.work.dir`` when set, else the shared checkpoint folder.
     Each call gets a new sub-folder so concurrent runs never overwrite each
     other.
     """
-    base = spark.conf.get(WORK_DIR_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
-    if not base:
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} (or {WORK_DIR_CONF}) to a shared folder for job outputs")
-    return os.path.join(base, "emberline", f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(shared_dir(spark), "emberline", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def checkpoint(df):

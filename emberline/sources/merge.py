@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.operators.relational import latest_per_key
+from emberline.operators.relational import first_per_key, latest_per_key
 from emberline.session import checkpoint
 
 BUCKET = "key_bucket"
@@ -27,9 +27,12 @@ BUCKET = "key_bucket"
 
 class LatestTable:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str],
-                 partition_by: Sequence[str] = (), buckets: int = 64):
+                 partition_by: Sequence[str] = (), buckets: int = 64, keep: str = "latest"):
+        if keep not in ("latest", "earliest"):
+            raise ValueError("keep must be 'latest' or 'earliest'")
         self.spark, self.path = spark, path
         self.keys, self.order = list(keys), list(order)
+        self.keep = keep
         self.partition_by = list(partition_by)
         self.buckets = buckets
         self.data_path = os.path.join(path, "data")
@@ -75,12 +78,16 @@ class LatestTable:
     def _order_col(self) -> Column:
         return F.struct(*[F.col(c) for c in self.order]) if len(self.order) > 1 else F.col(self.order[0])
 
+    def _reduce(self, df: DataFrame) -> DataFrame:
+        pick = latest_per_key if self.keep == "latest" else first_per_key
+        return pick(df, self.keys, self._order_col())
+
     def merge(self, batch: DataFrame, batch_id: int) -> bool:
         """Merge one batch; returns False when the batch was merged before."""
         if batch_id in set(self.merged_batches()):
             return False
         parts = self.partition_by + [BUCKET]
-        incoming = latest_per_key(batch.withColumn(BUCKET, self.bucket_expr()), self.keys, self._order_col())
+        incoming = self._reduce(batch.withColumn(BUCKET, self.bucket_expr()))
         columns = incoming.columns
         if self.exists():
             touched = [tuple(r) for r in incoming.select(*parts).distinct().collect()]
@@ -94,7 +101,7 @@ class LatestTable:
                 cond = c if cond is None else cond | c
             if cond is not None:
                 current = current.filter(cond)
-            merged = latest_per_key(current.select(*columns).unionByName(incoming), self.keys, self._order_col())
+            merged = self._reduce(current.select(*columns).unionByName(incoming))
         else:
             merged = incoming
         merged = checkpoint(merged)
