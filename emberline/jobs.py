@@ -41,7 +41,7 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def _adapter(spark: SparkSession, folder: str, name: str) -> DataFrame:
     reports_ = _t(spark, folder, "agency_reports")
-    spec = adapters.ADAPTERS[name]
+    spec = adapters.adapter_specs()[name]
     if name == "adapt_co":
         prepared = adapters.prepare_reports(reports_.filter(F.col("layout").isin(*spec.layouts)),
                                             _t(spark, folder, "legal_descriptions"), _t(spark, folder, "agency_groups"))

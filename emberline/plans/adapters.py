@@ -45,7 +45,6 @@ CO_LAYOUTS = ("CO_PLSS", "CO_LOOKUP", "CO_DERIVED", "CO_NOGROUP", "CO_GROUPED",
 NV_LAYOUTS = ("NV_2020", "NV_PRE2020")
 WY_LAYOUTS = ("WY_SMP1", "WY_SMP2", "WY_2022")
 
-LAYOUT = F.col("layout")
 
 
 @dataclass(frozen=True)
@@ -61,7 +60,7 @@ class AdapterSpec:
     notes: str = field(default="", compare=False)
 
     def row_filter(self) -> Column:
-        cond = LAYOUT.isin(*self.layouts)
+        cond = F.col("layout").isin(*self.layouts)
         return cond & F.coalesce(self.keep, F.lit(False)) if self.keep is not None else cond
 
 
@@ -105,13 +104,13 @@ def _ca() -> AdapterSpec:
 
 
 def _co() -> AdapterSpec:
-    group = F.when(LAYOUT == "CO_NOGROUP", F.col("__agency_group")).otherwise(t("agency"))
+    group = F.when(F.col("layout") == "CO_NOGROUP", F.col("__agency_group")).otherwise(t("agency"))
     raw_type = t("burn_type")
     btype = decode_values(raw_type, CO_BURN_TYPES, default=raw_type)
     completed = num("acres_burned")
     completed = F.when(completed.isNull() & (btype == "Broadcast"), F.lit(0.0)).otherwise(completed)
     derived = num("pile_count") * num("pile_unit_volume") * num("pct_consumed") * 0.01
-    volume = F.when(LAYOUT == "CO_DERIVED", derived).otherwise(num("pile_volume"))
+    volume = F.when(F.col("layout") == "CO_DERIVED", derived).otherwise(num("pile_volume"))
     volume = F.when(volume.isNull() & (btype == "Pile"), F.lit(0.0)).otherwise(volume)
     plss = legal_description(F.col("plss.twn"), F.col("plss.twnd"), F.col("plss.rng"),
                              F.col("plss.rngd"), F.col("plss.section_no"))
@@ -119,11 +118,11 @@ def _co() -> AdapterSpec:
                                   F.col("__legal_rngd"), F.col("__legal_section_no"))
     return AdapterSpec("adapt_co", "CO", CO_LAYOUTS, {
         "source_id": t("record_id"),
-        "burn_date": F.when(LAYOUT == "CO_ISSUE", parse_mdy("burn_date")).otherwise(first_of_year("report_year")),
+        "burn_date": F.when(F.col("layout") == "CO_ISSUE", parse_mdy("burn_date")).otherwise(first_of_year("report_year")),
         "acres_permitted": num("acres_permitted"), "acres_completed": completed, "pile_volume": volume,
         "burn_name": t("burn_name"), "burntype_reported": btype,
         "entity_requesting": concat_fields([group, t("unit")]), **_coords(),
-        "legal_descrip": F.when(LAYOUT == "CO_PLSS", plss).when(LAYOUT == "CO_LOOKUP", looked_up),
+        "legal_descrip": F.when(F.col("layout") == "CO_PLSS", plss).when(F.col("layout") == "CO_LOOKUP", looked_up),
         "burn_status": F.when(F.coalesce((completed > 0) | (volume > 0), F.lit(False)), F.lit("Complete"))
                         .otherwise(F.lit("Incomplete"))})
 
@@ -194,7 +193,7 @@ def _nv() -> AdapterSpec:
         "acres_requested": F.when(unit.isin("acres", "acres of piles"), q),
         "pile_volume": F.when(unit == "cubic feet", q).when(unit == "cubic yards", q * 27),
         "burn_name": t("burn_name"),
-        "burntype_reported": F.when(LAYOUT == "NV_PRE2020", pre).otherwise(t("burn_type")),
+        "burntype_reported": F.when(F.col("layout") == "NV_PRE2020", pre).otherwise(t("burn_type")),
         "entity_requesting": t("agency"), **_coords(), "burn_status": F.lit("Unknown")})
 
 
@@ -236,7 +235,7 @@ def _ut() -> AdapterSpec:
 
 def wy_date() -> Column:
     """Wyoming dates: day-first or month-first; the 2022 table fills a missing date."""
-    return (F.when(LAYOUT == "WY_2022",
+    return (F.when(F.col("layout") == "WY_2022",
                    F.when(t("burn_date").isNull(), F.make_date(F.lit(2022), F.lit(1), F.lit(1)))
                     .otherwise(parse_mdy("burn_date")))
              .otherwise(parse_dmy_then_mdy("burn_date")))
@@ -252,8 +251,10 @@ def _wy() -> AdapterSpec:
         "burn_status": F.when(status.isNull(), F.lit("Incomplete")).when(status == "Burned", F.lit("Complete"))})
 
 
-ADAPTERS: dict[str, AdapterSpec] = {s.name: s for s in (
-    _az(), _ca(), _co(), _id_permits(), _id_airshed(), _mt(), _nm(), _nv(), _or(), _ut(), _wy())}
+def adapter_specs() -> dict[str, AdapterSpec]:
+    """Every agency adapter by name (built per call: specs hold session-bound expressions)."""
+    return {s.name: s for s in (
+        _az(), _ca(), _co(), _id_permits(), _id_airshed(), _mt(), _nm(), _nv(), _or(), _ut(), _wy())}
 
 # Output columns of each single adapter, in order.
 ADAPTER_COLUMNS = {
@@ -282,7 +283,9 @@ ADAPTER_COLUMNS = {
 }
 ADAPTER_COLUMNS["adapt_mt"] = ADAPTER_COLUMNS["adapt_id_airshed"]
 
-KNOWN_LAYOUTS = tuple(sorted({lay for s in ADAPTERS.values() for lay in s.layouts}))
+# Every export layout with an adapter.
+KNOWN_LAYOUTS = ("AZ", "CA", *CO_LAYOUTS, "ID_AIRSHED", "ID_PERMIT", "MT", "NM", *NV_LAYOUTS, "OR_SHEET", "UT",
+                 *WY_LAYOUTS)
 
 LEGAL_FIELDS = ("twn", "twnd", "rng", "rngd", "section_no")
 
@@ -298,26 +301,26 @@ def prepare_reports(reports: DataFrame, legal: DataFrame | None = None,
     """
     lk_cols = [F.lit(None).cast("string").alias(f"__legal_{c}") for c in LEGAL_FIELDS]
     grp_col = F.lit(None).cast("string").alias("__agency_group")
-    base = reports.filter(~LAYOUT.isin("CO_LOOKUP", "CO_NOGROUP")).select("*", *lk_cols, grp_col)
+    base = reports.filter(~F.col("layout").isin("CO_LOOKUP", "CO_NOGROUP")).select("*", *lk_cols, grp_col)
     parts = [base]
     if legal is not None:
         first = first_per_key(legal, ["agency_group", "short_permit_num"], "line_no").select(
             F.col("agency_group").alias("__lk_group"), F.col("short_permit_num").alias("__lk_permit"),
             *[F.col(c).alias(f"__legal_{c}") for c in LEGAL_FIELDS])
-        rows = reports.filter(LAYOUT == "CO_LOOKUP")
+        rows = reports.filter(F.col("layout") == "CO_LOOKUP")
         joined = rows.join(first, (t(rows["agency"]) == first["__lk_group"])
                            & (t(rows["record_id"]) == first["__lk_permit"]), "left")
         parts.append(joined.select(*reports.columns, *[f"__legal_{c}" for c in LEGAL_FIELDS], grp_col))
     else:
-        parts.append(reports.filter(LAYOUT == "CO_LOOKUP").select("*", *lk_cols, grp_col))
+        parts.append(reports.filter(F.col("layout") == "CO_LOOKUP").select("*", *lk_cols, grp_col))
     if groups is not None:
         g = bounded_broadcast(groups.select(F.col("agency_id").alias("__g_id"),
                                             F.col("agency_group").alias("__agency_group")))
-        rows = reports.filter(LAYOUT == "CO_NOGROUP")
+        rows = reports.filter(F.col("layout") == "CO_NOGROUP")
         joined = rows.join(g, t(rows["agency_id"]) == g["__g_id"], "left")
         parts.append(joined.select(*reports.columns, *lk_cols, "__agency_group"))
     else:
-        parts.append(reports.filter(LAYOUT == "CO_NOGROUP").select("*", *lk_cols, grp_col))
+        parts.append(reports.filter(F.col("layout") == "CO_NOGROUP").select("*", *lk_cols, grp_col))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -339,8 +342,8 @@ def adapt(prepared: DataFrame, spec: AdapterSpec, columns: list[str] | None = No
 
 def check_layouts(known: tuple[str, ...] = KNOWN_LAYOUTS) -> Column:
     """True for a known layout; raises inside the task for any other."""
-    return F.when(LAYOUT.isin(*known), F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit("no adapter for export layout: "), F.coalesce(LAYOUT, F.lit("NULL")))))
+    return F.when(F.col("layout").isin(*known), F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit("no adapter for export layout: "), F.coalesce(F.col("layout"), F.lit("NULL")))))
 
 
 def harmonize_reports(prepared: DataFrame, specs: list[AdapterSpec] | None = None) -> DataFrame:
@@ -349,20 +352,20 @@ def harmonize_reports(prepared: DataFrame, specs: list[AdapterSpec] | None = Non
     A row of an unknown layout fails the job rather than vanishing.  Rows
     of different adapters never merge, since each carries its adapter's state.
     """
-    specs = specs or [s for s in ADAPTERS.values() if s.in_union]
+    specs = specs or [s for s in adapter_specs().values() if s.in_union]
     keep = None
     state = None
     for s in specs:
         f = s.row_filter()
         keep = f if keep is None else keep | f
-        state = F.when(LAYOUT.isin(*s.layouts), F.lit(s.state)) if state is None else \
-            state.when(LAYOUT.isin(*s.layouts), F.lit(s.state))
+        state = F.when(F.col("layout").isin(*s.layouts), F.lit(s.state)) if state is None else \
+            state.when(F.col("layout").isin(*s.layouts), F.lit(s.state))
     cols = [state.alias("state")]
     for c in PERMIT_NAMES:
         expr = None
         for s in specs:
             if c in s.columns:
-                cond = LAYOUT.isin(*s.layouts)
+                cond = F.col("layout").isin(*s.layouts)
                 expr = F.when(cond, s.columns[c]) if expr is None else expr.when(cond, s.columns[c])
         cols.append(_typed(c, expr))
     return prepared.filter(check_layouts() & keep).select(*cols).distinct()

@@ -19,7 +19,6 @@ COPY_KEY = ["source_file", "line_no", "loaded_at"]
 DELIVERY_COLUMNS = ["state", "layout", "source_file", "line_no", "loaded_at", "record_id", "burn_date",
                     "burn_name", "agency", "burn_type", "acres_requested", "acres_permitted", "acres_burned",
                     "latitude", "longitude"]
-LAYOUT = F.col("layout")
 MDY_LAYOUTS = ("AZ", "CA", "ID_AIRSHED", "MT", *NV_LAYOUTS, "OR_SHEET", "CO_ISSUE", "WY_2022")
 
 
@@ -33,8 +32,9 @@ def distinct_copies(reports: DataFrame) -> DataFrame:
     return reports.dropDuplicates(COPY_KEY)
 
 
-def line_date(layout: Column = LAYOUT) -> Column:
+def line_date(layout: Column | None = None) -> Column:
     """Each layout's date text format."""
+    layout = F.col("layout") if layout is None else layout
     return (F.when(layout.isin(*MDY_LAYOUTS) & (layout != "WY_2022"), parse_mdy("burn_date"))
              .when(layout.isin("NM", "UT"), parse_ymd("burn_date"))
              .when(layout == "ID_PERMIT", parse_timestamp_date("burn_date"))
@@ -42,8 +42,9 @@ def line_date(layout: Column = LAYOUT) -> Column:
              .when(layout.isin(*CO_LAYOUTS), first_of_year("report_year")))
 
 
-def line_coordinates(layout: Column = LAYOUT) -> tuple[Column, Column]:
+def line_coordinates(layout: Column | None = None) -> tuple[Column, Column]:
     """Latitude and longitude from the coordinate columns or the location text."""
+    layout = F.col("layout") if layout is None else layout
     az_lat, az_lon = parenthesised_pair("location")
     or_lat, or_lon = pair_after_slash("location")
     lat = (F.when(layout == "AZ", az_lat).when(layout == "OR_SHEET", or_lat)
@@ -92,7 +93,7 @@ def wy_coordinate_repair(typed: DataFrame) -> DataFrame:
     lat3 = F.when(lat2 == 0, F.lit(None)).otherwise(lat2).cast("double")
     lon3 = F.when(lon1 == 0, F.lit(None)).otherwise(lon1).cast("double")
     lon4 = F.when(lon3 > 0, -lon3).otherwise(lon3)
-    out = typed.filter(LAYOUT.isin(*WY_LAYOUTS)).select(
+    out = typed.filter(F.col("layout").isin(*WY_LAYOUTS)).select(
         "source_file", "line_no", "lat", "lon", lat3.alias("lat_repaired"), lon4.alias("lon_repaired"))
     return out.withColumn("changed", differs(F.col("lat"), F.col("lat_repaired"))
                           | differs(F.col("lon"), F.col("lon_repaired")))
@@ -113,7 +114,7 @@ def unproject_report_points(projected: DataFrame) -> DataFrame:
 
 def or_detail_rows(reports: DataFrame) -> DataFrame:
     """Oregon sheet detail rows with cleaned registration numbers (repeats kept)."""
-    rows = reports.filter(LAYOUT == "OR_SHEET").filter(or_is_detail())
+    rows = reports.filter(F.col("layout") == "OR_SHEET").filter(or_is_detail())
     return rows.select("source_file", "line_no", "loaded_at", "record_id", or_clean_id().alias("clean_id"))
 
 
@@ -123,7 +124,7 @@ def or_total_check(reports: DataFrame) -> DataFrame:
     Pages are found with running counts of heading rows per file (a window
     per file, ordered by line); sums are then a plain aggregation per page.
     """
-    lines = current_lines(reports.filter(LAYOUT == "OR_SHEET"))
+    lines = current_lines(reports.filter(F.col("layout") == "OR_SHEET"))
     is_head = F.coalesce(F.trim(F.col("record_id")) == "Registration #", F.lit(False))
     is_total = F.coalesce(F.trim(F.col("burn_name")).endswith("Total"), F.lit(False))
     w = Window.partitionBy("source_file").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
