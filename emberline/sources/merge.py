@@ -72,6 +72,10 @@ class LatestTable:
     def bucket_expr(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
+    @staticmethod
+    def _partition_tag(parts: Sequence[str]) -> Column:
+        return F.concat_ws("/", *[F.coalesce(F.col(p).cast("string"), F.lit("\u0000")) for p in parts])
+
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.data_path).drop(BUCKET)
 
@@ -90,17 +94,11 @@ class LatestTable:
         incoming = self._reduce(batch.withColumn(BUCKET, self.bucket_expr()))
         columns = incoming.columns
         if self.exists():
-            touched = [tuple(r) for r in incoming.select(*parts).distinct().collect()]
+            # One flat membership test over the touched partitions; it references
+            # partition columns only, so the scan lists just those folders.
+            touched = [r[0] for r in incoming.select(self._partition_tag(parts).alias("t")).distinct().collect()]
             current = self.spark.read.parquet(self.data_path)
-            cond = None
-            for vals in touched:
-                c = None
-                for name, v in zip(parts, vals):
-                    e = F.col(name).isNull() if v is None else (F.col(name) == F.lit(v))
-                    c = e if c is None else c & e
-                cond = c if cond is None else cond | c
-            if cond is not None:
-                current = current.filter(cond)
+            current = current.filter(self._partition_tag(parts).isin(touched))
             merged = self._reduce(current.select(*columns).unionByName(incoming))
         else:
             merged = incoming
