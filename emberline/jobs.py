@@ -40,14 +40,10 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 # ---- source adapters ----------------------------------------------------------------
 
 def _adapter(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    reports_ = _t(spark, folder, "agency_reports")
     spec = adapters.adapter_specs()[name]
-    if name == "adapt_co":
-        prepared = adapters.prepare_reports(reports_.filter(F.col("layout").isin(*spec.layouts)),
-                                            _t(spark, folder, "legal_descriptions"), _t(spark, folder, "agency_groups"))
-    else:
-        prepared = adapters.prepare_reports(reports_.filter(F.col("layout").isin(*spec.layouts)))
-    return adapters.adapt(prepared, spec)
+    rows = adapters.adapter_rows(_t(spark, folder, "agency_reports"), spec, _t(spark, folder, "legal_descriptions"),
+                                 _t(spark, folder, "agency_groups"))
+    return adapters.adapt(rows, spec)
 
 
 def adapt_az(spark: SparkSession, folder: str) -> DataFrame:

@@ -346,29 +346,38 @@ def check_layouts(known: tuple[str, ...] = KNOWN_LAYOUTS) -> Column:
         F.raise_error(F.concat(F.lit("no adapter for export layout: "), F.coalesce(F.col("layout"), F.lit("NULL")))))
 
 
-def harmonize_reports(prepared: DataFrame, specs: list[AdapterSpec] | None = None) -> DataFrame:
-    """All union adapters as one filter, one projection and one distinct.
-
-    A row of an unknown layout fails the job rather than vanishing.  Rows
-    of different adapters never merge, since each carries its adapter's state.
+def adapter_rows(reports: DataFrame, spec: AdapterSpec, legal: DataFrame | None = None,
+                 groups: DataFrame | None = None) -> DataFrame:
+    """The export rows of one adapter's layouts, with the Colorado lookups attached."""
+    rows = reports.filter(F.col("layout").isin(*spec.layouts))
+    if spec.state == "CO":
+        return prepare_reports(rows, legal, groups)
+    return prepare_reports(rows)
+
+
+def harmonize_reports(reports: DataFrame, legal: DataFrame | None = None, groups: DataFrame | None = None,
+                      specs: list[AdapterSpec] | None = None) -> DataFrame:
+    """All union adapters stacked, then one distinct.
+
+    Each adapter is its own branch: a layout filter (pushed to the scan, and
+    a partition prune when the landing table is partitioned by layout) and
+    one small projection, so each branch compiles to compact generated code.
+    The union is de-duplicated once; rows of different adapters never merge
+    because each carries its adapter's state.  A row of an unknown layout
+    fails the job rather than vanishing: a last branch reads only the layout
+    column and raises on any such row.
     """
     specs = specs or [s for s in adapter_specs().values() if s.in_union]
-    keep = None
-    state = None
-    for s in specs:
-        f = s.row_filter()
-        keep = f if keep is None else keep | f
-        state = F.when(F.col("layout").isin(*s.layouts), F.lit(s.state)) if state is None else \
-            state.when(F.col("layout").isin(*s.layouts), F.lit(s.state))
-    cols = [state.alias("state")]
-    for c in PERMIT_NAMES:
-        expr = None
-        for s in specs:
-            if c in s.columns:
-                cond = F.col("layout").isin(*s.layouts)
-                expr = F.when(cond, s.columns[c]) if expr is None else expr.when(cond, s.columns[c])
-        cols.append(_typed(c, expr))
-    return prepared.filter(check_layouts() & keep).select(*cols).distinct()
+    out = None
+    for spec in specs:
+        branch = adapter_rows(reports, spec, legal, groups).filter(spec.row_filter())
+        branch = branch.select(F.lit(spec.state).alias("state"),
+                               *[_typed(c, spec.columns.get(c)) for c in PERMIT_NAMES])
+        out = branch if out is None else out.unionByName(branch)
+    unknown = reports.filter(~F.coalesce(F.col("layout").isin(*KNOWN_LAYOUTS), F.lit(False))).select(
+        F.raise_error(F.concat(F.lit("no adapter for export layout: "), F.coalesce(F.col("layout"), F.lit("NULL"))))
+        .cast("string").alias("state"), *[_typed(c, None) for c in PERMIT_NAMES])
+    return out.unionByName(unknown).distinct()
 
 
 def adapt_land_trust(trust: DataFrame) -> DataFrame:

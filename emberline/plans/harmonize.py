@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.plans.adapters import HARMONIZED_COLUMNS, harmonize_reports, prepare_reports
+from emberline.plans.adapters import HARMONIZED_COLUMNS, harmonize_reports
 from emberline.plans.requests import merge_wa_permits_requests
 
 
@@ -16,7 +16,7 @@ def harmonize_agency_reports(reports: DataFrame, legal: DataFrame, groups: DataF
     Each adapter de-duplicates its own rows; rows are not de-duplicated
     across adapters.  An export row of an unknown layout fails the job.
     """
-    exports = harmonize_reports(prepare_reports(reports, legal, groups))
+    exports = harmonize_reports(reports, legal, groups)
     wa = merge_wa_permits_requests(permits, requests).withColumn("state", F.lit("WA"))
     return exports.select(*HARMONIZED_COLUMNS).unionByName(wa, allowMissingColumns=True)
 
