@@ -125,6 +125,12 @@ def build_burn_database(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "burns"))
 
 
+def coordinate_sign_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state, harmonised rows whose coordinate signs the burn database repairs."""
+    from emberline.plans.database import sign_repairs_by_state
+    return sign_repairs_by_state(harmonized(spark, folder))
+
+
 def burn_type_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return audits.burn_type_frequency(harmonized(spark, folder), _t(spark, folder, "burntype_crosswalk"))
 

@@ -95,3 +95,11 @@ def build_burns(permits: DataFrame, crosswalk: DataFrame) -> DataFrame:
 def count_sign_repairs(permits: DataFrame) -> DataFrame:
     """Rows whose coordinate signs the database build changes."""
     return permits.agg(F.count_if(sign_edited(F.col("lat_permit"), F.col("lon_permit"))).alias("sign_repaired"))
+
+
+def sign_repairs_by_state(permits: DataFrame) -> DataFrame:
+    """Per state: harmonised rows, rows with coordinates, rows whose signs the build repairs."""
+    lat, lon = F.col("lat_permit"), F.col("lon_permit")
+    return permits.groupBy("state").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(lat.isNotNull() & lon.isNotNull()).alias("located"),
+        F.count_if(sign_edited(lat, lon)).alias("sign_repaired"))

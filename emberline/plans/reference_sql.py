@@ -460,3 +460,217 @@ REFERENCE_SQL = {
     "wy_coordinate_repair": WYOMING_COORDINATE_REPAIR,
     "sequence_requests": SEQUENCED_REQUESTS,
 }
+
+
+def _leading(c: str) -> str:
+    """The number at the start of text such as '12 acres'."""
+    head = f"regexp_extract(TRIM({c}), '^([+-]?[0-9][0-9,]*(\\.[0-9]*)?|[+-]?\\.[0-9]+)', 1)"
+    return _num(head)
+
+
+WA_JOINED = f"""
+WITH p AS (SELECT DISTINCT permit_number, expiration_date, harvest_acres, unit_name, burn_types, agency, lat_long,
+                           legal_description, est_tonnage FROM burn_permits),
+r AS (SELECT * FROM ({CURRENT_REQUESTS}) WHERE state = 'WA'),
+j AS (
+  SELECT p.*, r.request_id AS rid, r.permit_number AS rpn, r.planned_ignition_date, r.proposed_burn_area,
+         r.post_burn_area, r.total_proposed_quantity, r.burn_type AS rtype, r.agency AS ragency,
+         r.latitude AS rlat, r.longitude AS rlon,
+         regexp_split_to_array(TRIM(p.lat_long), '\\s*,\\s*') AS ll
+  FROM p FULL JOIN r ON p.permit_number = r.permit_number),
+b AS (
+  SELECT rid IS NOT NULL AS has_req, *,
+    CASE WHEN len(ll) = 2 THEN {_num('ll[1]')} END AS plat, CASE WHEN len(ll) = 2 THEN {_num('ll[2]')} END AS plon,
+    {_leading('est_tonnage')} AS ptons
+  FROM j)
+"""
+
+WA_BRANCH_ROWS = WA_JOINED + f"""
+SELECT rid,
+  COALESCE(permit_number, rpn) AS source_id,
+  CASE WHEN has_req THEN {_ts_date('planned_ignition_date')}
+       ELSE CAST({_dmy('expiration_date')} - INTERVAL 1 YEAR AS DATE) END AS burn_date,
+  CASE WHEN has_req THEN proposed_burn_area END AS acres_requested,
+  {_leading('harvest_acres')} AS acres_permitted,
+  CASE WHEN has_req THEN post_burn_area END AS acres_completed,
+  unit_name AS burn_name,
+  CASE WHEN has_req THEN rtype ELSE burn_types END AS burntype_reported,
+  CASE WHEN has_req THEN ragency ELSE agency END AS entity_requesting,
+  CASE WHEN has_req THEN rlat ELSE plat END AS lat_permit,
+  CASE WHEN has_req THEN rlon ELSE plon END AS lon_permit,
+  legal_description AS legal_descrip,
+  CASE WHEN has_req THEN total_proposed_quantity ELSE ptons END AS tons,
+  CASE WHEN has_req THEN (CASE WHEN post_burn_area IS NULL THEN 'Unknown' WHEN post_burn_area = 0 THEN 'Incomplete'
+                               WHEN post_burn_area > 0 THEN 'Complete' END)
+       ELSE (CASE WHEN ptons >= 100 THEN 'Incomplete' ELSE 'Unknown' END) END AS burn_status
+FROM b
+"""
+
+WASHINGTON_PERMITS = f"""
+WITH d AS (SELECT DISTINCT * EXCLUDE (rid) FROM ({WA_BRANCH_ROWS})),
+f AS (SELECT * REPLACE (CASE WHEN lon_permit > 0 THEN -lon_permit ELSE lon_permit END AS lon_permit,
+                        CASE WHEN lat_permit > 60 THEN lat_permit - 36 ELSE lat_permit END AS lat_permit) FROM d)
+SELECT source_id, burn_date, acres_requested, acres_permitted, acres_completed, burn_name, burntype_reported,
+  entity_requesting, CASE WHEN lat_permit <> 0 THEN lat_permit END AS lat_permit,
+  CASE WHEN lon_permit <> 0 THEN lon_permit END AS lon_permit, legal_descrip, tons, burn_status
+FROM f
+"""
+
+PERMIT_BALANCE = f"""
+SELECT source_id, count(*) AS requests, max(acres_permitted) AS permitted,
+  CASE WHEN count(acres_completed) = count(*) THEN sum(acres_completed) END AS burned,
+  max(acres_permitted) - (CASE WHEN count(acres_completed) = count(*) THEN sum(acres_completed) END) AS balance
+FROM ({WA_BRANCH_ROWS}) WHERE rid IS NOT NULL
+GROUP BY source_id
+"""
+
+COORDINATE_AGREEMENT = f"""
+WITH p AS (SELECT DISTINCT * FROM burn_permits),
+r AS (SELECT * FROM ({CURRENT_REQUESTS}) WHERE state = 'WA'),
+j AS (SELECT regexp_split_to_array(TRIM(p.lat_long), '\\s*,\\s*') AS ll, r.latitude FROM r JOIN p USING (permit_number)),
+k AS (SELECT round(CASE WHEN len(ll) = 2 THEN {_num('ll[1]')} END, 4) AS a, round(latitude, 4) AS b FROM j)
+SELECT CASE WHEN a IS NULL OR b IS NULL THEN 'unknown' WHEN a = b THEN 'equal' ELSE 'different' END AS agreement,
+       count(*) AS pairs
+FROM k GROUP BY 1
+"""
+
+UTAH_REPORT_REQUEST_MATCHES = f"""
+WITH rep AS (
+  SELECT burn_name AS name, {_ymd('burn_date')} AS burn_date, agency, unit, acres_burned,
+         {_num('latitude')} AS lat, {_num('longitude')} AS lng
+  FROM agency_reports WHERE layout = 'UT' AND {_ymd('burn_date')} IS NOT NULL),
+req AS (
+  SELECT burn_name AS rname, latitude AS rlat, longitude AS rlng, request_id,
+         COALESCE({_ts_date('planned_ignition_date')}, {_ymd('planned_ignition_date')}) AS start_date,
+         proposed_burn_area AS request_acres, burn_type AS request_type
+  FROM ({CURRENT_REQUESTS}) WHERE state = 'UT')
+SELECT DISTINCT name, burn_date, agency, unit, acres_burned, lat, lng, request_id, start_date, request_acres,
+       request_type
+FROM rep LEFT JOIN req
+  ON rep.name IS NOT DISTINCT FROM req.rname AND rep.lat IS NOT DISTINCT FROM req.rlat
+ AND rep.lng IS NOT DISTINCT FROM req.rlng AND year(rep.burn_date) IS NOT DISTINCT FROM year(req.start_date)
+"""
+
+REFERENCE_SQL.update({
+    "merge_wa_permits_requests": WASHINGTON_PERMITS,
+    "permit_balance": PERMIT_BALANCE,
+    "coordinate_agreement": COORDINATE_AGREEMENT,
+    "match_ut_reports_requests": UTAH_REPORT_REQUEST_MATCHES,
+})
+
+
+_PERMIT_COLUMNS = ["source_id", "burn_date", "acres_requested", "acres_permitted", "acres_completed", "pile_volume",
+                   "burn_name", "burntype_reported", "entity_requesting", "lat_permit", "lon_permit", "legal_descrip",
+                   "tons", "burn_status"]
+_PERMIT_TYPES = {"burn_date": "DATE", "source_id": "VARCHAR", "burn_name": "VARCHAR", "burntype_reported": "VARCHAR",
+                 "entity_requesting": "VARCHAR", "legal_descrip": "VARCHAR", "burn_status": "VARCHAR"}
+
+
+def _as_permits(state: str, sql: str, present: list[str]) -> str:
+    cols = [c if c in present else f"CAST(NULL AS {_PERMIT_TYPES.get(c, 'DOUBLE')}) AS {c}" for c in _PERMIT_COLUMNS]
+    return f"SELECT '{state}' AS state, {', '.join(cols)} FROM ({sql})"
+
+
+_HARMONIZED_PARTS = [
+    ("AZ", ARIZONA_PERMITS, ["source_id", "burn_date", "acres_requested", "acres_completed", "burn_name",
+                             "burntype_reported", "entity_requesting", "lat_permit", "lon_permit", "burn_status"]),
+    ("CA", CALIFORNIA_PERMITS, ["burn_date", "acres_requested", "acres_completed", "lat_permit", "lon_permit",
+                                "burn_name", "burntype_reported", "entity_requesting", "legal_descrip", "tons",
+                                "burn_status"]),
+    ("CO", COLORADO_PERMITS, ["source_id", "burn_date", "acres_permitted", "acres_completed", "pile_volume",
+                              "burn_name", "burntype_reported", "entity_requesting", "lat_permit", "lon_permit",
+                              "legal_descrip", "burn_status"]),
+    ("ID", IDAHO_AIRSHED_PERMITS, ["source_id", "burn_date", "acres_requested", "acres_completed", "burn_name",
+                                   "burntype_reported", "entity_requesting", "lat_permit", "lon_permit", "tons",
+                                   "burn_status"]),
+    ("MT", MONTANA_PERMITS, ["source_id", "burn_date", "acres_requested", "acres_completed", "burn_name",
+                             "burntype_reported", "entity_requesting", "lat_permit", "lon_permit", "tons",
+                             "burn_status"]),
+    ("NM", NEW_MEXICO_PERMITS, ["source_id", "burn_date", "acres_permitted", "acres_completed", "pile_volume",
+                                "burn_name", "burntype_reported", "entity_requesting", "lat_permit", "lon_permit",
+                                "burn_status"]),
+    ("NV", NEVADA_PERMITS, ["source_id", "burn_date", "acres_requested", "pile_volume", "burn_name",
+                            "burntype_reported", "entity_requesting", "lat_permit", "lon_permit", "burn_status"]),
+    ("OR", OREGON_PERMITS, ["source_id", "burn_date", "acres_completed", "tons", "burn_name", "burntype_reported",
+                            "entity_requesting", "lat_permit", "lon_permit", "burn_status"]),
+    ("UT", UTAH_PERMITS, ["burn_date", "acres_completed", "burn_name", "entity_requesting", "lat_permit",
+                          "lon_permit", "burn_status"]),
+    ("WY", WYOMING_PERMITS, ["source_id", "burn_date", "acres_permitted", "acres_completed", "pile_volume",
+                             "burn_name", "entity_requesting", "lat_permit", "lon_permit", "burn_status"]),
+    ("WA", WASHINGTON_PERMITS, ["source_id", "burn_date", "acres_requested", "acres_permitted", "acres_completed",
+                                "burn_name", "burntype_reported", "entity_requesting", "lat_permit", "lon_permit",
+                                "legal_descrip", "tons", "burn_status"]),
+]
+
+HARMONIZED_PERMITS = "\nUNION ALL\n".join(_as_permits(s, q, cols) for s, q, cols in _HARMONIZED_PARTS)
+
+BURN_DATABASE = f"""
+WITH h AS ({HARMONIZED_PERMITS}),
+c AS (
+  SELECT h.*, CAST(year(burn_date) AS INTEGER) AS year, abs(lat_permit) AS lat, -abs(lon_permit) AS lon,
+    COALESCE(x.burntype_classified, 'Unknown') AS cls,
+    COALESCE(contains(lower(burn_name), 'pile'), FALSE) AS kp,
+    COALESCE(contains(lower(burn_name), 'broadcast') OR contains(lower(burn_name), 'natural fuel')
+             OR contains(lower(burn_name), 'underburn') OR contains(lower(burn_name), 'understory')
+             OR contains(lower(burn_name), 'prescribed burn') OR contains(lower(burn_name), 'rx burn'), FALSE) AS kb
+  FROM h LEFT JOIN burntype_crosswalk x ON x.burntype_reported = h.burntype_reported),
+r AS (
+  SELECT state, year, source_id, burn_name, lat AS lat_permit, lon AS lon_permit, burntype_reported,
+    CASE WHEN COALESCE(burntype_reported IN ('Range', 'Wildlife Habitat'), FALSE) AND kp THEN 'Pile'
+         WHEN cls = 'Unknown' AND kp AND NOT kb THEN 'Pile'
+         WHEN cls = 'Unknown' AND kb AND NOT kp THEN 'Broadcast' ELSE cls END AS burntype_classified,
+    greatest(COALESCE(acres_permitted, 0.0), 0.0) AS ap, greatest(COALESCE(acres_requested, 0.0), 0.0) AS ar,
+    greatest(COALESCE(acres_completed, 0.0), 0.0) AS ac, entity_requesting
+  FROM c),
+s AS (
+  SELECT * FROM r WHERE year BETWEEN 2017 AND 2022
+    AND NOT COALESCE(burntype_reported IN ('Field Burn', 'Crop Residue Disposal and CRP on Reservations',
+                                           'Crop Residue, Pasture, and CRP burning'), FALSE)
+    AND COALESCE(burntype_classified <> 'Yard waste', TRUE)),
+b AS (
+  SELECT state, year, source_id, burn_name, burntype_classified, lat_permit, lon_permit,
+    sum(ap) AS sum_permit, sum(ar) AS sum_request, max(ar) AS max_request, sum(ac) AS sum_complete,
+    CASE WHEN count(entity_requesting) = count(*) THEN max(entity_requesting) END AS entity
+  FROM s GROUP BY state, year, source_id, burn_name, burntype_classified, lat_permit, lon_permit)
+SELECT *, CASE WHEN sum_permit > 0 THEN sum_permit WHEN max_request > 0 THEN max_request ELSE sum_complete END
+            AS acre_planned
+FROM b
+"""
+
+BROADCAST_ACRES_BY_STATE = f"""
+WITH per AS (
+  SELECT state, sum(CASE WHEN sum_permit > 0 THEN sum_permit WHEN max_request > 0 THEN max_request ELSE 0 END)
+           AS planned, sum(sum_complete) AS completed
+  FROM ({BURN_DATABASE}) WHERE burntype_classified = 'Broadcast' GROUP BY state),
+kept AS (SELECT * FROM per WHERE planned > 0 AND completed > 0),
+reg AS (SELECT sum(planned) AS planned, sum(completed) AS completed FROM kept)
+SELECT state, 'Planned' AS status, planned AS acres, CAST(NULL AS DOUBLE) AS share FROM kept
+UNION ALL SELECT state, 'Completed', completed, NULL FROM kept
+UNION ALL SELECT 'Region', 'Planned', planned, planned / (planned + completed) FROM reg
+UNION ALL SELECT 'Region', 'Completed', completed, completed / (planned + completed) FROM reg
+"""
+
+REPORT_DUPLICATE_AUDIT = f"""
+WITH k AS (SELECT state, source_id, burn_date, burn_name, lat_permit, lon_permit, count(*) AS n
+           FROM ({HARMONIZED_PERMITS}) GROUP BY ALL)
+SELECT state, CAST(sum(n) AS BIGINT) AS records, count(*) AS keys, count(*) FILTER (WHERE n > 1) AS repeated_keys,
+  CAST(COALESCE(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) AS repeated_records, count(*) / sum(n) AS unique_share
+FROM k GROUP BY state
+"""
+
+BURN_TYPE_FREQUENCY = f"""
+WITH h AS ({HARMONIZED_PERMITS}),
+c AS (SELECT h.state, h.burntype_reported AS rep, h.burn_name AS nm, COALESCE(x.burntype_classified, 'Unknown') AS cls,
+             {_BROADCAST_WORDS} AS bc
+      FROM h LEFT JOIN burntype_crosswalk x ON x.burntype_reported = h.burntype_reported)
+SELECT state, rep AS burntype_reported, {_CLASSIFY} AS burntype_classified, count(*) AS records
+FROM c GROUP BY ALL
+"""
+
+REFERENCE_SQL.update({
+    "harmonize_agency_reports": HARMONIZED_PERMITS,
+    "build_burn_database": BURN_DATABASE,
+    "broadcast_acres_by_state": BROADCAST_ACRES_BY_STATE,
+    "report_duplicate_audit": REPORT_DUPLICATE_AUDIT,
+    "burn_type_frequency": BURN_TYPE_FREQUENCY,
+})
