@@ -21,7 +21,7 @@ from emberline.plans.harmonize import harmonize_agency_reports as _harmonize
 from emberline.plans.harmonize import write_by_state
 from emberline.plans.lines import current_lines
 from emberline.plans.predict import predict_unknown_burn_type as _predict
-from emberline.session import ensure_checkpoint_dir, work_dir
+from emberline.session import checkpoint, ensure_checkpoint_dir, work_dir
 from emberline.sources.merge import LatestTable
 from emberline.sources.tables import SCHEMAS, read_table, table_path
 from emberline.streaming import feeds
@@ -96,26 +96,36 @@ def adapt_land_trust(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- harmonised permits and the burn database --------------------------------------
 
-def harmonized(spark: SparkSession, folder: str) -> DataFrame:
-    """The harmonised permit table as a lazy plan (not written)."""
+def harmonized_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The harmonised permit table as a lazy plan."""
     return _harmonize(_t(spark, folder, "agency_reports"), _t(spark, folder, "legal_descriptions"),
                       _t(spark, folder, "agency_groups"), _t(spark, folder, "burn_permits"),
                       _t(spark, folder, "burn_requests"))
 
 
+def harmonized(spark: SparkSession, folder: str) -> DataFrame:
+    """The harmonised permit table, materialised in the shared checkpoint folder.
+
+    Jobs read it more than once (points and the join back, both sides of
+    an audit), so it is computed once per job rather than once per use.
+    """
+    return checkpoint(harmonized_plan(spark, folder))
+
+
 def harmonize_agency_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Build the harmonised permit table, write it partitioned by state, return it."""
-    return write_by_state(harmonized(spark, folder), work_dir(spark, "permits"))
+    return write_by_state(harmonized_plan(spark, folder), work_dir(spark, "permits"))
 
 
 def burn_database(spark: SparkSession, folder: str) -> DataFrame:
-    return build_burns(harmonized(spark, folder), _t(spark, folder, "burntype_crosswalk"))
+    """The unique-burn table, materialised once for the job that uses it."""
+    return checkpoint(build_burns(harmonized_plan(spark, folder), _t(spark, folder, "burntype_crosswalk")))
 
 
 def build_burn_database(spark: SparkSession, folder: str) -> DataFrame:
     """Build and write the burn table; record how many rows had a coordinate sign repaired."""
     out = work_dir(spark, "burns")
-    permits = write_by_state(harmonized(spark, folder), os.path.join(out, "permits"))
+    permits = write_by_state(harmonized_plan(spark, folder), os.path.join(out, "permits"))
     burns = build_burns(permits, _t(spark, folder, "burntype_crosswalk"))
     burns.write.mode("overwrite").parquet(os.path.join(out, "burns"))
     repaired = count_sign_repairs(permits).first()[0]
@@ -128,15 +138,15 @@ def build_burn_database(spark: SparkSession, folder: str) -> DataFrame:
 def coordinate_sign_repairs(spark: SparkSession, folder: str) -> DataFrame:
     """Per state, harmonised rows whose coordinate signs the burn database repairs."""
     from emberline.plans.database import sign_repairs_by_state
-    return sign_repairs_by_state(harmonized(spark, folder))
+    return sign_repairs_by_state(harmonized_plan(spark, folder))
 
 
 def burn_type_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.burn_type_frequency(harmonized(spark, folder), _t(spark, folder, "burntype_crosswalk"))
+    return audits.burn_type_frequency(harmonized_plan(spark, folder), _t(spark, folder, "burntype_crosswalk"))
 
 
 def report_duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.duplicate_audit(harmonized(spark, folder))
+    return audits.duplicate_audit(harmonized_plan(spark, folder))
 
 
 def id_residential_exclusion(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,9 +269,8 @@ def approx_burn_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_burn_names(spark: SparkSession, folder: str) -> DataFrame:
     cur = current_lines(_t(spark, folder, "agency_reports"))
-    typed = lines.type_lines(cur).select("source_file", "line_no", "burn_date")
-    raw = cur.select("source_file", "line_no", "state", "burn_name", "agency")
-    return audits.approx_distinct_burn_names(raw.join(typed, ["source_file", "line_no"]))
+    rows = cur.select("state", lines.line_date().alias("burn_date"), "burn_name", "agency")
+    return audits.approx_distinct_burn_names(checkpoint(rows))
 
 
 # ---- spatial -------------------------------------------------------------------------

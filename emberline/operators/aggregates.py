@@ -108,7 +108,7 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
 
 
 def kernel_density(df: DataFrame, col: str, by: str, limits: tuple[float, float] | None = None,
-                   n_grid: int = 512, n_bins: int = 8192) -> DataFrame:
+                   n_grid: int = 512, n_bins: int = 1 << 15) -> DataFrame:
     """Gaussian kernel density per group on an ``n_grid`` point grid.
 
     Bandwidth is 0.9 x min(sd, IQR / 1.34) x n^(-1/5) (falling back to sd,

@@ -62,3 +62,65 @@ def order_categories(df: DataFrame, col: str, levels: Sequence[str], rank: str =
     arr = F.array(*[F.lit(v) for v in levels])
     pos = F.array_position(arr, F.col(col))
     return df.withColumn(rank, F.when(pos > 0, pos).otherwise(F.lit(len(levels) + 1)))
+
+
+def _laid_out(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], partitions: int | None):
+    """Range-partition on (group, order), sort within partitions and checkpoint.
+
+    A large group spans several range partitions (its order values differ),
+    so no task holds a whole group.  The checkpoint pins the sampled range
+    bounds for the passes that follow.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = _sort_cols([*group, *order])
+    laid = (df.repartitionByRange(n_parts, *cols).sortWithinPartitions(*cols)
+              .withColumn("__pid", F.spark_partition_id())
+              .withColumn("__mono", F.monotonically_increasing_id()))
+    return checkpoint(laid)
+
+
+def number_within(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], out: str = "seq",
+                  partitions: int | None = None) -> DataFrame:
+    """Row number 1..n of each row within its group, in ``order`` (NULLs first).
+
+    Equivalent to ``row_number()`` over ``Window.partitionBy(group).orderBy(order)``
+    but distributed: rows are range-partitioned on (group, order); each
+    partition numbers its slice of a group by position, and the slice's
+    offset is the count of the group's rows in earlier partitions (a small
+    prefix sum over at most one row per partition and group).
+    """
+    group = list(group)
+    laid = _laid_out(df, group, order, partitions)
+    slices = laid.groupBy("__pid", *group).agg(F.count(F.lit(1)).alias("__n"), F.min("__mono").alias("__first"))
+    w = Window.partitionBy(*group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.withColumn("__offset", F.coalesce(F.sum("__n").over(w), F.lit(0)))
+    keys = ["__pid", *group]
+    sl = slices.select(*[F.col(k).alias(f"__s_{k}") for k in keys], "__offset", "__first")
+    joined = laid.join(sl, [laid[k].eqNullSafe(sl[f"__s_{k}"]) for k in keys])
+    num = (F.col("__offset") + F.col("__mono") - F.col("__first") + 1)
+    return joined.withColumn(out, num).drop("__pid", "__mono", "__offset", "__first", *[f"__s_{k}" for k in keys])
+
+
+def running_count(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], flag: str, out: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Number of rows with ``flag`` true in the group up to and including each row, in ``order``.
+
+    The distributed form of a running sum over ``Window.partitionBy(group)
+    .orderBy(order)``: range partitions on (group, order), a running sum
+    inside each partition's slice of a group, plus the flagged rows of the
+    group in earlier partitions.
+    """
+    group = list(group)
+    laid = _laid_out(df.withColumn("__flag", F.coalesce(F.col(flag), F.lit(False)).cast("long")), group, order,
+                     partitions)
+    slices = laid.groupBy("__pid", *group).agg(F.sum("__flag").alias("__n"))
+    w = Window.partitionBy(*group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.withColumn("__offset", F.coalesce(F.sum("__n").over(w), F.lit(0)))
+    keys = ["__pid", *group]
+    sl = slices.select(*[F.col(k).alias(f"__s_{k}") for k in keys], "__offset")
+    local = Window.partitionBy("__pid", *group).orderBy("__mono").rowsBetween(Window.unboundedPreceding, 0)
+    laid = laid.withColumn("__run", F.sum("__flag").over(local))
+    joined = laid.join(sl, [laid[k].eqNullSafe(sl[f"__s_{k}"]) for k in keys])
+    return joined.withColumn(out, F.col("__offset") + F.col("__run")).drop(
+        "__pid", "__mono", "__offset", "__run", "__flag", *[f"__s_{k}" for k in keys])

@@ -251,10 +251,22 @@ def _wy() -> AdapterSpec:
         "burn_status": F.when(status.isNull(), F.lit("Incomplete")).when(status == "Burned", F.lit("Complete"))})
 
 
+_SPEC_CACHE: dict[int, dict[str, AdapterSpec]] = {}
+
+
 def adapter_specs() -> dict[str, AdapterSpec]:
-    """Every agency adapter by name (built per call: specs hold session-bound expressions)."""
-    return {s.name: s for s in (
-        _az(), _ca(), _co(), _id_permits(), _id_airshed(), _mt(), _nm(), _nv(), _or(), _ut(), _wy())}
+    """Every agency adapter by name.
+
+    Specs hold expressions bound to the running Spark context; they are
+    built once per context, since building them is many driver calls.
+    """
+    from pyspark import SparkContext
+    key = id(SparkContext._active_spark_context)
+    if key not in _SPEC_CACHE:
+        _SPEC_CACHE.clear()
+        _SPEC_CACHE[key] = {s.name: s for s in (
+            _az(), _ca(), _co(), _id_permits(), _id_airshed(), _mt(), _nm(), _nv(), _or(), _ut(), _wy())}
+    return _SPEC_CACHE[key]
 
 # Output columns of each single adapter, in order.
 ADAPTER_COLUMNS = {

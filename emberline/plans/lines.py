@@ -10,6 +10,7 @@ from emberline.functions.text import (
     clean_text, first_of_year, pair_after_slash, parenthesised_pair, parse_mdy, parse_number,
     parse_timestamp_date, parse_ymd)
 from emberline.operators.relational import latest_per_key
+from emberline.operators.windows import running_count
 from emberline.plans.adapters import CO_LAYOUTS, NV_LAYOUTS, WY_LAYOUTS, or_clean_id, or_is_detail, wy_date
 from emberline.plans.classify import classify_expr, keyword_columns
 from emberline.plans.database import fixed_lat, fixed_lon, sign_edited
@@ -121,23 +122,21 @@ def or_detail_rows(reports: DataFrame) -> DataFrame:
 def or_total_check(reports: DataFrame) -> DataFrame:
     """Each Oregon sheet page's detail sums against its printed district total.
 
-    Pages are found with running counts of heading rows per file (a window
-    per file, ordered by line); sums are then a plain aggregation per page.
+    A page starts after a heading row and ends at the first total row that
+    follows it.  Page numbers are running counts of heading rows in file
+    order, computed without holding a whole file in one task
+    (:func:`running_count`); the sums are plain aggregations per page.
     """
     lines = current_lines(reports.filter(F.col("layout") == "OR_SHEET"))
     is_head = F.coalesce(F.trim(F.col("record_id")) == "Registration #", F.lit(False))
     is_total = F.coalesce(F.trim(F.col("burn_name")).endswith("Total"), F.lit(False))
-    w = Window.partitionBy("source_file").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    # A page starts after a heading row; a total row closes it.  Rows after a
-    # total and before the next heading belong to no page.
     marked = lines.select(
         "source_file", "line_no", is_head.alias("head"), is_total.alias("total"),
         or_is_detail().alias("detail"), parse_number("acres_burned").alias("acres"),
         parse_number("tons").alias("tons"))
-    marked = marked.withColumns({
-        "page": F.sum(F.col("head").cast("int")).over(w),
-        "closed": F.sum(F.col("total").cast("int")).over(w) - F.col("total").cast("int")})
-    firsts = marked.groupBy("source_file", "page").agg(F.min(F.when(F.col("total"), F.col("line_no"))).alias("total_line"))
+    marked = running_count(marked, ["source_file"], ["line_no"], "head", "page")
+    firsts = marked.groupBy("source_file", "page").agg(
+        F.min(F.when(F.col("total"), F.col("line_no"))).alias("total_line"))
     rows = marked.join(firsts, ["source_file", "page"]).filter(
         (F.col("page") > 0) & F.col("total_line").isNotNull() & (F.col("line_no") <= F.col("total_line")))
     agg = rows.groupBy("source_file", "total_line").agg(

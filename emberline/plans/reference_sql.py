@@ -674,3 +674,30 @@ REFERENCE_SQL.update({
     "report_duplicate_audit": REPORT_DUPLICATE_AUDIT,
     "burn_type_frequency": BURN_TYPE_FREQUENCY,
 })
+
+OREGON_PAGE_TOTALS = f"""
+WITH c AS (SELECT * FROM ({CURRENT_LINES}) WHERE layout = 'OR_SHEET'),
+m AS (
+  SELECT source_file, line_no, COALESCE(TRIM(record_id) = 'Registration #', FALSE) AS head,
+    COALESCE(suffix(TRIM(burn_name), 'Total'), FALSE) AS total,
+    COALESCE(regexp_full_match({_OR_CLEAN}, '[0-9]+'), FALSE) AS detail,
+    {_num('acres_burned')} AS acres, {_num('tons')} AS tons
+  FROM c),
+p AS (SELECT *, sum(CAST(head AS INTEGER)) OVER (PARTITION BY source_file ORDER BY line_no
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS page FROM m),
+f AS (SELECT source_file, page, min(line_no) FILTER (WHERE total) AS total_line FROM p GROUP BY ALL),
+r AS (SELECT p.*, f.total_line FROM p JOIN f USING (source_file, page)
+      WHERE page > 0 AND total_line IS NOT NULL AND line_no <= total_line),
+g AS (
+  SELECT source_file, total_line,
+    COALESCE(sum(acres) FILTER (WHERE detail), 0.0) AS detail_acres,
+    COALESCE(sum(tons) FILTER (WHERE detail), 0.0) AS detail_tons,
+    max(acres) FILTER (WHERE line_no = total_line) AS printed_acres,
+    max(tons) FILTER (WHERE line_no = total_line) AS printed_tons
+  FROM r GROUP BY source_file, total_line)
+SELECT *, COALESCE(abs(detail_acres - printed_acres) < 1e-6, FALSE)
+          AND COALESCE(abs(detail_tons - printed_tons) < 1e-6, FALSE) AS ok
+FROM g
+"""
+
+REFERENCE_SQL["or_total_check"] = OREGON_PAGE_TOTALS

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from emberline.functions.text import (
     leading_number, parse_dmy, parse_timestamp_date, parse_ymd, split_pair_lenient)
 from emberline.operators.relational import latest_per_key
+from emberline.operators.windows import number_within
 from emberline.plans.adapters import PERMIT_NAMES, PERMIT_TYPES
 
 REQUEST_KEY = "request_id"
@@ -152,20 +153,21 @@ def coordinate_agreement(permits: DataFrame, requests: DataFrame) -> DataFrame:
 def sequence_requests(requests: DataFrame) -> DataFrame:
     """Each Washington permit's requests in planned-date order with permit totals.
 
-    The per-permit window holds one permit's requests; permit totals come
-    from the same window partition, so there is one shuffle on the permit.
+    Numbering is distributed (:func:`number_within`), so a permit with a
+    very large number of requests is spread over several tasks; the permit
+    totals are a plain aggregation joined back on the permit number.
     """
     cur = current_requests(requests.filter(F.col("state") == "WA")).filter(F.col("permit_number").isNotNull())
     rows = cur.select("permit_number", "request_id",
                       parse_timestamp_date("planned_ignition_date").alias("planned"), "proposed_burn_area")
-    w_order = Window.partitionBy("permit_number").orderBy(F.col("planned").asc_nulls_last(), "request_id")
-    w_all = Window.partitionBy("permit_number")
-    return rows.select(
-        "permit_number", "request_id", "planned",
-        F.row_number().over(w_order).cast("int").alias("seq"),
-        F.count(F.lit(1)).over(w_all).alias("n_requests"),
-        F.sum("proposed_burn_area").over(w_all).alias("total_proposed"),
-        F.datediff(F.col("planned"), F.min("planned").over(w_all)).cast("int").alias("day_span"))
+    numbered = number_within(rows, ["permit_number"], [F.col("planned").asc_nulls_last(), F.col("request_id").asc()])
+    totals = rows.groupBy("permit_number").agg(
+        F.count(F.lit(1)).alias("n_requests"), F.sum("proposed_burn_area").alias("total_proposed"),
+        F.min("planned").alias("__first"))
+    out = numbered.join(totals, "permit_number")
+    return out.select("permit_number", "request_id", "planned", F.col("seq").cast("int").alias("seq"),
+                      "n_requests", "total_proposed",
+                      F.datediff(F.col("planned"), F.col("__first")).cast("int").alias("day_span"))
 
 
 def match_ut_reports_requests(reports: DataFrame, requests: DataFrame) -> DataFrame:

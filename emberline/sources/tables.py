@@ -71,9 +71,28 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows grow with the data and carry the per-row parsing work.
+FACT_TABLES = ("agency_reports", "burn_permits", "burn_requests", "trust_burns", "lineitem")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that lands in fewer tasks than the cluster has cores.
+
+    A table stored as one large unsplittable file would otherwise run its
+    whole per-row parsing in one task; a round-robin repartition costs one
+    narrow shuffle.  A scan that already fills the cluster is left alone, so
+    at scale this adds nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table from ``folder`` with its declared schema."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(table_path(folder, name))
+    return spread(df) if name in FACT_TABLES else df

@@ -132,3 +132,31 @@ def test_assign_ids_dense_and_independent_of_partitioning(spark):
     assert sorted(a.values()) == list(range(1, len(rows) + 1))
     first = min(a, key=a.get)
     assert first[0] == "AZ" and first[2] is None
+
+
+def test_unknown_layout_fails_the_job(spark, small):
+    import pytest
+    from emberline.plans.adapters import harmonize_reports
+    from emberline.sources.tables import read_table
+    reports = read_table(spark, small, "agency_reports")
+    odd = reports.limit(3).withColumn("layout", F.lit("XX_NEW"))
+    with pytest.raises(Exception, match="no adapter for export layout: XX_NEW"):
+        harmonize_reports(reports.unionByName(odd)).collect()
+
+
+def test_kernel_density_matches_direct_sum(spark):
+    import numpy as np
+    from emberline.operators.aggregates import kernel_density
+    rnd = np.random.default_rng(1)
+    vals = [("A", float(v)) for v in rnd.gamma(2.0, 60.0, 400)] + [("B", 5.0), ("B", 5.0), ("B", 9.0)]
+    df = spark.createDataFrame(vals, "s string, v double")
+    out = {(r.s, r.grid_index): (r.x, r.density) for r in kernel_density(df, "v", "s", n_grid=64).collect()}
+    for s in ("A", "B"):
+        x = np.array([v for g, v in vals if g == s])
+        q1, q3 = np.quantile(x, [0.25, 0.75])
+        lo = min(x.std(ddof=1), (q3 - q1) / 1.34)
+        h = 0.9 * (lo if lo > 0 else x.std(ddof=1)) * len(x) ** -0.2
+        for i in (1, 20, 64):
+            gx, d = out[(s, i)]
+            want = np.exp(-0.5 * ((gx - x) / h) ** 2).sum() / (len(x) * h * np.sqrt(2 * np.pi))
+            assert abs(d - want) <= max(1e-6, 0.01 * want)
