@@ -160,3 +160,14 @@ def test_kernel_density_matches_direct_sum(spark):
             gx, d = out[(s, i)]
             want = np.exp(-0.5 * ((gx - x) / h) ** 2).sum() / (len(x) * h * np.sqrt(2 * np.pi))
             assert abs(d - want) <= max(1e-6, 0.01 * want)
+
+
+def test_unprojection_round_trip(spark):
+    from emberline.functions.geo import unproject_points
+    pts = [(lon / 4.0, lat / 4.0) for lon in range(-125 * 4, -101 * 4, 7) for lat in range(30 * 4, 50 * 4, 5)]
+    df = spark.createDataFrame(pts, "lon double, lat double")
+    x, y = project_columns("lon", "lat")
+    back = unproject_points(df.select("lon", "lat", x.alias("x"), y.alias("y")))
+    worst = back.select(F.max(F.greatest(F.abs(F.col("lon_back") - F.col("lon")),
+                                         F.abs(F.col("lat_back") - F.col("lat"))))).first()[0]
+    assert worst < 1e-9
