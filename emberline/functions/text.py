@@ -173,3 +173,31 @@ def contains_any(text: Column, words: Iterable[str]) -> Column:
         hit = text.contains(w)
         expr = hit if expr is None else (expr | hit)
     return expr
+
+
+def date_parts(date: str | Column) -> dict[str, Column]:
+    """Year and day of year of a date."""
+    d = col_(date)
+    return {"year": F.year(d), "doy": F.dayofyear(d)}
+
+
+# Cubic feet per cubic yard.
+CUBIC_FEET_PER_YARD = 27.0
+
+
+def convert_quantity(qty: Column, unit: Column, acre_units: Iterable[str] = ("acres", "acres of piles")
+                     ) -> tuple[Column, Column]:
+    """Route a quantity to (acres, cubic feet) by its unit; cubic yards x 27."""
+    acres = F.when(unit.isin(*acre_units), qty)
+    volume = F.when(unit == "cubic feet", qty).when(unit == "cubic yards", qty * CUBIC_FEET_PER_YARD)
+    return acres, volume
+
+
+def pile_volume_consumed(piles: Column, unit_volume: Column, percent: Column) -> Column:
+    """Consumed pile volume: piles x volume per pile x percent consumed / 100."""
+    return piles * unit_volume * percent * 0.01
+
+
+def tons_from_rate(tons_per_acre: Column, acres: Column) -> Column:
+    """Consumed tons from a per-acre rate and the burned acres."""
+    return tons_per_acre * acres

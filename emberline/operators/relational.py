@@ -131,3 +131,29 @@ def unpivot_measures(df: DataFrame, ids: Sequence[str], measures: dict[str, str]
     """Measure columns to (name, value) rows; ``measures`` maps column to label."""
     renamed = df.select(*ids, *[F.col(c).alias(lbl) for c, lbl in measures.items()])
     return renamed.unpivot(list(ids), list(measures.values()), name, value)
+
+
+def filter_located(df: DataFrame, lat: str = "lat_permit", lon: str = "lon_permit") -> DataFrame:
+    """Rows with both coordinates present and neither zero."""
+    return df.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull() & (F.col(lat) != 0) & (F.col(lon) != 0))
+
+
+def align_summaries(frames: Sequence[DataFrame], on: Sequence[str], how: str = "full") -> DataFrame:
+    """Per-group summaries side by side, joined on their group columns (NULL keys match)."""
+    on = list(on)
+    out = frames[0]
+    for nxt in frames[1:]:
+        right = nxt.select(*[F.col(k).alias(f"__r_{k}") for k in on], *[c for c in nxt.columns if c not in on])
+        joined = out.join(right, [out[k].eqNullSafe(right[f"__r_{k}"]) for k in on], how)
+        out = joined.select(*[F.coalesce(out[k], right[f"__r_{k}"]).alias(k) for k in on],
+                            *[c for c in out.columns if c not in on],
+                            *[c for c in nxt.columns if c not in on])
+    return out
+
+
+def attach_attributes(df: DataFrame, layers: Sequence[DataFrame], id_col: str = "id") -> DataFrame:
+    """Add per-row results computed elsewhere, matched on ``id_col`` (not on row position)."""
+    out = df
+    for layer in layers:
+        out = out.join(layer, id_col, "left")
+    return out
