@@ -71,8 +71,10 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows grow with the data and carry the per-row parsing work.
-FACT_TABLES = ("agency_reports", "burn_permits", "burn_requests", "trust_burns", "lineitem")
+# Tables read by a single branch whose per-row work is heavy enough to spread when stored as
+# one unsplittable file.  The export table is read by one branch per layout; spreading it
+# would add a shuffle to every branch, so it relies on its own file splits.
+FACT_TABLES = ("lineitem",)
 
 
 def spread(df: DataFrame) -> DataFrame:
