@@ -330,6 +330,12 @@ def enrich_burns(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def enriched_broadcast_acres(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned and completed broadcast acres per state over enriched burns (inside the region,
+    agricultural burns removed), with region shares, as the published chart shows them."""
+    return reports.planned_vs_completed(enriched_burns(spark, folder))
+
+
 def ownership_share(spark: SparkSession, folder: str) -> DataFrame:
     return reports.ownership_share(enriched_burns(spark, folder))
 
