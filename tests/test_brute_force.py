@@ -60,7 +60,7 @@ def test_histogram_equals_brute_force(spark, small):
     from emberline.operators.aggregates import histogram
     vals = [3.0, 3.0, 4.5, 10.0, 17.25, 50.0, 51.0, 99.0, 120.0]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
-    got = [(r.bin_center, r.count) for r in histogram(df, "v", 10).orderBy("bin_center").collect()]
+    got = [(r["bin_center"], r["count"]) for r in histogram(df, "v", 10).orderBy("bin_center").collect()]
     w = (max(vals) - min(vals)) / 9
     ks = [math.ceil(v / w - 0.5) for v in vals]
     want = [(k * w, Counter(ks).get(k, 0)) for k in range(min(ks), max(ks) + 1)]
