@@ -118,3 +118,31 @@ def test_clip_keeps_only_points_in_state_outlines(spark, small):
              spark.read.parquet(f"{small}/land_polygons.parquet").filter("layer = 'state'").collect()]
     want = sum(1 for r in burns.collect() if any(_inside(r.lon_permit, r.lat_permit, p) for p in polys))
     assert len(ids) == want
+
+
+def test_points_outside_state_equals_brute_force(spark, small):
+    states = {r.code: (r.code, [[(v.x, v.y) for v in ring] for ring in r.rings]) for r in
+              spark.read.parquet(f"{small}/land_polygons.parquet").filter("layer = 'state'").collect()}
+    recs = jobs.harmonized(spark, small).filter(F.col("lat_permit").isNotNull() & F.col("lon_permit").isNotNull()) \
+        .select("state", "source_id", "burn_name", "lat_permit", "lon_permit").distinct().collect()
+    want = set()
+    for r in recs:
+        own = [rings for code, rings in states.values() if code.upper() == r.state.upper()]
+        if not any(_inside(r.lon_permit, r.lat_permit, rings) for rings in own):
+            others = sorted(code for code, rings in states.values()
+                            if code.upper() != r.state.upper() and _inside(r.lon_permit, r.lat_permit, rings))
+            want.add((r.state, r.source_id, r.burn_name, r.lat_permit, r.lon_permit, others[0] if others else None))
+    got = {tuple(r) for r in jobs.points_outside_state(spark, small).collect()}
+    assert got == want
+
+
+def test_overlay_equals_brute_force(spark, small):
+    parcels = [(r.polygon_id, [[(v.x, v.y) for v in ring] for ring in r.rings]) for r in
+               spark.read.parquet(f"{small}/land_polygons.parquet").filter("layer = 'manager'").collect()]
+    clipped = jobs.clip_burns_to_region(spark, small).collect()
+    got = {(r.id, r.polygon_id) for r in jobs.overlay_manager_polygons(spark, small).collect()}
+    want = set()
+    for b in clipped:
+        hits = [pid for pid, rings in parcels if _inside(b.lon_permit, b.lat_permit, rings)]
+        want |= {(b.id, pid) for pid in hits} if hits else {(b.id, None)}
+    assert got == want
