@@ -364,7 +364,7 @@ def adapter_rows(reports: DataFrame, spec: AdapterSpec, legal: DataFrame | None
     rows = reports.filter(F.col("layout").isin(*spec.layouts))
     if spec.state == "CO":
         return prepare_reports(rows, legal, groups)
-    return prepare_reports(rows)
+    return rows
 
 
 def harmonize_reports(reports: DataFrame, legal: DataFrame | None = None, groups: DataFrame | None = None,
