@@ -121,3 +121,29 @@ def test_profile_of_columns_equals_pandas(spark, small):
         else:
             want = int(sub.notna().sum())
         assert rows == len(sub) and filled == want
+
+
+def test_colocated_groups_equal_union_find(spark, small):
+    from emberline.operators.windows import assign_ids
+    from emberline.plans.database import BURN_KEY
+    burns = jobs.burn_database(spark, small).filter(F.col("lat_permit").isNotNull() & F.col("lon_permit").isNotNull())
+    ids = {tuple(r[1:]): r[0] for r in assign_ids(burns, BURN_KEY).select("id", *BURN_KEY).collect()}
+    pts = {i: (k[0], k[1], _albers(k[6], k[5])) for k, i in ids.items()}
+    parent = {i: i for i in pts}
+
+    def find(a):
+        while parent[a] != a:
+            parent[a] = parent[parent[a]]
+            a = parent[a]
+        return a
+
+    items = sorted(pts.items())
+    for n, (i, (s1, y1, p1)) in enumerate(items):
+        for j, (s2, y2, p2) in items[n + 1:]:
+            if s1 == s2 and y1 == y2 and math.hypot(p1[0] - p2[0], p1[1] - p2[1]) <= 100.0:
+                ra, rb = find(i), find(j)
+                parent[max(ra, rb)] = min(ra, rb)
+    comp = {i: find(i) for i in pts}
+    sizes = Counter(comp.values())
+    got = {r.id: (r.group_id, r.group_size) for r in jobs.colocated_burn_groups(spark, small).collect()}
+    assert got == {i: (min(j for j in pts if comp[j] == comp[i]), sizes[comp[i]]) for i in pts}
