@@ -146,3 +146,26 @@ def test_overlay_equals_brute_force(spark, small):
         hits = [pid for pid, rings in parcels if _inside(b.lon_permit, b.lat_permit, rings)]
         want |= {(b.id, pid) for pid in hits} if hits else {(b.id, None)}
     assert got == want
+
+
+def test_coordinate_audit_equals_brute_force(spark, small):
+    from emberline.plans.lines import current_lines
+    states = [(r.code, [[(v.x, v.y) for v in ring] for ring in r.rings]) for r in
+              spark.read.parquet(f"{small}/land_polygons.parquet").filter("layer = 'state'").collect()]
+    cur = current_lines(spark.read.parquet(f"{small}/agency_reports.parquet")).select(
+        "source_file", "line_no", "record_id")
+    pts = {(r.state, r.record_id, r.lat, r.lon) for r in
+           jobs.type_report_lines(spark, small).join(cur, ["source_file", "line_no"]).collect()
+           if r.lat is not None and r.lon is not None and r.lat != 0 and r.lon != 0}
+
+    def inside_own(state, lat, lon):
+        return any(_inside(lon, lat, rings) for code, rings in states if code.upper() == state.upper())
+
+    want = set()
+    for state, rid, lat, lon in pts:
+        if not inside_own(state, lat, lon):
+            flat, flon = abs(lat), -abs(lon)
+            edits = int(flat != lat) + int(flon != lon)
+            want.add((state, rid, lat, lon, edits, flat, flon, not inside_own(state, flat, flon)))
+    got = {tuple(r) for r in jobs.coordinate_audit(spark, small).collect()}
+    assert got == want
