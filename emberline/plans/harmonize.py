@@ -27,8 +27,9 @@ def write_by_state(df: DataFrame, path: str) -> DataFrame:
     Every task writes its own rows of each state, so a state holding most
     of the rows is still written by all tasks, not funnelled into one.
     Reading back cuts the lineage, so later jobs start from the files; a
-    filter on state then prunes whole folders.
+    filter on state then prunes whole folders.  The folder must not exist
+    yet: an existing path is never replaced.
     """
-    df.write.mode("overwrite").partitionBy("state").parquet(path)
+    df.write.mode("errorifexists").partitionBy("state").parquet(path)
     out = df.sparkSession.read.parquet(path)
     return out.select(*df.columns)
