@@ -403,7 +403,7 @@ def adapt_land_trust(trust: DataFrame) -> DataFrame:
     rows = trust.select(
         codes.alias("state"), parse_mdy("start_date").alias("burn_date"),
         num(strip_characters("total_acres", "[]\"'()")).alias("acres_completed"),
-        F.col("burn_unit_name").alias("burn_name"), F.lit("TNC").alias("entity_requesting"),
+        F.col("burn_unit_name").alias("burn_name"), F.lit(LAND_TRUST_ENTITY).alias("entity_requesting"),
         F.lit("Complete").alias("burn_status"),
         F.when(kind == "Non-broadcast", F.lit("Pile")).when(kind.isNotNull(), F.lit("Broadcast"))
          .alias("burntype_reported"),
@@ -414,6 +414,9 @@ def adapt_land_trust(trust: DataFrame) -> DataFrame:
     return rows.withColumn("acres_completed", F.when(ac.isNull() | (ac < 0), F.lit(0.0)).otherwise(ac))
 
 
+# Requesting entity recorded for every land-trust burn.
+LAND_TRUST_ENTITY = "TNC"
+
 # Full names of the region's states and their two-letter codes.
 STATE_CODES = {"Arizona": "AZ", "California": "CA", "Colorado": "CO", "Idaho": "ID", "Montana": "MT",
                "New Mexico": "NM", "Nevada": "NV", "Oregon": "OR", "Utah": "UT", "Washington": "WA",
