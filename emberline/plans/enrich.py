@@ -243,9 +243,10 @@ def colocated_burn_groups(burns: DataFrame, metres: float = 100.0) -> DataFrame:
     Links are found without comparing every pair in a dense place: burns at
     an identical point join a star around the smallest id; the remaining
     distinct points are keyed to cells of side metres / sqrt(2), inside
-    which every pair is within range, so each cell is another star; only
-    points of different nearby cells are compared by distance.  Components
-    come from :func:`connected_components`.
+    which every pair is within range, so each cell is another star.  Nearby
+    cells are first compared by their bounding boxes (always in range: one
+    link; never in range: none); only the undecided cell pairs compare
+    their points.  Components come from :func:`connected_components`.
     """
     numbered = assign_ids(_located(burns), BURN_KEY)
     x, y = project_columns("lon_permit", "lat_permit")
@@ -263,19 +264,46 @@ def colocated_burn_groups(burns: DataFrame, metres: float = 100.0) -> DataFrame:
     cell_rep = distinct_pts.groupBy(*cell_key).agg(F.min("id").alias("crep"))
     cell_links = (distinct_pts.join(cell_rep, [distinct_pts[c].eqNullSafe(cell_rep[c]) for c in cell_key])
                   .filter(F.col("id") != F.col("crep")).select(F.col("id").alias("src"), F.col("crep").alias("dst")))
+    # Cell pairs within reach, decided from each cell's bounding box where
+    # possible: boxes whose farthest corners are in range link their cells
+    # outright, boxes out of range never link; only the remaining pairs
+    # compare their points.
+    boxes = distinct_pts.groupBy(*cell_key).agg(
+        F.min("id").alias("crep"), F.min("x").alias("x0"), F.max("x").alias("x1"),
+        F.min("y").alias("y0"), F.max("y").alias("y1"))
     offsets = F.sequence(F.lit(-reach), F.lit(reach))
-    probe = (distinct_pts.select("id", "state", "year", "x", "y", "cx", "cy",
-                                 F.explode(offsets).alias("dx"))
-             .select("*", F.explode(offsets).alias("dy"))
-             .filter((F.col("dx") != 0) | (F.col("dy") != 0))
-             .select(F.col("id").alias("a"), "state", "year", F.col("x").alias("ax"), F.col("y").alias("ay"),
-                     (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy")))
-    target = distinct_pts.select(F.col("id").alias("b"), "state", "year", F.col("x").alias("bx"),
-                                 F.col("y").alias("by"), "cx", "cy")
-    near = probe.join(target, [probe[c].eqNullSafe(target[c]) for c in cell_key]).filter(
-        (F.col("a") < F.col("b"))
-        & (((F.col("ax") - F.col("bx")) ** 2 + (F.col("ay") - F.col("by")) ** 2) <= metres * metres))
-    near_links = near.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    probe = (boxes.select("*", F.explode(offsets).alias("dx")).select("*", F.explode(offsets).alias("dy"))
+             .filter((F.col("dx") > 0) | ((F.col("dx") == 0) & (F.col("dy") > 0)))
+             .select("state", "year", F.col("cx").alias("acx"), F.col("cy").alias("acy"),
+                     (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"),
+                     F.col("crep").alias("arep"), F.col("x0").alias("ax0"), F.col("x1").alias("ax1"),
+                     F.col("y0").alias("ay0"), F.col("y1").alias("ay1")))
+    target = boxes.select(F.col("state").alias("tstate"), F.col("year").alias("tyear"), F.col("cx").alias("bcx"),
+                          F.col("cy").alias("bcy"), F.col("crep").alias("brep"), F.col("x0").alias("bx0"),
+                          F.col("x1").alias("bx1"), F.col("y0").alias("by0"), F.col("y1").alias("by1"))
+    pairs = probe.join(target, probe["state"].eqNullSafe(target["tstate"]) & probe["year"].eqNullSafe(target["tyear"])
+                       & (probe["cx"] == target["bcx"]) & (probe["cy"] == target["bcy"])).select(
+        "state", "year", "acx", "acy", "bcx", "bcy", "arep", "ax0", "ax1", "ay0", "ay1",
+        "brep", "bx0", "bx1", "by0", "by1")
+    far_x = F.greatest(F.abs(F.col("ax1") - F.col("bx0")), F.abs(F.col("bx1") - F.col("ax0")))
+    far_y = F.greatest(F.abs(F.col("ay1") - F.col("by0")), F.abs(F.col("by1") - F.col("ay0")))
+    gap_x = F.greatest(F.lit(0.0), F.col("bx0") - F.col("ax1"), F.col("ax0") - F.col("bx1"))
+    gap_y = F.greatest(F.lit(0.0), F.col("by0") - F.col("ay1"), F.col("ay0") - F.col("by1"))
+    d2 = metres * metres
+    pairs = pairs.withColumns({"__sure": far_x * far_x + far_y * far_y <= d2,
+                               "__never": gap_x * gap_x + gap_y * gap_y > d2})
+    box_links = pairs.filter(F.col("__sure")).select(F.col("arep").alias("src"), F.col("brep").alias("dst"))
+    unsure = pairs.filter(~F.col("__sure") & ~F.col("__never")).select("state", "year", "acx", "acy", "bcx", "bcy")
+    a_pts = distinct_pts.select(F.col("id").alias("a"), "state", "year", F.col("x").alias("ax"),
+                                F.col("y").alias("ay"), F.col("cx").alias("acx"), F.col("cy").alias("acy"))
+    b_pts = distinct_pts.select(F.col("id").alias("b"), F.col("state").alias("bstate"), F.col("year").alias("byear"),
+                                F.col("x").alias("bx"), F.col("y").alias("by"), F.col("cx").alias("bcx"),
+                                F.col("cy").alias("bcy"))
+    with_a = unsure.join(a_pts, ["state", "year", "acx", "acy"])
+    near = with_a.join(b_pts, (with_a["state"] == b_pts["bstate"]) & (with_a["year"] == b_pts["byear"])
+                       & (with_a["bcx"] == b_pts["bcx"]) & (with_a["bcy"] == b_pts["bcy"])).filter(
+        ((F.col("ax") - F.col("bx")) ** 2 + (F.col("ay") - F.col("by")) ** 2) <= d2)
+    near_links = near.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(box_links)
     links = dup_links.unionByName(cell_links).unionByName(near_links)
     comp = connected_components(numbered.select("id"), links)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
