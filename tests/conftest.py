@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -34,13 +33,3 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", scratch)
     yield session
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every table of ``folder`` as a view."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for f in sorted(os.listdir(folder)):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, f)}')")
-    return con

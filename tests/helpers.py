@@ -1,8 +1,11 @@
-"""Row comparison that ignores order and tolerates float rounding."""
+"""Test helpers: order-insensitive row comparison with float tolerance, and DuckDB views of a table folder."""
 
 from __future__ import annotations
 
 import math
+import os
+
+import duckdb
 
 
 def _norm(v):
@@ -30,3 +33,13 @@ def assert_same_rows(got, want, rel: float = 1e-9, absolute: float = 1e-6):
                 assert abs(a - b) <= max(absolute, rel * abs(b)), f"{g} vs {w}"
             else:
                 assert a == b, f"{g} vs {w}"
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with every table of ``folder`` as a view."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for f in sorted(os.listdir(folder)):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, f)}')")
+    return con

@@ -6,10 +6,9 @@ import os
 
 import pytest
 
-from conftest import duck
 from emberline import jobs
 from emberline.plans.reference_sql import REFERENCE_SQL
-from helpers import assert_same_rows
+from helpers import assert_same_rows, duck
 
 NAMES = sorted(REFERENCE_SQL)
 

@@ -7,11 +7,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import duck
 from emberline.plans.reference_sql import CURRENT_REQUESTS
 from emberline.sources.tables import SCHEMAS, read_table
 from emberline.streaming import feeds
-from helpers import assert_same_rows
+from helpers import assert_same_rows, duck
 
 
 def _land(spark, df, order: str, parts: int, folder: str) -> list[str]:
