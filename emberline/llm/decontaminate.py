@@ -60,8 +60,9 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Takes ``doc_id`` and ``text``, and ``item_id`` and ``text``.  Returns
     doc_id, ``content`` (a hash of id and text, which tells documents of one
     id apart), item_id, ``equal_tokens`` (the most of 13 that agree) and
-    ``first_token`` (where the first seed of a passage lies).  Texts of fewer
-    than 13 tokens and null texts share nothing.
+    ``first_token`` (where the first seed of a passage lies).  What lies
+    beyond the end of a text agrees with nothing, so texts of fewer than 11
+    tokens and null texts share nothing.
     """
     seeds = kept(_seeded(benchmark.dropDuplicates(["item_id", "text"]), "text", 1, F.col("item_id"))
                  .select("item_id", "seed", _near().alias("item_near")).distinct(), "benchmark-seeds")
@@ -85,6 +86,6 @@ def content_of(docs: DataFrame) -> Column:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that share a passage with a benchmark item; other rows and columns stay as they are."""
-    found = kept(overlaps(docs, benchmark).select("content").distinct(), "contaminated").select(
-        F.col("content").alias("contaminated_content"))
-    return docs.join(found, content_of(docs) == F.col("contaminated_content"), "left_anti")
+    found = kept(overlaps(docs, benchmark).select(F.col("content").alias("found")).distinct(), "contaminated")
+    rows = docs.select(F.struct("*").alias("row"), content_of(docs).alias("content"))
+    return rows.join(found, F.col("content") == F.col("found"), "left_anti").select("row.*")

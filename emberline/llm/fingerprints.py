@@ -92,5 +92,4 @@ def compare(docs: DataFrame, text: str, others: list[str]) -> DataFrame:
                         pa.array([likeness(a, b) for a, b in zip(first, found, strict=True)], pa.float64())]
         return pa.StructArray.from_arrays(columns, names)
 
-    return docs.drop(*names).withColumn("sketch", sketch(text, *others)).select(
-        *[c for c in docs.columns if c not in names], "sketch.*")
+    return docs.drop(*names).select(F.struct("*").alias("row"), sketch(text, *others).alias("sketch")).select("row.*", "sketch.*")

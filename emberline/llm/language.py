@@ -142,9 +142,9 @@ def identify(docs: DataFrame, model: TextModel, text: str = "text", declared: st
 
     said, at, end = (F.col(x).cast("string") if x else F.lit(None).cast("string") for x in (declared, host, suffix))
     priors = host_priors(docs, langs, said, at, end)
-    names = docs.columns
-    rows = docs.join(priors, at.eqNullSafe(F.col("prior_host")) & end.eqNullSafe(F.col("prior_suffix"))).select(
-        *[docs[c] for c in names], "prior", evidence(docs[text]).alias("evidence"), said.alias("said"))
+    rows = docs.select(F.struct("*").alias("row"), said.alias("said"), at.alias("at"), end.alias("end")).join(
+        priors, F.col("at").eqNullSafe(F.col("prior_host")) & F.col("end").eqNullSafe(F.col("prior_suffix"))).select(
+        "row", "prior", "said", evidence(F.col("row")[text]).alias("evidence"))
     wrong = (1 - DECLARED_RIGHT) / max(1, len(langs) - 1)
     scores = [F.get("evidence", F.lit(i)) + F.log(F.get("prior", F.lit(i))) + F.when(
         F.col("said").isin(*langs), F.when(F.col("said") == x, math.log(DECLARED_RIGHT)).otherwise(math.log(wrong)))
@@ -153,7 +153,7 @@ def identify(docs: DataFrame, model: TextModel, text: str = "text", declared: st
     best = F.array_max("scores")
     rows = rows.withColumn("confidence", 1 / F.aggregate("scores", F.lit(0.0), lambda s, x: s + F.exp(x - best)))
     language = F.element_at(F.array(*map(F.lit, langs), F.lit(None)), F.array_position("scores", best).cast("int"))
-    words = F.trim(F.coalesce(F.col(text), F.lit(""))) != ""
+    words = F.trim(F.coalesce(F.col("row")[text], F.lit(""))) != ""
     return (rows.withColumn("language", F.when(words, language))
             .withColumn("accepted", F.col("language").isNotNull() & (F.col("confidence") >= LEAST_CONFIDENCE))
-            .select(*names, *added))
+            .select("row.*", *added))

@@ -221,16 +221,19 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     return grouped.join(least, "component").select("content", "class_content", "class_id", "links")
 
 
-def with_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with the columns of ``near_duplicate_classes`` for each row's text."""
+def _classed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Each row of ``docs`` as the struct ``row``, with the columns of ``near_duplicate_classes`` for its text."""
     classes = kept(near_duplicate_classes(docs, doc_id, text), "near-duplicates")
-    mine = F.md5(F.coalesce(docs[text], F.lit("")).cast("binary"))
-    names = [c for c in docs.columns if c not in classes.columns]
-    return docs.select(*names, mine.alias("content")).join(classes, "content")
+    return docs.select(F.struct("*").alias("row"), F.md5(F.coalesce(text, F.lit("")).cast("binary")).alias("content")).join(
+        classes, "content")
+
+
+def with_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Add ``class_id`` and ``links`` of ``near_duplicate_classes`` to each row; columns of these names are replaced."""
+    return _classed(docs.drop("class_id", "links"), doc_id, text).select("row.*", "class_id", "links")
 
 
 def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of each group of near-duplicates: that of the least id, and of its repeated rows any one."""
-    found = with_classes(docs, doc_id, text)
-    return found.filter((F.col("content") == F.col("class_content")) & F.col(doc_id).eqNullSafe(F.col("class_id"))).dropDuplicates(
-        ["content"]).select(*docs.columns)
+    first = (F.col("content") == F.col("class_content")) & F.col("row")[doc_id].eqNullSafe(F.col("class_id"))
+    return _classed(docs, doc_id, text).filter(first).dropDuplicates(["content"]).select("row.*")

@@ -199,6 +199,6 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         join = lambda x: pa.array(np.concatenate([np.zeros(0, np.int64), *x]).astype(np.int64))
         return pa.StructArray.from_arrays([join(total), join(removed), pa.array(kept, pa.string())], ["n_words", "n_removed", "kept"])
 
-    rows = docs.join(repeats, (doc == F.col("repeat_doc")) & (tie == F.col("repeat_tie")), "left")
-    return rows.withColumn("cleaned", clean(doc, tie, F.col(text), F.col("repeats"))).select(
-        *[docs[c] for c in docs.columns], "cleaned.*")
+    rows = docs.select(F.struct("*").alias("row"), doc.alias("doc"), tie.alias("tie")).join(
+        repeats, (F.col("doc") == F.col("repeat_doc")) & (F.col("tie") == F.col("repeat_tie")), "left")
+    return rows.select("row", clean("doc", "tie", F.col("row")[text], "repeats").alias("cleaned")).select("row.*", "cleaned.*")
