@@ -5,8 +5,9 @@ count times the mean inverse document frequency of its words.  Improved
 consistent weighted sampling draws shingles so that two documents draw the
 same one as often as their weighted Jaccard similarity; draws are banded, and
 documents that share a band meet in a bucket.  A bucket is compared with its
-most central member, then with further ones for as long as that links
-anything, so the comparisons grow with the members and not with their square.
+most central member, then with twice as many further ones each time, until a round
+adds less than ``LEAST_GAIN`` of all links.  So the comparisons grow with the
+members and not with their square.
 Links are verified by the weighted Jaccard similarity itself.
 """
 
@@ -24,12 +25,14 @@ from pyspark.sql import functions as F
 from emberline.llm.storage import kept
 from emberline.llm.words import Words, mix, text_slices
 from emberline.operators.graph import connected_components
+from emberline.operators.windows import number_within
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, DRAWS = 9, 3
 CELLS = 1 << 16
 SLICE_BYTES = 1 << 18
+LEAST_GAIN = 0.005
 
 
 # ---------------------------------------------------------------- weights
@@ -176,7 +179,8 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     size = member.groupBy("band", "value").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     member = kept(member.join(size, ["band", "value"]), "bucket-members")
     central = member.groupBy("content").agg(F.sum("size").alias("rank"))
-    member = kept(member.join(central, "content").select("band", "value", "content", "rank"), "ranked-members")
+    member = kept(number_within(member.join(central, "content").select("band", "value", "content", "rank"), ["band", "value"],
+                                [F.col("rank").desc(), "content"], "place"), "ranked-members")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,28 +195,25 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
         wanted, (F.col("content") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
         .select("content", "text").mapInArrow(pack, "content string, packed binary").dropDuplicates(["content"]), "shingle-sets")
 
-    classes = member.select("content").distinct().withColumn("component", F.col("content"))
-    links = None
-    tried = member.groupBy("band", "value").agg(F.lit(None).cast("struct<rank:long,content:string>").alias("last"))
+    texts_met = kept(member.select("content").distinct(), "texts-met")
+    classes, links, total, tried = texts_met.withColumn("component", F.col("content")), None, 0, 0
     while True:
-        # the most central member not yet tried, against all members outside its group
-        open_ = member.join(classes, "content").withColumn("me", F.struct("rank", "content")).join(tried, ["band", "value"])
-        pivot = open_.groupBy("band", "value").agg(
-            F.max_by(F.struct("me", "component"), F.when(F.col("last").isNull() | (F.col("me") < F.col("last")), F.col("me"))).alias("pivot"),
-            F.max(F.when(F.col("last").isNull() | (F.col("me") < F.col("last")), F.col("me"))).alias("next"),
-            F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high and next is not null")
-        pivot = kept(pivot.select("band", "value", "pivot", "next"), "pivots")
-        pairs = open_.drop("last").join(pivot, ["band", "value"]).filter(F.col("component") != F.col("pivot.component")).select(
-            F.least("content", "next.content").alias("a"), F.greatest("content", "next.content").alias("b")).distinct()
+        # the most central members not yet tried, twice as many each time, against all members outside their groups
+        open_ = member.join(classes, "content")
+        pivot = open_.filter(F.col("place").between(tried + 1, 2 * tried + 1)).select(
+            "band", "value", F.col("content").alias("pivot"), F.col("component").alias("pivot_component"))
+        pairs = open_.join(pivot, ["band", "value"]).filter("component != pivot_component").select(
+            F.least("content", "pivot").alias("a"), F.greatest("content", "pivot").alias("b")).distinct()
         sides = [sets.select(F.col("content").alias(x), F.col("packed").alias(f"{x}_set")) for x in "ab"]
         found = kept(pairs.join(sides[0], "a").join(sides[1], "b").withColumn("similarity", similarity("a_set", "b_set"))
                      .filter(F.col("similarity") >= SIMILARITY).select(F.col("a").alias("src"), F.col("b").alias("dst")), "links")
-        if found.isEmpty():
+        new, tried = found.count(), 2 * tried + 1
+        links, total = found if links is None else links.union(found), total + new
+        if new:
+            classes = kept(connected_components(texts_met, links, "content"), "components")
+        if new <= LEAST_GAIN * total:
             break
-        links = found if links is None else links.union(found)
-        classes = kept(connected_components(member.select("content").distinct(), links, "content"), "components")
-        tried = pivot.select("band", "value", F.col("next").alias("last"))
-    count = (links if links is not None else found).select(F.explode(F.array("src", "dst")).alias("content")).groupBy("content").agg(
+    count = links.select(F.explode(F.array("src", "dst")).alias("content")).groupBy("content").agg(
         F.count(F.lit(1)).alias("links"))
     grouped = texts.select("content", "doc_id").join(classes, "content", "left").join(count, "content", "left").select(
         "content", "doc_id", F.coalesce("component", "content").alias("component"), F.coalesce("links", F.lit(0)).alias("links"))
