@@ -94,8 +94,9 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
         return spark.createDataFrame([], "bin_center double, bin_low double, bin_high double, count bigint")
     w = (hi - lo) / (bins - 1)
     if w > 0:
-        k = F.ceil(F.col("v") / F.lit(w) - 0.5).cast("long")
-        k_lo, k_hi = math.ceil(lo / w - 0.5), math.ceil(hi / w - 0.5)
+        # bins are closed on the right; a minimum on an edge belongs to the bin above it
+        k_lo, k_hi = math.floor(lo / w - 0.5) + 1, math.ceil(hi / w - 0.5)
+        k = F.greatest(F.ceil(F.col("v") / F.lit(w) - 0.5).cast("long"), F.lit(k_lo))
     else:
         k, k_lo, k_hi = F.lit(0).cast("long"), 0, 0
     counts = vals.groupBy(k.alias("k")).agg(F.count(F.lit(1)).alias("count"))

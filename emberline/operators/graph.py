@@ -8,34 +8,33 @@ from pyspark.sql import functions as F
 from emberline.session import checkpoint
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, id_col: str = "id",
-                         max_iterations: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame, id_col: str = "id") -> DataFrame:
     """Smallest node id of each node's component.
 
     ``nodes`` has ``id_col``; ``links`` has ``src`` and ``dst`` (undirected).
-    Each round lowers every label to the smallest label among its neighbours
-    (min-label propagation) and then to the label of its label (pointer
-    jumping), which halves path lengths, so chains converge in a
-    logarithmic number of rounds.  Labels are checkpointed each round to cut
-    the lineage.  Returns ``id_col`` and ``component``.
+    Each round first links a node's larger neighbours to its smallest one,
+    then its smaller neighbours and itself.  Components keep their nodes and
+    turn into stars around their smallest ones; the rounds end when nothing
+    changes any more, and their number grows with the logarithm of the longest
+    chain.  Links are checkpointed each round to cut the lineage.  Returns
+    ``id_col`` and ``component``.
     """
-    both = (links.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-            .unionByName(links.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-            .filter(F.col("a") != F.col("b")).distinct())
-    both = checkpoint(both)
-    labels = checkpoint(nodes.select(F.col(id_col).alias("v"), F.col(id_col).alias("label")))
-    for _ in range(max_iterations):
-        offers = (both.join(labels, both["b"] == labels["v"])
-                  .groupBy("a").agg(F.min("label").alias("offer")))
-        lowered = (labels.join(offers, labels["v"] == offers["a"], "left")
-                   .select("v", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        hop = lowered.select(F.col("v").alias("hv"), F.col("label").alias("hop"))
-        jumped = (lowered.join(hop, lowered["label"] == hop["hv"], "left")
-                  .select("v", F.least("label", F.coalesce("hop", "label")).alias("label")))
-        jumped = checkpoint(jumped)
-        changed = (jumped.join(labels.select("v", F.col("label").alias("old")), "v")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select(F.col("v").alias(id_col), F.col("label").alias("component"))
+    links = checkpoint(links.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
+                       .filter("a != b").distinct())
+    before, now = None, _mark(links)
+    while now != before:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low"))
+        larger = (both.join(lowest, "a").filter("b > a")
+                  .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
+        lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
+        links = checkpoint(larger.join(lowest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
+                           .filter("a != b").distinct())
+        before, now = now, _mark(links)
+    return (nodes.select(F.col(id_col).alias("v")).join(links, F.col("v") == F.col("a"), "left")
+            .select(F.col("v").alias(id_col), F.coalesce("b", "v").alias("component")))
+
+
+def _mark(links: DataFrame) -> tuple:
+    """A number and a hash that tell one set of links from another."""
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())

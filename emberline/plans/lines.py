@@ -127,7 +127,7 @@ def or_total_check(reports: DataFrame) -> DataFrame:
     order, computed without holding a whole file in one task
     (:func:`running_count`); the sums are plain aggregations per page.
     """
-    lines = current_lines(reports.filter(F.col("layout") == "OR_SHEET"))
+    lines = current_lines(reports).filter(F.col("layout") == "OR_SHEET")
     is_head = F.coalesce(F.trim(F.col("record_id")) == "Registration #", F.lit(False))
     is_total = F.coalesce(F.trim(F.col("burn_name")).endswith("Total"), F.lit(False))
     marked = lines.select(

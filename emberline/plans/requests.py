@@ -48,7 +48,7 @@ def _permit_side(permits: DataFrame) -> DataFrame:
 
 
 def _request_side(requests: DataFrame, state: str) -> DataFrame:
-    cur = current_requests(requests.filter(F.col("state") == state))
+    cur = current_requests(requests).filter(F.col("state") == state)
     return cur.select(*[F.col(c).alias(f"r_{c}") for c in cur.columns])
 
 
@@ -141,7 +141,7 @@ def coordinate_agreement(permits: DataFrame, requests: DataFrame) -> DataFrame:
     p = permits.distinct()
     p = p.select("permit_number",
                  split_pair_lenient(F.trim(F.col("lat_long")), r"\s*,\s*")[0].alias("p_lat"))
-    r = current_requests(requests.filter(F.col("state") == "WA")).select("permit_number", "latitude")
+    r = current_requests(requests).filter(F.col("state") == "WA").select("permit_number", "latitude")
     pairs = r.join(p, "permit_number")
     # Rounded on the binary value (scale, round to integer), as floating-point engines round doubles.
     a, b = F.round(F.col("p_lat") * 10000.0), F.round(F.col("latitude") * 10000.0)
@@ -157,7 +157,7 @@ def sequence_requests(requests: DataFrame) -> DataFrame:
     very large number of requests is spread over several tasks; the permit
     totals are a plain aggregation joined back on the permit number.
     """
-    cur = current_requests(requests.filter(F.col("state") == "WA")).filter(F.col("permit_number").isNotNull())
+    cur = current_requests(requests).filter(F.col("state") == "WA").filter(F.col("permit_number").isNotNull())
     rows = cur.select("permit_number", "request_id",
                       parse_timestamp_date("planned_ignition_date").alias("planned"), "proposed_burn_area")
     numbered = number_within(rows, ["permit_number"], [F.col("planned").asc_nulls_last(), F.col("request_id").asc()])
@@ -178,7 +178,7 @@ def match_ut_reports_requests(reports: DataFrame, requests: DataFrame) -> DataFr
     rep = rep.select(F.col("burn_name").alias("name"), F.col("__d").alias("burn_date"), "agency", "unit",
                      "acres_burned", parse_number("latitude").alias("lat"),
                      parse_number("longitude").alias("lng"), F.year("__d").alias("__year"))
-    req = current_requests(requests.filter(F.col("state") == "UT"))
+    req = current_requests(requests).filter(F.col("state") == "UT")
     start = parse_timestamp_date("planned_ignition_date")
     start = F.coalesce(start, parse_ymd("planned_ignition_date"))
     req = req.select(F.col("burn_name").alias("__r_name"), F.col("latitude").alias("__r_lat"),
