@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.plans import adapters, audits, enrich, lines, reports, requests
-from emberline.plans.database import build_burns, count_sign_repairs, repair_and_classify
+from emberline.plans.database import build_burns, burn_changes, count_sign_repairs, repair_and_classify
 from emberline.plans.harmonize import harmonize_agency_reports as _harmonize
 from emberline.plans.harmonize import write_by_state
 from emberline.plans.lines import current_lines
 from emberline.plans.predict import predict_unknown_burn_type as _predict
-from emberline.session import checkpoint, ensure_checkpoint_dir, work_dir
+from emberline.session import checkpoint, state_dir, work_dir
 from emberline.sources.merge import LatestTable
 from emberline.sources.tables import SCHEMAS, read_table, table_path
 from emberline.streaming import feeds
@@ -96,9 +96,12 @@ def adapt_land_trust(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- harmonised permits and the burn database --------------------------------------
 
-def harmonized_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """The harmonised permit table as a lazy plan."""
-    return _harmonize(_t(spark, folder, "agency_reports"), _t(spark, folder, "legal_descriptions"),
+def harmonized_plan(spark: SparkSession, folder: str, loaded_before: str | None = None) -> DataFrame:
+    """The harmonised permit table as a lazy plan, from all export rows or those loaded before a date."""
+    exports = _t(spark, folder, "agency_reports")
+    if loaded_before:
+        exports = exports.filter(F.col("loaded_at") < F.lit(loaded_before).cast("timestamp_ntz"))
+    return _harmonize(exports, _t(spark, folder, "legal_descriptions"),
                       _t(spark, folder, "agency_groups"), _t(spark, folder, "burn_permits"),
                       _t(spark, folder, "burn_requests"))
 
@@ -135,6 +138,13 @@ def build_burn_database(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "burns"))
 
 
+def burn_database_changes(spark: SparkSession, folder: str, released: str = "2023-01-01") -> DataFrame:
+    """Burns added, removed or changed by the exports loaded since the release of a given date."""
+    crosswalk = _t(spark, folder, "burntype_crosswalk")
+    return burn_changes(build_burns(harmonized_plan(spark, folder, released), crosswalk),
+                        build_burns(harmonized_plan(spark, folder), crosswalk))
+
+
 def coordinate_sign_repairs(spark: SparkSession, folder: str) -> DataFrame:
     """Per state, harmonised rows whose coordinate signs the burn database repairs."""
     from emberline.plans.database import sign_repairs_by_state
@@ -161,11 +171,9 @@ def broadcast_acres_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_request_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the request table into a current-state table keyed by request id."""
-    ensure_checkpoint_dir(spark)
-    table = LatestTable(spark, os.path.join(work_dir(spark, "requests"), "current"), ["request_id"], ["revision"],
-                        partition_by=["state"])
-    table.merge(_t(spark, folder, "burn_requests"), 0)
-    return table.read().select(*SCHEMAS["burn_requests"].fieldNames())
+    table = LatestTable(spark, state_dir(spark, "requests"), SCHEMAS["burn_requests"], ["request_id"], "revision")
+    table.merge(_t(spark, folder, "burn_requests"))
+    return table.read()
 
 
 def merge_wa_permits_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,6 +208,10 @@ def match_ut_reports_requests(spark: SparkSession, folder: str) -> DataFrame:
     return requests.match_ut_reports_requests(_t(spark, folder, "agency_reports"), _t(spark, folder, "burn_requests"))
 
 
+def reconcile_ut_burns(spark: SparkSession, folder: str) -> DataFrame:
+    return requests.reconcile_ut_burns(adapt_ut(spark, folder), _t(spark, folder, "burn_requests"))
+
+
 # ---- export lines --------------------------------------------------------------------
 
 def load_report_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,9 +280,8 @@ def approx_burn_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_burn_names(spark: SparkSession, folder: str) -> DataFrame:
-    cur = current_lines(_t(spark, folder, "agency_reports"))
-    rows = cur.select("state", lines.line_date().alias("burn_date"), "burn_name", "agency")
-    return audits.approx_distinct_burn_names(checkpoint(rows))
+    cur = current_lines(_t(spark, folder, "agency_reports"), "state", "layout", "burn_date", "report_year", "burn_name", "agency")
+    return audits.approx_distinct_burn_names(cur.select("state", lines.line_date().alias("burn_date"), "burn_name", "agency"))
 
 
 # ---- spatial -------------------------------------------------------------------------
@@ -294,9 +305,9 @@ def points_outside_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coordinate_audit(spark: SparkSession, folder: str) -> DataFrame:
-    cur = current_lines(_t(spark, folder, "agency_reports"))
-    typed = lines.type_lines(cur).select("source_file", "line_no", "lat", "lon")
-    pts = cur.select("source_file", "line_no", "state", "record_id").join(typed, ["source_file", "line_no"])
+    lat, lon = lines.line_coordinates()
+    pts = current_lines(_t(spark, folder, "agency_reports"), "state", "layout", "record_id", "latitude", "longitude", "location").select(
+        "source_file", "line_no", "state", "record_id", lat.alias("lat"), lon.alias("lon"))
     return enrich.coordinate_audit(pts, _t(spark, folder, "land_polygons"))
 
 
@@ -336,6 +347,14 @@ def enriched_broadcast_acres(spark: SparkSession, folder: str) -> DataFrame:
     return reports.planned_vs_completed(enriched_burns(spark, folder))
 
 
+def published_burn_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.published_burn_totals(enriched_burns(spark, folder))
+
+
+def published_burn_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.published_burn_sizes(checkpoint(enriched_burns(spark, folder)))
+
+
 def ownership_share(spark: SparkSession, folder: str) -> DataFrame:
     return reports.ownership_share(enriched_burns(spark, folder))
 

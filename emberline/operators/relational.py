@@ -85,45 +85,18 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str | Column) -> D
               .select(*df.columns))
 
 
-def exclude_matching(df: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` with no row of ``other`` equal on ``on`` (NULL equals NULL)."""
-    keys = other.select(*on).distinct()
-    return df.join(keys, null_safe_condition(df, keys, on), "left_anti")
-
-
-def lookup_join(df: DataFrame, lookup: DataFrame, on: Sequence[str], right_on: Sequence[str] | None = None,
-                max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
-    """Left join to a small crosswalk whose size is checked before broadcasting."""
-    right_on = list(right_on or on)
-    lk = bounded_broadcast(lookup, max_rows)
-    cond = None
-    for a, b in zip(on, right_on):
-        c = df[a] == lk[b]
-        cond = c if cond is None else cond & c
-    out = df.join(lk, cond, "left")
-    return out.drop(*[lk[b] for b in right_on if b in df.columns or b not in on])
-
-
-def union_sources(frames: dict[str, DataFrame], tag: str = "source", strict: bool = False) -> DataFrame:
-    """Stack tables by column name, tagging each row with its source.
+def reconcile_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Full join labelling each row ``left_only``, ``right_only`` or ``both`` in ``side``.
 
-    Missing columns become NULL, or fail when ``strict``.
+    NULL keys match each other.  Columns other than the keys must differ in name.
     """
-    out = None
-    for name, df in frames.items():
-        df = df.withColumn(tag, F.lit(name))
-        out = df if out is None else out.unionByName(df, allowMissingColumns=not strict)
-    return out
-
-
-def reconcile_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Full join labelling each row ``left_only``, ``right_only`` or ``both``."""
     l = left.withColumn("__in_left", F.lit(True))
-    r = right.withColumn("__in_right", F.lit(True))
-    out = l.join(r, list(on), "full")
+    r = right.withColumnsRenamed({k: f"__r_{k}" for k in on}).withColumn("__in_right", F.lit(True))
     side = (F.when(F.col("__in_left") & F.col("__in_right"), "both")
              .when(F.col("__in_left"), "left_only").otherwise("right_only"))
-    return out.withColumn("side", side).drop("__in_left", "__in_right")
+    others = [c for df in (left, right) for c in df.columns if c not in on]
+    return l.join(r, [F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in on], "full").select(
+        *[F.when(F.col("__in_left"), F.col(k)).otherwise(F.col(f"__r_{k}")).alias(k) for k in on], *others, side.alias("side"))
 
 
 def unpivot_measures(df: DataFrame, ids: Sequence[str], measures: dict[str, str],

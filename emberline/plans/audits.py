@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.text import clean_text
-from emberline.operators.relational import bounded_broadcast, exclude_matching
+from emberline.operators.relational import filter_values
 from emberline.plans.classify import RESIDENTIAL_TYPES, classify_burn_type
 
 DUPLICATE_KEY = ["state", "source_id", "burn_date", "burn_name", "lat_permit", "lon_permit"]
-RESIDENTIAL_MATCH = ["burn_date", "acres_permitted", "burntype_reported", "lat_permit", "lon_permit"]
 
 
 def duplicate_audit(records: DataFrame, key: list[str] | None = None, by: str = "state") -> DataFrame:
@@ -37,9 +36,8 @@ def burn_type_frequency(records: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 
 def id_residential_exclusion(permits: DataFrame) -> DataFrame:
-    """Idaho permit records minus residential burning and anything sharing its five values."""
-    residential = permits.filter(F.col("burntype_reported").isin(*RESIDENTIAL_TYPES))
-    return exclude_matching(permits, residential, RESIDENTIAL_MATCH)
+    """Idaho permit records minus residential burning; records without a type stay."""
+    return filter_values(permits, "burntype_reported", RESIDENTIAL_TYPES, exclude=True)
 
 
 def approx_burn_size_quantiles(typed: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -56,28 +54,17 @@ def approx_burn_size_quantiles(typed: DataFrame, accuracy: int = 10000) -> DataF
                                                  for i, n in enumerate(["p10", "p50", "p90", "p99"])])
 
 
-def approx_distinct_burn_names(lines: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct burn names and agencies per state and year.
+def approx_distinct_burn_names(lines: DataFrame) -> DataFrame:
+    """Distinct burn names and agencies per state and year.
 
     ``lines`` has ``state``, ``burn_date`` (typed), ``burn_name`` and
-    ``agency`` (raw text).  A HyperLogLog++ sketch per group (relative
-    standard deviation ``rsd``) merges map-side.  Groups whose estimate is
-    under ``exact_below`` are then counted exactly from their own rows only,
-    so small counts are exact while the cost for large groups stays that of
-    the sketch.
+    ``agency`` (raw text).  Values are made distinct first and then counted,
+    so a large group is spread over tasks and small counts are exact.
     """
-    rows = lines.filter(F.col("burn_date").isNotNull()).select(
-        "state", F.year("burn_date").alias("year"),
-        F.lower(clean_text("burn_name")).alias("name"), clean_text("agency").alias("agency_t"))
-    est = rows.groupBy("state", "year").agg(
-        F.approx_count_distinct("name", rsd).alias("names"),
-        F.approx_count_distinct("agency_t", rsd).alias("agencies"))
-    small = est.filter((F.col("names") < exact_below) | (F.col("agencies") < exact_below)).select(
-        "state", "year")
-    exact = (rows.join(bounded_broadcast(small), ["state", "year"], "left_semi")
-             .groupBy("state", "year").agg(F.count_distinct("name").alias("__names"),
-                                           F.count_distinct("agency_t").alias("__agencies")))
-    out = est.join(exact, ["state", "year"], "left")
-    pick = lambda e, x: F.when(F.col(e) < exact_below, F.coalesce(F.col(x), F.col(e))).otherwise(F.col(e))
-    return out.select("state", "year", pick("names", "__names").alias("names"),
-                      pick("agencies", "__agencies").alias("agencies"))
+    values = F.explode(F.array(F.struct(F.lit("name").alias("kind"), F.lower(clean_text("burn_name")).alias("value")),
+                               F.struct(F.lit("agency").alias("kind"), clean_text("agency").alias("value"))))
+    rows = lines.filter(F.col("burn_date").isNotNull()).select("state", F.year("burn_date").alias("year"), values.alias("v"))
+    found = rows.select("state", "year", "v.kind", "v.value").distinct()
+    return found.groupBy("state", "year").agg(
+        F.count(F.when(F.col("kind") == "name", F.col("value"))).alias("names"),
+        F.count(F.when(F.col("kind") == "agency", F.col("value"))).alias("agencies"))

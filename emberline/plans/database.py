@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.operators.relational import reconcile_join
 from emberline.plans.classify import AGRICULTURAL_TYPES, classify_burn_type
 
 BURN_KEY = ["state", "year", "source_id", "burn_name", "burntype_classified", "lat_permit", "lon_permit"]
@@ -92,6 +93,24 @@ def build_burns(permits: DataFrame, crosswalk: DataFrame) -> DataFrame:
     return rollup_burns(scope_records(permits, crosswalk))
 
 
+def burn_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Burns that were added, removed or changed between two releases of the burn table.
+
+    Amounts within one billionth of each other count as equal.
+    """
+    def side(burns: DataFrame, name: str) -> DataFrame:
+        return burns.select(*BURN_KEY, *[F.col(c).alias(f"{name}_{c}") for c in BURN_COLUMNS[len(BURN_KEY):]])
+
+    same = F.col("old_entity").eqNullSafe(F.col("new_entity"))
+    for c in ("sum_permit", "sum_request", "max_request", "sum_complete", "acre_planned"):
+        a, b = F.col(f"old_{c}"), F.col(f"new_{c}")
+        same &= a.eqNullSafe(b) | F.coalesce(F.abs(a - b) <= 1e-9 * F.greatest(F.abs(a), F.abs(b)), F.lit(False))
+    change = F.when(F.col("side") == "left_only", "removed").when(F.col("side") == "right_only", "added").when(~same, "changed")
+    return reconcile_join(side(old, "old"), side(new, "new"), BURN_KEY).withColumn("change", change).filter("change is not null").select(
+        *BURN_KEY, "change", F.col("old_acre_planned").alias("old_planned"), F.col("new_acre_planned").alias("new_planned"),
+        F.col("old_sum_complete").alias("old_completed"), F.col("new_sum_complete").alias("new_completed"))
+
+
 def count_sign_repairs(permits: DataFrame) -> DataFrame:
     """Rows whose coordinate signs the database build changes."""
     return permits.agg(F.count_if(sign_edited(F.col("lat_permit"), F.col("lon_permit"))).alias("sign_repaired"))

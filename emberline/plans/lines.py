@@ -20,12 +20,20 @@ COPY_KEY = ["source_file", "line_no", "loaded_at"]
 DELIVERY_COLUMNS = ["state", "layout", "source_file", "line_no", "loaded_at", "record_id", "burn_date",
                     "burn_name", "agency", "burn_type", "acres_requested", "acres_permitted", "acres_burned",
                     "latitude", "longitude"]
+# Columns that the typed values are read from.
+TYPED_FROM = ("state", "layout", "report_year", "burn_date", "acres_requested", "acres_permitted", "acres_burned",
+              "pile_volume", "tons", "latitude", "longitude", "location")
 MDY_LAYOUTS = ("AZ", "CA", "ID_AIRSHED", "MT", *NV_LAYOUTS, "OR_SHEET", "CO_ISSUE", "WY_2022")
 
 
-def current_lines(reports: DataFrame) -> DataFrame:
-    """One row per source file line: the latest delivery of it, columns unchanged."""
-    return latest_per_key(reports, LINE_KEY, "loaded_at")
+def current_lines(reports: DataFrame, *columns: str) -> DataFrame:
+    """One row per source file line: the latest delivery of it.
+
+    With ``columns`` only those, the line's key and its load time are carried
+    through the shuffle.
+    """
+    rows = reports.select(*LINE_KEY, "loaded_at", *columns) if columns else reports
+    return latest_per_key(rows, LINE_KEY, "loaded_at")
 
 
 def distinct_copies(reports: DataFrame) -> DataFrame:
@@ -69,7 +77,7 @@ def type_lines(lines: DataFrame) -> DataFrame:
 
 
 def type_report_lines(reports: DataFrame) -> DataFrame:
-    return type_lines(current_lines(reports))
+    return type_lines(current_lines(reports, *TYPED_FROM))
 
 
 def repair_coordinate_signs(typed: DataFrame) -> DataFrame:
@@ -127,7 +135,8 @@ def or_total_check(reports: DataFrame) -> DataFrame:
     order, computed without holding a whole file in one task
     (:func:`running_count`); the sums are plain aggregations per page.
     """
-    lines = current_lines(reports).filter(F.col("layout") == "OR_SHEET")
+    lines = current_lines(reports, "layout", "record_id", "burn_name", "acres_burned", "tons").filter(
+        F.col("layout") == "OR_SHEET")
     is_head = F.coalesce(F.trim(F.col("record_id")) == "Registration #", F.lit(False))
     is_total = F.coalesce(F.trim(F.col("burn_name")).endswith("Total"), F.lit(False))
     marked = lines.select(

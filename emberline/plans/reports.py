@@ -171,6 +171,42 @@ def burn_footprints(numbered: DataFrame, burns: DataFrame) -> DataFrame:
 
 # ---- reports over enriched burns -------------------------------------------------
 
+def published_burn_totals(enriched: DataFrame) -> DataFrame:
+    """Burns and their acres per state, year and burn class, with totals over years, states and both.
+
+    A total over years has a NULL year, one over states the state ``Region``.
+    """
+    keys = ["state", "year", "burntype_classified"]
+    levels = [keys, keys[1:], ["state", "burntype_classified"], keys[2:]]
+    found = enriched.groupingSets(levels, *keys).agg(
+        _count().alias("burns"), F.sum("sum_permit").alias("permitted"), F.sum("max_request").alias("requested"),
+        F.sum("acre_planned").alias("planned"), F.sum("sum_complete").alias("completed"), F.grouping("state").alias("__all"))
+    return found.withColumn("state", F.when(F.col("__all") == 1, REGION).otherwise(F.col("state"))).drop("__all")
+
+
+# Largest burns, in acres, that the charts of completed and of planned burns show.
+CHART_LIMITS = {"completed": ("sum_complete", 1300.0), "planned": ("acre_planned", 6500.0)}
+
+
+def published_burn_sizes(enriched: DataFrame) -> DataFrame:
+    """Mean, median and box-plot figures of completed and planned broadcast burns per state and region-wide.
+
+    The mean and the median cover all burns, the box-plot figures those
+    within the chart's limit.
+    """
+    by = ["state", "measure"]
+    sizes = F.explode(F.array(*[F.struct(F.lit(name).alias("measure"), F.col(c).cast("double").alias("size"), F.lit(limit).alias("limit"))
+                                for name, (c, limit) in CHART_LIMITS.items()]))
+    values = (enriched.filter(F.col("burntype_classified") == BROADCAST)
+              .select(F.explode(F.array("state", F.lit(REGION))).alias("state"), sizes.alias("s"))
+              .select("state", "s.*").filter("size > 0"))
+    every = values.groupBy(*by).agg(_count().alias("burns"), F.avg("size").alias("mean"), F.median("size").alias("median"))
+    box = box_stats(values.filter("size <= limit"), "size", by).withColumnRenamed("median", "q2")
+    return every.join(box, by, "left").select(
+        *by, "burns", "mean", "median", F.coalesce("n", F.lit(0)).alias("n"), "q1", "q2", "q3", "lower", "upper",
+        F.coalesce("outliers", F.lit(0)).alias("outliers"))
+
+
 def ownership_share(enriched: DataFrame) -> DataFrame:
     """Completed broadcast acres by manager type: percent of each state, fraction of the region.
 
@@ -187,21 +223,22 @@ def ownership_share(enriched: DataFrame) -> DataFrame:
 
 
 def manager_breakdown(enriched: DataFrame) -> DataFrame:
-    """Burns, completed and planned acres per manager type, manager name and federal agency."""
+    """Burns, completed and planned acres per state and manager type, manager name or federal agency."""
     levels = {"manager_type": "manager_type", "manager_name": "manager_name", "manager_fed": "manager_fed"}
-    rows = enriched.select("burntype_classified", "sum_complete", "acre_planned",
+    rows = enriched.select("state", "burntype_classified", "sum_complete", "acre_planned",
                            F.explode(F.array(*[F.struct(F.lit(k).alias("level"), F.col(c).alias("value"))
                                                for k, c in levels.items()])).alias("lv"))
-    return rows.groupBy(F.col("lv.level").alias("level"), F.col("lv.value").alias("value"),
+    return rows.groupBy("state", F.col("lv.level").alias("level"), F.col("lv.value").alias("value"),
                         "burntype_classified").agg(
         _count().alias("burns"), F.sum("sum_complete").alias("completed_acres"),
         F.sum("acre_planned").alias("planned_acres"))
 
 
 def map_features(enriched: DataFrame) -> DataFrame:
-    """One display row per enriched burn: point, class and a ten-field label."""
+    """One display row per enriched burn: point, class and a label of twelve fields."""
     fields = [("State", "state"), ("Year", "year"), ("Id", "source_id"), ("Name", "burn_name"),
               ("Type", "burntype_classified"), ("Completed acres", "sum_complete"),
+              ("Permitted acres", "sum_permit"), ("Requested acres", "max_request"),
               ("Planned acres", "acre_planned"), ("Entity", "entity"), ("Manager", "manager_name"),
               ("Land cover", "lifeform")]
     label = concat_fields([F.concat(F.lit(f"{title}: "), F.coalesce(F.col(c).cast("string"), F.lit("NA")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.text import (
     leading_number, parse_dmy, parse_timestamp_date, parse_ymd, split_pair_lenient)
-from emberline.operators.relational import latest_per_key
+from emberline.operators.relational import latest_per_key, reconcile_join
 from emberline.operators.windows import number_within
 from emberline.plans.adapters import PERMIT_NAMES, PERMIT_TYPES
 
@@ -23,12 +23,6 @@ def current_requests(requests: DataFrame) -> DataFrame:
     return latest_per_key(requests, [REQUEST_KEY], "revision")
 
 
-def merge_request_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of request rows into the current table (idempotent)."""
-    rows = batch if current is None else current.unionByName(batch)
-    return current_requests(rows)
-
-
 def backdate(date: Column, years: int = 1) -> Column:
     """Same day and month ``years`` earlier; 29 February becomes 28 February."""
     return F.add_months(date, -12 * years)
@@ -191,3 +185,24 @@ def match_ut_reports_requests(reports: DataFrame, requests: DataFrame) -> DataFr
         "name", "burn_date", "agency", "unit", "acres_burned", "lat", "lng", "request_id", "start_date",
         "request_acres", "request_type")
     return out.distinct()
+
+
+def reconcile_ut_burns(completed: DataFrame, requests: DataFrame) -> DataFrame:
+    """Utah's burns by name, place and year: only planned, only completed, or matched.
+
+    ``completed`` has permit-schema rows.  Each side is summed per burn before
+    they meet, so several requests and reports of one burn don't multiply.
+    """
+    def burns(rows: DataFrame, lat: str, lon: str, date: Column, acres: str, count: str, total: str) -> DataFrame:
+        name = F.trim("burn_name")
+        return rows.select(F.when(name != "", name).alias("burn_name"), F.col(lat).alias("lat"), F.col(lon).alias("lon"),
+                           F.year(date).alias("year"), F.col(acres).alias("acres")).filter("year is not null").groupBy(
+            "burn_name", "lat", "lon", "year").agg(F.count(F.lit(1)).alias(count), F.sum("acres").alias(total))
+
+    planned = burns(current_requests(requests).filter(F.col("state") == "UT"), "latitude", "longitude",
+                    parse_ymd("planned_ignition_date"), "proposed_burn_area", "requests", "planned_acres")
+    done = burns(completed, "lat_permit", "lon_permit", F.col("burn_date"), "acres_completed", "reports", "completed_acres")
+    match = F.when(F.col("side") == "both", "matched").when(F.col("side") == "left_only", "planned only").otherwise("completed only")
+    return reconcile_join(planned, done, ["burn_name", "lat", "lon", "year"]).select(
+        "burn_name", "lat", "lon", "year", match.alias("match"), F.coalesce("requests", F.lit(0)).alias("requests"),
+        F.coalesce("reports", F.lit(0)).alias("reports"), "planned_acres", "completed_acres")

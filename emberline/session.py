@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 WORK_DIR_CONF = "emberline.work.dir"
+STATE_DIR_CONF = "emberline.state.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -81,6 +82,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "emberline", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def state_dir(spark: SparkSession, name: str) -> str:
+    """The folder of a table that runs keep adding to.
+
+    ``emberline.state.dir`` names a lasting folder, in which the next run goes
+    on where the last one ended.  Without it each run starts anew.
+    """
+    base = spark.conf.get(STATE_DIR_CONF, None)
+    return os.path.join(base, name) if base else work_dir(spark, name)
+
+
 def checkpoint(df):
     """Cut lineage by writing ``df`` to the shared checkpoint folder."""
     ensure_checkpoint_dir(df.sparkSession)

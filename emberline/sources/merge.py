@@ -1,109 +1,74 @@
-"""A keyed table merged batch by batch: the latest row per key wins.
-
-The table lives in one folder, partitioned by caller columns plus a hash
-bucket of the key.  Merging a batch rewrites only the partitions that the
-batch touches (dynamic partition overwrite): those partitions are read,
-unioned with the batch, reduced to the latest row per key, checkpointed to
-cut the read-from-target lineage, and written back.  Progress is a marker
-file per merged batch id, written after the data, so a restart resumes after
-the last merged batch and replaying a batch changes nothing (the merge is
-idempotent).
+"""A keyed table fed batch by batch: one row per key, whatever the batches.
+
+Each batch is reduced to one row per key and written to a folder of its own;
+reading picks one row per key over all of them.  So a key that moves between
+batches, states or files still has one row, and merging a batch again changes
+nothing.  Now and then a merge also writes the whole reduced table, and
+readers start from there.  Older folders are then no longer read and may be
+removed by whoever owns the table.
 """
 
 from __future__ import annotations
 
-import json
-import os
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from emberline.operators.relational import first_per_key, latest_per_key
-from emberline.session import checkpoint
 
-BUCKET = "key_bucket"
+BATCH, WHOLE = "batch", "whole"
 
 
 class LatestTable:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str],
-                 partition_by: Sequence[str] = (), buckets: int = 64, keep: str = "latest"):
+    """The row with the greatest (``keep="earliest"``: smallest) value of ``order`` for each key.
+
+    One writer at a time.  ``whole_every`` is the number of batches after
+    which the whole table is written anew.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], order: str,
+                 keep: str = "latest", whole_every: int = 16):
         if keep not in ("latest", "earliest"):
             raise ValueError("keep must be 'latest' or 'earliest'")
-        self.spark, self.path = spark, path
-        self.keys, self.order = list(keys), list(order)
-        self.keep = keep
-        self.partition_by = list(partition_by)
-        self.buckets = buckets
-        self.data_path = os.path.join(path, "data")
-        self.progress_path = os.path.join(path, "_progress")
-
-    # progress ---------------------------------------------------------
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf), jvm
-
-    def merged_batches(self) -> list[int]:
-        fs, jvm = self._fs()
-        p = jvm.org.apache.hadoop.fs.Path(self.progress_path)
-        if not fs.exists(p):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.keys, self.order, self.keep, self.whole_every = list(keys), order, keep, whole_every
+
+    def _folders(self) -> list[tuple[int, str, bool]]:
+        """Number, kind and completeness of each folder; Spark marks a folder complete once its job has succeeded."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        fs = path(self.path).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path(self.path)):
             return []
-        names = [s.getPath().getName() for s in fs.listStatus(p)]
-        return sorted(int(n.split("-")[1].split(".")[0]) for n in names if n.startswith("batch-"))
+        names = [s.getPath().getName() for s in fs.listStatus(path(self.path))]
+        return sorted((int(n.split("-")[0]), n.split("-")[1], fs.exists(path(f"{self.path}/{n}/_SUCCESS"))) for n in names)
 
-    def last_batch(self) -> int:
-        done = self.merged_batches()
-        return done[-1] if done else -1
+    def _current(self) -> list[tuple[int, str]]:
+        """The newest complete whole table and the complete batches after it."""
+        done = [(number, kind) for number, kind, complete in self._folders() if complete]
+        start = max((number for number, kind in done if kind == WHOLE), default=0)
+        return [(number, kind) for number, kind in done if number >= start]
 
-    def _mark(self, batch_id: int, info: dict) -> None:
-        fs, jvm = self._fs()
-        path = jvm.org.apache.hadoop.fs.Path(os.path.join(self.progress_path, f"batch-{batch_id:012d}.json"))
-        out = fs.create(path, True)
-        out.write(bytearray(json.dumps(info).encode()))
-        out.close()
+    def _write(self, df: DataFrame, kind: str) -> None:
+        number = max((n for n, _, _ in self._folders()), default=0) + 1
+        df.write.mode("errorifexists").parquet(f"{self.path}/{number:09d}-{kind}")
 
-    # data -------------------------------------------------------------
-    def exists(self) -> bool:
-        fs, jvm = self._fs()
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.data_path))
-
-    def bucket_expr(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+    def _reduce(self, df: DataFrame) -> DataFrame:
+        return (latest_per_key if self.keep == "latest" else first_per_key)(df, self.keys, F.col(self.order))
 
-    @staticmethod
-    def _partition_tag(parts: Sequence[str]) -> Column:
-        return F.concat_ws("/", *[F.coalesce(F.col(p).cast("string"), F.lit("\u0000")) for p in parts])
+    def exists(self) -> bool:
+        """Whether any batch has been merged."""
+        return bool(self._current())
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.data_path).drop(BUCKET)
-
-    def _order_col(self) -> Column:
-        return F.struct(*[F.col(c) for c in self.order]) if len(self.order) > 1 else F.col(self.order[0])
-
-    def _reduce(self, df: DataFrame) -> DataFrame:
-        pick = latest_per_key if self.keep == "latest" else first_per_key
-        return pick(df, self.keys, self._order_col())
-
-    def merge(self, batch: DataFrame, batch_id: int) -> bool:
-        """Merge one batch; returns False when the batch was merged before."""
-        if batch_id in set(self.merged_batches()):
-            return False
-        parts = self.partition_by + [BUCKET]
-        incoming = self._reduce(batch.withColumn(BUCKET, self.bucket_expr()))
-        columns = incoming.columns
-        if self.exists():
-            # One flat membership test over the touched partitions; it references
-            # partition columns only, so the scan lists just those folders.
-            touched = [r[0] for r in incoming.select(self._partition_tag(parts).alias("t")).distinct().collect()]
-            current = self.spark.read.parquet(self.data_path)
-            current = current.filter(self._partition_tag(parts).isin(touched))
-            merged = self._reduce(current.select(*columns).unionByName(incoming))
-        else:
-            merged = incoming
-        merged = checkpoint(merged)
-        (merged.repartition(*[F.col(p) for p in parts]).write.mode("overwrite")
-               .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(self.data_path))
-        self._mark(batch_id, {"batch_id": batch_id})
-        return True
+        """One row per key; no rows before the first batch."""
+        paths = [f"{self.path}/{number:09d}-{kind}" for number, kind in self._current()]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self._reduce(self.spark.read.schema(self.schema).parquet(*paths))
+
+    def merge(self, batch: DataFrame) -> None:
+        self._write(self._reduce(batch.select(*self.schema.fieldNames())), BATCH)
+        if sum(kind == BATCH for _, kind in self._current()) >= self.whole_every:
+            self._write(self.read(), WHOLE)

@@ -2,9 +2,9 @@
 
 Every job reads its source with ``readStream`` and handles each micro-batch
 in ``foreachBatch``, merging it into keyed tables on shared storage.  The
-stream's checkpoint records which input has been consumed, and each merged
-batch leaves a marker, so a restarted job resumes after the last merged
-batch and a replayed batch changes nothing.
+stream's checkpoint lies beside its tables and records which input has been
+consumed, so a restarted job goes on from there; a replayed batch changes
+nothing.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberline.functions.text import parse_mdy
-from emberline.session import ensure_checkpoint_dir, work_dir
+from emberline.session import state_dir
 from emberline.sources.merge import LatestTable
 
 REQUEST_KEY = ["request_id"]
@@ -59,34 +59,18 @@ def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], chec
 class RequestState:
     """Current state of each burn request: the greatest revision wins."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.table = LatestTable(spark, os.path.join(path, "current"), REQUEST_KEY, ["revision"],
-                                 partition_by=["state"], buckets=buckets)
-        self.daily_path = os.path.join(path, "daily_post_burn")
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.table = LatestTable(spark, os.path.join(path, "current"), schema, REQUEST_KEY, "revision")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        states = [r[0] for r in batch.select("state").distinct().collect()]
-        self.table.merge(batch, batch_id)
-        if states:
-            self._refresh_daily(states)
-
-    def _refresh_daily(self, states: list) -> None:
-        """Recompute daily burned acres of the touched states from the current table.
-
-        Derived only from the current table, so a replay or restart
-        rewrites the same totals; dynamic overwrite replaces just the
-        touched states' folders.
-        """
-        cur = self.table.read().filter(F.col("state").isin(*[s for s in states if s is not None]))
-        daily_post_burn_acres(cur).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("state").parquet(self.daily_path)
+        self.table.merge(batch)
 
     def current(self) -> DataFrame:
         return self.table.read()
 
     def daily(self) -> DataFrame:
-        return self.spark.read.parquet(self.daily_path).select("state", "burn_day", "requests", "acres")
+        """Daily burned acres of the current rows, so a later revision replaces the acres of an earlier one."""
+        return daily_post_burn_acres(self.current())
 
 
 def daily_post_burn_acres(current: DataFrame) -> DataFrame:
@@ -99,10 +83,9 @@ def daily_post_burn_acres(current: DataFrame) -> DataFrame:
 
 
 def stream_request_revisions(spark: SparkSession, feed: DataFrame, path: str | None = None) -> RequestState:
-    """Consume the request feed into the current-state and daily-acre tables."""
-    path = path or work_dir(spark, "request_state")
-    ensure_checkpoint_dir(spark)
-    state = RequestState(spark, path)
+    """Consume the request feed into the table of current requests."""
+    path = path or state_dir(spark, "request_state")
+    state = RequestState(spark, path, feed.schema)
     run_to_end(feed, state.merge, os.path.join(path, "_stream"))
     return state
 
@@ -110,49 +93,46 @@ def stream_request_revisions(spark: SparkSession, feed: DataFrame, path: str | N
 class LoadCounter:
     """Export lines per layout and load day, split into new lines and re-deliveries.
 
-    ``seen`` keeps, per source file line, its first delivery and the batch
-    that brought it.  A batch's counts are written to the batch's own
-    folder, so a replay overwrites them with the same values; the result
-    sums the folders.
+    A batch adds its row counts in a folder named for it, which a replay
+    overwrites with the same values, and its lines to ``seen``, which keeps
+    each line's first delivery.  New lines are counted there on reading, so a
+    first delivery that arrives late still counts on its own day.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
-        self.seen = LatestTable(spark, os.path.join(path, "seen"), LINE_KEY, ["loaded_at", "first_batch"],
-                                buckets=buckets, keep="earliest")
+        fields = T.StructType([schema[c] for c in (*LINE_KEY, "loaded_at", "layout")])
+        self.seen = LatestTable(spark, os.path.join(path, "seen"), fields, LINE_KEY, "loaded_at", keep="earliest")
         self.counts_path = os.path.join(path, "counts")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("layout", *LINE_KEY, "loaded_at").withColumn("first_batch", F.lit(batch_id).cast("long"))
-        self.seen.merge(rows, batch_id)
-        fresh = self.seen.read().filter(F.col("first_batch") == batch_id).select(
-            "layout", F.to_date("loaded_at").alias("load_day"))
-        new = fresh.groupBy("layout", "load_day").agg(F.count(F.lit(1)).alias("new_lines"))
-        total = rows.groupBy("layout", F.to_date("loaded_at").alias("load_day")).agg(F.count(F.lit(1)).alias("rows"))
-        out = total.join(new, ["layout", "load_day"], "full").select(
-            "layout", "load_day", F.coalesce("rows", F.lit(0)).alias("rows"),
-            F.coalesce("new_lines", F.lit(0)).alias("new_lines"))
-        out.write.mode("overwrite").parquet(os.path.join(self.counts_path, f"batch={batch_id}"))
+        self.seen.merge(batch)
+        _per_load_day(batch, "rows").write.mode("overwrite").parquet(os.path.join(self.counts_path, f"batch={batch_id}"))
 
     def counts(self) -> DataFrame:
-        parts = self.spark.read.parquet(self.counts_path)
-        out = parts.groupBy("layout", "load_day").agg(F.sum("rows").alias("rows"), F.sum("new_lines").alias("new_lines"))
-        return out.select("layout", "load_day", F.col("rows").cast("long"), F.col("new_lines").cast("long"),
-                          (F.col("rows") - F.col("new_lines")).cast("long").alias("reloads"))
+        new = _per_load_day(self.seen.read(), "new_lines")
+        if not self.seen.exists():
+            return new.select("layout", "load_day", F.col("new_lines").alias("rows"), "new_lines", F.lit(0).cast("long").alias("reloads"))
+        rows = self.spark.read.parquet(self.counts_path).groupBy("layout", "load_day").agg(F.sum("rows").alias("rows"))
+        both = rows.withColumn("new_lines", F.lit(0).cast("long")).unionByName(new.withColumn("rows", F.lit(0).cast("long")))
+        out = both.groupBy("layout", "load_day").agg(F.sum("rows").alias("rows"), F.sum("new_lines").alias("new_lines"))
+        return out.withColumn("reloads", F.col("rows") - F.col("new_lines"))
+
+
+def _per_load_day(lines: DataFrame, name: str) -> DataFrame:
+    return lines.groupBy("layout", F.to_date("loaded_at").alias("load_day")).agg(F.count(F.lit(1)).alias(name))
 
 
 def stream_report_load_counts(spark: SparkSession, feed: DataFrame, path: str | None = None) -> LoadCounter:
-    path = path or work_dir(spark, "load_counts")
-    ensure_checkpoint_dir(spark)
-    counter = LoadCounter(spark, path)
+    path = path or state_dir(spark, "load_counts")
+    counter = LoadCounter(spark, path, feed.schema)
     run_to_end(feed, counter.merge, os.path.join(path, "_stream"))
     return counter
 
 
 def load_report_deliveries(spark: SparkSession, feed: DataFrame, path: str | None = None) -> LatestTable:
     """Merge export loads into the current table: one row per source file line, latest load wins."""
-    path = path or work_dir(spark, "report_deliveries")
-    ensure_checkpoint_dir(spark)
-    table = LatestTable(spark, os.path.join(path, "current"), LINE_KEY, ["loaded_at"], partition_by=["state"])
-    run_to_end(feed, table.merge, os.path.join(path, "_stream"))
+    path = path or state_dir(spark, "report_deliveries")
+    table = LatestTable(spark, os.path.join(path, "current"), feed.schema, LINE_KEY, "loaded_at")
+    run_to_end(feed, lambda batch, batch_id: table.merge(batch), os.path.join(path, "_stream"))
     return table

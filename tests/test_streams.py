@@ -6,8 +6,11 @@ import os
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from emberline import jobs
 from emberline.plans.reference_sql import CURRENT_REQUESTS
+from emberline.sources.merge import LatestTable
 from emberline.sources.tables import SCHEMAS, read_table
 from emberline.streaming import feeds
 from helpers import assert_same_rows, duck
@@ -43,9 +46,8 @@ def test_request_stream_survives_restart_and_replay(spark, small):
     schema = SCHEMAS["burn_requests"]
     feeds.stream_request_revisions(spark, _feed_from(spark, staged[:2], landing, schema), target)
     state = feeds.stream_request_revisions(spark, _feed_from(spark, staged[2:], landing, schema), target)
-    assert state.table.merged_batches() == [0, 1, 2, 3, 4]
     # Replaying a merged batch changes nothing.
-    assert state.table.merge(spark.read.parquet(staged[0]), 0) is False
+    state.merge(spark.read.parquet(staged[0]), 0)
     want = duck(small).execute(CURRENT_REQUESTS).fetchall()
     got = [tuple(r) for r in state.current().select(*schema.fieldNames()).collect()]
     assert_same_rows(got, want)
@@ -90,3 +92,45 @@ def test_deliveries_stream_keeps_latest_line(spark, small):
     latest = reports.groupBy("source_file", "line_no").agg(F.max("loaded_at").alias("m"))
     bad = got.join(latest, ["source_file", "line_no"]).filter(F.col("loaded_at") != F.col("m")).count()
     assert bad == 0
+
+
+REQUEST = "request_id long, revision int, state string, post_burn_date string, post_burn_area double"
+
+
+def test_a_request_has_one_row_when_its_state_changes(spark):
+    state = feeds.RequestState(spark, os.path.join(tempfile.mkdtemp(prefix="moved-"), "requests"), StructType.fromDDL(REQUEST))
+    assert state.current().count() == 0 and state.daily().count() == 0
+    state.merge(spark.createDataFrame([(1, 0, "UT", "1/2/2020", 10.0), (2, 0, "UT", None, None)], REQUEST), 0)
+    assert [(r.state, r.acres) for r in state.daily().collect()] == [("UT", 10.0)]
+    # A later revision moves the request and clears its acres; the batch has the number of an earlier one.
+    state.merge(spark.createDataFrame([(1, 1, "WA", None, None)], REQUEST), 0)
+    assert {(r.request_id, r.state) for r in state.current().collect()} == {(1, "WA"), (2, "UT")}
+    assert state.daily().count() == 0
+
+
+def test_table_is_written_whole_now_and_then_and_skips_unfinished_folders(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="whole-"), "t")
+    table = LatestTable(spark, path, StructType.fromDDL("k long, v long"), ["k"], "v", whole_every=3)
+    for n in range(7):
+        table.merge(spark.createDataFrame([(n % 2, n), (9, -n)], "k long, v long"))
+    os.makedirs(os.path.join(path, "000000099-batch"))
+    assert {tuple(r) for r in table.read().collect()} == {(0, 6), (1, 5), (9, 0)}
+    assert sum(name.endswith("-whole") for name in os.listdir(path)) == 2
+    table.merge(spark.createDataFrame([(1, 8)], "k long, v long"))
+    assert {tuple(r) for r in table.read().collect()} == {(0, 6), (1, 8), (9, 0)}
+
+
+def test_registered_stream_job_resumes_in_a_lasting_folder(spark, small):
+    work = tempfile.mkdtemp(prefix="lasting-")
+    rows = read_table(spark, small, "burn_requests")
+    landing = os.path.join(work, "burn_requests.parquet")
+    spark.conf.set("emberline.state.dir", os.path.join(work, "state"))
+    try:
+        rows.filter("request_id % 2 = 0").write.parquet(landing)
+        first = jobs.stream_request_revisions(spark, work).count()
+        rows.filter("request_id % 2 = 1").write.mode("append").parquet(landing)
+        second = jobs.stream_request_revisions(spark, work).count()
+    finally:
+        spark.conf.unset("emberline.state.dir")
+    assert first == rows.filter("request_id % 2 = 0").select("request_id").distinct().count()
+    assert second == rows.select("request_id").distinct().count()
