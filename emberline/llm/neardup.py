@@ -5,7 +5,7 @@ count times the mean inverse document frequency of its words.  Improved
 consistent weighted sampling draws shingles so that two documents draw the
 same one as often as their weighted Jaccard similarity; draws are banded, and
 documents that share a band meet in a bucket.  A bucket is compared with its
-most central member, then with twice as many further ones each time, until a round
+most central member, then with four times as many further ones each time, until a round
 adds less than ``LEAST_GAIN`` of all links.  So the comparisons grow with the
 members and not with their square.
 Links are verified by the weighted Jaccard similarity itself.
@@ -33,6 +33,7 @@ BANDS, DRAWS = 9, 3
 CELLS = 1 << 16
 SLICE_BYTES = 1 << 18
 LEAST_GAIN = 0.005
+ROUNDING = 0.01  # more than the stored weights lose by rounding
 
 
 # ---------------------------------------------------------------- weights
@@ -168,18 +169,21 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, stop, words in text_slices(batch.column(2), SLICE_BYTES):
-                bands = band_values(stop - first, *weighted_shingles(words, weights))
+                row, shingles, weight = weighted_shingles(words, weights)
+                bands = band_values(stop - first, row, shingles, weight)
+                total = np.bincount(row, weight, stop - first)
                 at = pa.array(np.arange(stop - first + 1, dtype=np.int32) * BANDS)
-                yield pa.RecordBatch.from_arrays([batch.column(0)[first:stop], batch.column(1)[first:stop], pa.ListArray.from_arrays(at, pa.array(bands.view(np.int64).ravel()))], ["doc_id", "content", "bands"])
+                yield pa.RecordBatch.from_arrays([batch.column(0)[first:stop], batch.column(1)[first:stop], pa.ListArray.from_arrays(at, pa.array(bands.view(np.int64).ravel())), pa.array(total)],
+                                                       ["doc_id", "content", "bands", "weight"])
 
     signed = rows.select("doc_id", F.md5(F.col("text").cast("binary")).alias("content"), "text").mapInArrow(
-        sign, "doc_id long, content string, bands array<long>")
-    texts = kept(signed.groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "signatures")
-    member = texts.select("content", F.posexplode("bands").alias("band", "value")).filter("value != 0")
+        sign, "doc_id long, content string, bands array<long>, weight double")
+    texts = kept(signed.groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("weight").alias("weight")), "signatures")
+    member = texts.select("content", "weight", F.posexplode("bands").alias("band", "value")).filter("value != 0")
     size = member.groupBy("band", "value").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     member = kept(member.join(size, ["band", "value"]), "bucket-members")
     central = member.groupBy("content").agg(F.sum("size").alias("rank"))
-    member = kept(number_within(member.join(central, "content").select("band", "value", "content", "rank"), ["band", "value"],
+    member = kept(number_within(member.join(central, "content").select("band", "value", "content", "rank", "weight"), ["band", "value"],
                                 [F.col("rank").desc(), "content"], "place"), "ranked-members")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,22 +199,28 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
         wanted, (F.col("content") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
         .select("content", "text").mapInArrow(pack, "content string, packed binary").dropDuplicates(["content"]), "shingle-sets")
 
-    texts_met = kept(member.select("content").distinct(), "texts-met")
-    classes, links, total, tried = texts_met.withColumn("component", F.col("content")), None, 0, 0
+    classes = kept(member.select("content").distinct().withColumn("component", F.col("content")), "texts-met")
+    links, total, tried = None, 0, 0
     while True:
-        # the most central members not yet tried, twice as many each time, against all members outside their groups
+        # the most central members not yet tried, four times as many each time, against all members outside their groups
         open_ = member.join(classes, "content")
-        pivot = open_.filter(F.col("place").between(tried + 1, 2 * tried + 1)).select(
-            "band", "value", F.col("content").alias("pivot"), F.col("component").alias("pivot_component"))
-        pairs = open_.join(pivot, ["band", "value"]).filter("component != pivot_component").select(
-            F.least("content", "pivot").alias("a"), F.greatest("content", "pivot").alias("b")).distinct()
+        pivot = open_.filter(F.col("place").between(tried + 1, 4 * tried + 1)).select(
+            "band", "value", F.col("content").alias("pivot"), F.col("component").alias("pivot_component"), F.col("weight").alias("pivot_weight"))
+        # sets can't be more alike than the lighter one's share of the heavier one's weight
+        pairs = open_.join(pivot, ["band", "value"]).filter("component != pivot_component").filter(
+            F.least("weight", "pivot_weight") >= (SIMILARITY - ROUNDING) * F.greatest("weight", "pivot_weight")).select(
+            F.least("content", "pivot").alias("a"), F.greatest("content", "pivot").alias("b"),
+            F.least("component", "pivot_component").alias("one"), F.greatest("component", "pivot_component").alias("other")).distinct()
         sides = [sets.select(F.col("content").alias(x), F.col("packed").alias(f"{x}_set")) for x in "ab"]
         found = kept(pairs.join(sides[0], "a").join(sides[1], "b").withColumn("similarity", similarity("a_set", "b_set"))
-                     .filter(F.col("similarity") >= SIMILARITY).select(F.col("a").alias("src"), F.col("b").alias("dst")), "links")
-        new, tried = found.count(), 2 * tried + 1
+                     .filter(F.col("similarity") >= SIMILARITY).select(F.col("a").alias("src"), F.col("b").alias("dst"), "one", "other"), "links")
+        new, tried = found.count(), 4 * tried + 1
         links, total = found if links is None else links.union(found), total + new
         if new:
-            classes = kept(connected_components(texts_met, links, "content"), "components")
+            # groups of the last round are joined as wholes
+            joined = connected_components(classes.select("component").distinct(), found.select(F.col("one").alias("src"), F.col("other").alias("dst")), "component")
+            classes = kept(classes.join(joined.toDF("old", "new"), F.col("component") == F.col("old")).select(
+                "content", F.col("new").alias("component")), "components")
         if new <= LEAST_GAIN * total:
             break
     count = links.select(F.explode(F.array("src", "dst")).alias("content")).groupBy("content").agg(
