@@ -77,6 +77,6 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """The group of near-duplicates that each document belongs to, and its number of links."""
+    """The group of near-duplicates that each document belongs to."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return neardup.with_classes(docs).select("doc_id", "class_id", "links")
+    return neardup.with_classes(docs).select("doc_id", "class_id")

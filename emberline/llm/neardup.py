@@ -4,10 +4,13 @@ A document is a weighted set of its five-word shingles.  A shingle weighs its
 count times the mean inverse document frequency of its words.  Improved
 consistent weighted sampling draws shingles so that two documents draw the
 same one as often as their weighted Jaccard similarity; draws are banded, and
-documents that share a band meet in a bucket.  A bucket is compared with its
-most central member, then with four times as many further ones each time, until a round
-adds less than ``LEAST_GAIN`` of all links.  So the comparisons grow with the
-members and not with their square.
+documents that share a band meet in a bucket.  Each bucket is first compared
+with its most central member, which joins most copies.  Texts of different
+groups are then compared wherever they could still be near each other: two
+texts can only reach the similarity if they share one of the rarest shingles
+that make up the first fifth of their weight, and if what follows it weighs
+enough.  So no link between groups is missed, and texts that have no more than
+a common passage in common are never compared.
 Links are verified by the weighted Jaccard similarity itself.
 """
 
@@ -32,8 +35,8 @@ SIMILARITY = 0.8
 BANDS, DRAWS = 9, 3
 CELLS = 1 << 16
 SLICE_BYTES = 1 << 18
-LEAST_GAIN = 0.005
 ROUNDING = 0.01  # more than the stored weights lose by rounding
+RARITY_CELLS = 1 << 18
 
 
 # ---------------------------------------------------------------- weights
@@ -153,11 +156,80 @@ def similarity(a: str, b: str) -> Column:
     return compare(a, b)
 
 
+# ---------------------------------------------------------------- candidates between groups
+
+def _rarity(sets: DataFrame) -> np.ndarray:
+    """How many sets hold a shingle, counted in ``RARITY_CELLS`` cells that shingles share by their hash."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(RARITY_CELLS, np.int64)
+        for batch in batches:
+            for packed in batch.column(0):
+                total += np.bincount(_rarity_cell(_unpack(packed.as_py())[0]), minlength=RARITY_CELLS)
+        cell = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(total[cell])], ["cell", "n"])
+
+    found = sets.select("packed").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(RARITY_CELLS, np.int64)
+    total[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return total
+
+
+def _rarity_cell(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(RARITY_CELLS)).astype(np.int64)
+
+
+def rare_prefix(shingles: np.ndarray, weight: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of a set, and the weight of each together with all that are less rare.
+
+    The first shingle that two sets share, in this order, is among those
+    returned for both of them if their similarity is ``SIMILARITY`` or more.
+    """
+    order = np.lexsort((shingles, rarity[_rarity_cell(shingles)]))
+    rest = np.cumsum(weight[order][::-1], dtype=np.float64)[::-1]
+    size = int(np.count_nonzero(rest >= SIMILARITY * rest[:1] * (1 - 1e-6)))
+    return shingles[order[:size]], rest[:size]
+
+
+def _pairs_between_groups(sets: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of texts in different groups that may be near-duplicates; no near-duplicates are left out."""
+    rarity = _rarity(sets)
+
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), 200):
+                part = batch.slice(first, 200)
+                found = [rare_prefix(*_unpack(x.as_py()), rarity) for x in part.column(2)]
+                row = pa.array(np.repeat(np.arange(len(part)), [len(x) for x, _ in found]))
+                rest = np.concatenate([x for _, x in found])
+                whole = np.repeat([x[0] if len(x) else 0.0 for _, x in found], [len(x) for _, x in found])
+                yield pa.RecordBatch.from_arrays([
+                    part.column(0).take(row), part.column(1).take(row), pa.array(np.concatenate([x for x, _ in found]).view(np.int64)),
+                    pa.array(rest), pa.array(whole)], ["content", "component", "shingle", "rest", "weight"])
+
+    rows = kept(sets.join(classes, "content").select("content", "component", "packed").mapInArrow(
+        prefixes, "content string, component string, shingle long, rest double, weight double"), "rare-shingles")
+    # what two sets share weighs no more than the lighter rest, and must be this part of both weights together
+    least = (SIMILARITY / (1 + SIMILARITY)) * (1 - 1e-6)
+    group = rows.groupBy("shingle", "component").agg(F.max("rest").alias("rest"), F.min("weight").alias("weight"))
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select("shingle", *[F.col(c).alias(f"{name}_{c}") for c in df.columns if c != "shingle"])
+
+    def near(x: str, y: str) -> Column:
+        return F.least(f"{x}_rest", f"{y}_rest") >= least * (F.col(f"{x}_weight") + F.col(f"{y}_weight"))
+
+    groups = side(group, "one").join(side(group, "other"), "shingle").filter("one_component < other_component").filter(
+        near("one", "other")).select("shingle", F.col("one_component").alias("a_component"), F.col("other_component").alias("b_component"))
+    return (groups.join(side(rows, "a"), ["shingle", "a_component"]).join(side(rows, "b"), ["shingle", "b_component"])
+            .filter(near("a", "b")).select("a_content", "b_content", "a_component", "b_component")
+            .toDF("a", "b", "one", "other").distinct())
+
+
 # ---------------------------------------------------------------- groups
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per distinct text: ``content`` (its MD5), ``class_content`` (that of its group), ``class_id`` (the
-    group's least document id) and ``links``, how many texts it was found to be a near-duplicate of.
+    """One row per distinct text: ``content`` (its MD5), ``class_content`` (that of its group) and
+    ``class_id`` (the group's least document id).
 
     Texts count as near-duplicates from a weighted Jaccard similarity of 0.8
     on; groups are connected through them.  Null and empty texts are one
@@ -200,36 +272,28 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
         .select("content", "text").mapInArrow(pack, "content string, packed binary").dropDuplicates(["content"]), "shingle-sets")
 
     classes = kept(member.select("content").distinct().withColumn("component", F.col("content")), "texts-met")
-    links, total, tried = None, 0, 0
-    while True:
-        # the most central members not yet tried, four times as many each time, against all members outside their groups
-        open_ = member.join(classes, "content")
-        pivot = open_.filter(F.col("place").between(tried + 1, 4 * tried + 1)).select(
-            "band", "value", F.col("content").alias("pivot"), F.col("component").alias("pivot_component"), F.col("weight").alias("pivot_weight"))
-        # sets can't be more alike than the lighter one's share of the heavier one's weight
-        pairs = open_.join(pivot, ["band", "value"]).filter("component != pivot_component").filter(
-            F.least("weight", "pivot_weight") >= (SIMILARITY - ROUNDING) * F.greatest("weight", "pivot_weight")).select(
-            F.least("content", "pivot").alias("a"), F.greatest("content", "pivot").alias("b"),
-            F.least("component", "pivot_component").alias("one"), F.greatest("component", "pivot_component").alias("other")).distinct()
-        sides = [sets.select(F.col("content").alias(x), F.col("packed").alias(f"{x}_set")) for x in "ab"]
-        found = kept(pairs.join(sides[0], "a").join(sides[1], "b").withColumn("similarity", similarity("a_set", "b_set"))
-                     .filter(F.col("similarity") >= SIMILARITY).select(F.col("a").alias("src"), F.col("b").alias("dst"), "one", "other"), "links")
-        new, tried = found.count(), 4 * tried + 1
-        links, total = found if links is None else links.union(found), total + new
-        if new:
-            # groups of the last round are joined as wholes
-            joined = connected_components(classes.select("component").distinct(), found.select(F.col("one").alias("src"), F.col("other").alias("dst")), "component")
-            classes = kept(classes.join(joined.toDF("old", "new"), F.col("component") == F.col("old")).select(
-                "content", F.col("new").alias("component")), "components")
-        if new <= LEAST_GAIN * total:
-            break
-    count = links.select(F.explode(F.array("src", "dst")).alias("content")).groupBy("content").agg(
-        F.count(F.lit(1)).alias("links"))
-    grouped = texts.select("content", "doc_id").join(classes, "content", "left").join(count, "content", "left").select(
-        "content", "doc_id", F.coalesce("component", "content").alias("component"), F.coalesce("links", F.lit(0)).alias("links"))
+    pivot = member.filter("place = 1").select("band", "value", F.col("content").alias("pivot"), F.col("weight").alias("pivot_weight"))
+    # sets can't be more alike than the lighter one's share of the heavier one's weight
+    central_pairs = member.join(pivot, ["band", "value"]).filter("content != pivot").filter(
+        F.least("weight", "pivot_weight") >= (SIMILARITY - ROUNDING) * F.greatest("weight", "pivot_weight")).select(
+        F.least("content", "pivot").alias("a"), F.greatest("content", "pivot").alias("b")).distinct()
+    classes = _joined(classes, central_pairs.select("a", "b", F.col("a").alias("one"), F.col("b").alias("other")), sets)
+    classes = _joined(classes, _pairs_between_groups(sets, classes), sets)
+    grouped = texts.select("content", "doc_id").join(classes, "content", "left").select(
+        "content", "doc_id", F.coalesce("component", "content").alias("component"))
     least = grouped.groupBy("component").agg(
         F.min("doc_id").alias("class_id"), F.min_by("content", F.struct("doc_id", "content")).alias("class_content"))
-    return grouped.join(least, "component").select("content", "class_content", "class_id", "links")
+    return grouped.join(least, "component").select("content", "class_content", "class_id")
+
+
+def _joined(classes: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``classes`` after joining the groups ``one`` and ``other`` of every pair ``a``, ``b`` that is similar enough."""
+    sides = [sets.select(F.col("content").alias(x), F.col("packed").alias(f"{x}_set")) for x in "ab"]
+    links = kept(pairs.join(sides[0], "a").join(sides[1], "b").withColumn("similarity", similarity("a_set", "b_set"))
+                 .filter(F.col("similarity") >= SIMILARITY).select(F.col("one").alias("src"), F.col("other").alias("dst")).distinct(), "links")
+    joined = connected_components(classes.select("component").distinct(), links, "component")
+    return kept(classes.join(joined.toDF("old", "new"), F.col("component") == F.col("old")).select(
+        "content", F.col("new").alias("component")), "components")
 
 
 def _classed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -240,8 +304,8 @@ def _classed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def with_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Add ``class_id`` and ``links`` of ``near_duplicate_classes`` to each row; columns of these names are replaced."""
-    return _classed(docs.drop("class_id", "links"), doc_id, text).select("row.*", "class_id", "links")
+    """Add ``class_id`` of ``near_duplicate_classes`` to each row; a column of this name is replaced."""
+    return _classed(docs.drop("class_id"), doc_id, text).select("row.*", "class_id")
 
 
 def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -129,6 +129,29 @@ def test_near_duplicates_against_brute_force(spark):
     assert neardup.one_of_each(docs).count() == len(set(group))
 
 
+def test_near_sets_share_a_rare_shingle():
+    rng = np.random.default_rng(1)
+    rarity = rng.integers(0, 50, neardup.RARITY_CELLS)
+    near = 0
+    for _ in range(400):
+        pool, own = rng.choice(1 << 40, 60, replace=False).astype(np.uint64), rng.random(60).astype(np.float32) + 1
+        keep = [np.flatnonzero(rng.random(60) < rng.choice([0.9, 0.95])) for _ in "ab"]
+        a, b = [(np.sort(pool[k]), own[k][np.argsort(pool[k])]) for k in keep]
+        if neardup.weighted_jaccard(*a, *b) >= neardup.SIMILARITY:
+            near += 1
+            assert len(np.intersect1d(neardup.rare_prefix(*a, rarity)[0], neardup.rare_prefix(*b, rarity)[0]))
+    assert near > 100
+
+
+def test_near_duplicates_away_from_the_central_text(spark):
+    # one long passage puts all texts into the same buckets, though most of them have much more of their own
+    common = prose(30, 120)
+    rows = [(n, f"{common} {prose(100 + n, 60)}") for n in range(40)]
+    rows += [(100 + n, f"{text} and more {n}") for n, text in rows[::2]]
+    found = {r.doc_id: r.class_id for r in neardup.with_classes(documents(spark, rows)).collect()}
+    assert found == {n: n % 100 for n, _ in rows}
+
+
 def test_sampling_agrees_with_weighted_jaccard():
     a = prose(11, 400).split()
     texts = [" ".join(a), " ".join(a[:340]) + " " + prose(12, 60)]
