@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.plans import adapters, audits, enrich, lines, reports, requests
+from emberline.plans import adapters, audits, enrich, lines, quarantine, reports, requests
 from emberline.plans.database import build_burns, burn_changes, count_sign_repairs, repair_and_classify
 from emberline.plans.harmonize import harmonize_agency_reports as _harmonize
 from emberline.plans.harmonize import write_by_state
@@ -225,6 +225,13 @@ def type_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.type_report_lines(_t(spark, folder, "agency_reports"))
 
 
+def rejected_report_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the export values that can't be read to a quarantine table and return it."""
+    path = work_dir(spark, "rejected_values")
+    quarantine.rejected_report_values(_t(spark, folder, "agency_reports")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def repair_coordinate_signs(spark: SparkSession, folder: str) -> DataFrame:
     return lines.repair_coordinate_signs(type_report_lines(spark, folder))
 
@@ -355,6 +362,10 @@ def published_burn_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return reports.published_burn_sizes(checkpoint(enriched_burns(spark, folder)))
 
 
+def reburn_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.reburn_intervals(enriched_burns(spark, folder))
+
+
 def ownership_share(spark: SparkSession, folder: str) -> DataFrame:
     return reports.ownership_share(enriched_burns(spark, folder))
 

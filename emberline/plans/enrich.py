@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.geo import capped, project_columns, radius_from_acres
+from emberline.functions.geo import ACRE_M2, capped, project_columns, radius_from_acres
 from emberline.operators.aggregates import majority_value
 from emberline.operators.graph import connected_components
 from emberline.operators.relational import bounded_broadcast, null_safe_condition
@@ -22,8 +22,9 @@ from emberline.operators.spatial import (
 from emberline.operators.windows import assign_ids
 from emberline.plans.classify import agricultural_expr, manager_columns
 from emberline.plans.database import BURN_KEY
+from emberline.session import checkpoint
 
-# Largest footprint, in acres, so one burn never fans out to too many cells.
+# Largest footprint, in acres, that a reported area is taken for.
 FOOTPRINT_CAP_ACRES = 1000.0
 # Footprint area, in acres, of a burn that reports none, by class.
 DEFAULT_FOOTPRINT_ACRES = {"Broadcast": 10.0, "Pile": 0.5, "Unknown": 0.5}
@@ -220,6 +221,28 @@ def enrich_burns(burns: DataFrame, polygons: DataFrame, grids: DataFrame, cells:
         "lifeform", "manager_name", "manager_type", "manager_fed")
 
 
+def reburn_intervals(burns: DataFrame) -> DataFrame:
+    """How long each completed broadcast burn came after the last earlier one on overlapping ground.
+
+    Footprints are the discs that enrichment uses.  Burns of one place, size
+    and year are counted before places are compared.
+    """
+    x, y = project_columns("lon_permit", "lat_permit")
+    area = footprint_acres(F.col("sum_complete"), burn_class=F.col("burntype_classified"))
+    done = checkpoint(burns.filter((F.col("burntype_classified") == "Broadcast") & (F.col("sum_complete") > 0)).select(
+        "id", "state", "year", x.alias("x"), y.alias("y"), radius_from_acres(area).alias("radius")))
+    place = ["year", "x", "y", "radius"]
+    discs = done.groupBy(*place).agg(F.count(F.lit(1)).alias("burns"))
+    earlier = discs.select(*[F.col(c).alias(f"earlier_{c}") for c in discs.columns])
+    reach = 2 * math.sqrt(FOOTPRINT_CAP_ACRES * ACRE_M2 / math.pi)
+    found = grid_pairs(discs, earlier, reach, "x", "y", "earlier_x", "earlier_y").filter(
+        (F.col("earlier_year") < F.col("year")) & (F.col("distance_m") < F.col("radius") + F.col("earlier_radius"))).groupBy(
+        *place).agg(F.sum("earlier_burns").alias("earlier_burns"), F.max("earlier_year").alias("last_year"))
+    return done.join(found, place, "left").select(
+        "id", "state", "year", F.coalesce("earlier_burns", F.lit(0)).cast("long").alias("earlier_burns"), "last_year",
+        (F.col("year") - F.col("last_year")).alias("years_since"))
+
+
 def compare_trust_burns(trust: DataFrame, records: DataFrame, metres: float = 1000.0) -> DataFrame:
     """Each land-trust burn paired with every agency record within ``metres``."""
     left = _located(trust).select(
