@@ -243,7 +243,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
             for first, stop, words in text_slices(batch.column(2), SLICE_BYTES):
                 row, shingles, weight = weighted_shingles(words, weights)
                 bands = band_values(stop - first, row, shingles, weight)
-                total = np.bincount(row, weight, stop - first)
+                total = np.bincount(row, weight, stop - first).astype(np.float64)  # without shingles it counts in integers
                 at = pa.array(np.arange(stop - first + 1, dtype=np.int32) * BANDS)
                 yield pa.RecordBatch.from_arrays([batch.column(0)[first:stop], batch.column(1)[first:stop], pa.ListArray.from_arrays(at, pa.array(bands.view(np.int64).ravel())), pa.array(total)],
                                                        ["doc_id", "content", "bands", "weight"])

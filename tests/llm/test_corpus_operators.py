@@ -261,3 +261,9 @@ def test_fingerprints_estimate_likeness_and_merge(spark):
 
 def test_checksums_of_stored_tokens():
     assert zlib.crc32(np.array([1, 2], "<u4").tobytes()) == zlib.crc32(b"\x01\0\0\0\x02\0\0\0")
+
+
+def test_near_duplicates_of_no_documents_and_of_unlike_ones(spark):
+    docs = documents(spark, [(1, prose(40, 30)), (2, None), (3, prose(41, 30))])
+    assert neardup.one_of_each(docs.limit(0)).count() == 0
+    assert neardup.with_classes(docs).filter("class_id = doc_id").count() == 3
