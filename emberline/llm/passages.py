@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.words import Words, mix, text_slices
+from emberline.llm.words import Words, text_slices
 
 WINDOW = 20
 PHRASE = 8
@@ -52,7 +52,7 @@ def window_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     full = np.zeros(len(hashes), np.uint64)
     full[phrase_at] = phrases
     where = at[first] + ((least[first] - at[first].astype(np.uint64)) & place).astype(np.int64)
-    return full[where], at[first], np.append(first, len(at)), windows.astype(np.uint32)
+    return full[where], at[first], np.append(first, len(at)), windows
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +62,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             phrase, at, start, windows = window_runs(words)
             row = np.searchsorted(words.first, at, "right") - 1
             held = pa.Array.from_buffers(pa.binary(), len(at), [
-                None, pa.py_buffer((start * 4).astype(np.int32).tobytes()), pa.py_buffer(windows.tobytes())])
+                None, pa.py_buffer((start * 8).astype(np.int32).tobytes()), pa.py_buffer(windows.tobytes())])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(phrase.view(np.int64)), pa.array(doc[first + row]), pa.array(tie[first + row]),
                  pa.array((at - words.first[row]).astype(np.int32)), held], ["phrase", "doc", "tie", "at", "windows"])
@@ -74,7 +74,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     What is held from batch to batch are the first occurrences under the last
     phrase, not its rows.
     """
-    carried = [np.zeros(0, t) for t in (np.int64, np.int64, np.int32, np.int32, np.uint32)]
+    carried = [np.zeros(0, t) for t in (np.int64, np.int64, np.int32, np.int32, np.uint64)]
     for batch in batches:
         phrase = batch.column(0).to_numpy()
         edge = np.flatnonzero(np.diff(phrase)) + 1
@@ -87,15 +87,14 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrase, doc, tie, at = (some.column(i).to_numpy() for i in range(4))
         binary = some.column(4)
         offsets = np.frombuffer(binary.buffers()[1], np.int32, len(binary) + 1, binary.offset * 4)
-        count = np.diff(offsets) // 4
-        window = np.frombuffer(binary.buffers()[2], np.uint8)[offsets[0]: offsets[-1]].view(np.uint32)
+        count = np.diff(offsets) // 8
+        window = np.frombuffer(binary.buffers()[2], np.uint8)[offsets[0]: offsets[-1]].view(np.uint64)
         row = np.repeat(np.arange(len(phrase)), count)
         place = at[row] + np.arange(len(row), dtype=np.int32) - np.repeat(np.cumsum(count) - count, count).astype(np.int32)
         mine = [phrase[row], doc[row], tie[row], place, window]
         old = len(carried[0])
         phrase, doc, tie, place, window = (np.concatenate(x) for x in zip(carried, mine, strict=True))
-        key = mix(phrase.view(np.uint64) ^ (window.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
-        _, first, which = np.unique(key, return_index=True, return_inverse=True)
+        _, first, which = np.unique(window, return_index=True, return_inverse=True)
         origin = first[which]
         later = (doc != doc[origin]) | (tie != tie[origin]) | (place != place[origin])
         later[:old] = False

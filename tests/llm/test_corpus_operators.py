@@ -104,6 +104,13 @@ def test_repeated_passages_against_brute_force(spark):
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, want))
 
 
+def test_passages_that_differ_in_one_word_are_kept(spark):
+    # the hashes of each pair agree in their lower half
+    common = "a phrase that stands in front of many different endings and goes on for a while until word number"
+    rows = [(n, f"{common} {n}") for n in (17340, 118595, 73128, 126933)]
+    assert {r.n_removed for r in passages.without_repeats(documents(spark, rows)).collect()} == {0}
+
+
 def test_near_duplicates_against_brute_force(spark):
     base = prose(8, 300).split()
     rows = list(ODD)
