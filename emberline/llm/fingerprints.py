@@ -1,10 +1,11 @@
-"""Document fingerprints that hold every shingle hash below a fixed threshold.
+"""Document fingerprints that hold every shingle hash below a fixed threshold, or else the least one.
 
 A shingle is five consecutive words.  Its 64-bit hash is kept when it lies in
 the lowest ``KEPT_SHARE`` of all hashes, whatever the document, so a long
 document has a long fingerprint, the fingerprint of two texts together is the
 union of theirs, and containment is estimated without bias even between very
-unequal documents.
+unequal documents.  A short text of which no hash is that low keeps its least
+one, which stays in a union, so that it still differs from other texts.
 """
 
 from __future__ import annotations
@@ -25,15 +26,21 @@ KEPT_SHARE = 0.25
 def sketches(texts: pa.Array, share: float = KEPT_SHARE) -> list[np.ndarray]:
     """The sorted hashes kept of each text.
 
-    A text of fewer than five words is one shingle and always keeps it, as no
-    sample of it would say anything; a text without words has no hashes.
+    A text of which no hash lies in the share keeps its least one, so that
+    only a text without words has no hashes.  A text of fewer than five words
+    is one shingle.
     """
     most, out = np.uint64(int(share * 2**64) - 1), []
     for _, _, words in text_slices(texts):
         hashes = words.hashes()
         shingles, at = words.ngrams(hashes, SHINGLE_WORDS)
+        row = np.searchsorted(words.first, at, "right") - 1
         few = shingles <= most
-        shingles, row = shingles[few], np.searchsorted(words.first, at[few], "right") - 1
+        start = np.flatnonzero(np.diff(row, prepend=-1))
+        if len(start):
+            least = np.minimum.reduceat(shingles, start)
+            few |= shingles == np.repeat(np.maximum(least, most), np.diff(np.append(start, len(row))))
+        shingles, row = shingles[few], row[few]
         ends = np.searchsorted(row, np.arange(len(words.first)))
         for i, count in enumerate(np.diff(words.first)):
             if count >= SHINGLE_WORDS:

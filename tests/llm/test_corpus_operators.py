@@ -266,6 +266,17 @@ def test_fingerprints_estimate_likeness_and_merge(spark):
     assert all(r.other_likeness == 1 and r.fingerprint == r.other_fingerprint for r in fingerprints.compare(rows, "text", ["other"]).collect())
 
 
+def test_fingerprints_tell_short_texts_apart():
+    for size in range(5, 16):
+        texts = [prose(1000 * size + n, size) for n in range(60)]
+        found = fingerprints.sketches(pa.array(["", *texts, None]))
+        assert not len(found[0]) and not len(found[-1]) and all(len(x) for x in found[1:-1])
+        assert all(fingerprints.likeness(a, b) == 0 for a, b in zip(found, found[1:], strict=False))
+        half = [" ".join([*a.split()[: size - size // 2], *b.split()[: size // 2]]) for a, b in zip(texts, texts[1:], strict=False)]
+        alike = [fingerprints.likeness(a, b) for a, b in zip(found[1:], fingerprints.sketches(pa.array(half)), strict=False)]
+        assert np.mean(alike) < 0.4
+
+
 def test_checksums_of_stored_tokens():
     assert zlib.crc32(np.array([1, 2], "<u4").tobytes()) == zlib.crc32(b"\x01\0\0\0\x02\0\0\0")
 
