@@ -67,13 +67,13 @@ class TextModel:
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "lang", sample_rows: int = SAMPLE_ROWS) -> TextModel:
-    """Learn the trigrams of each label from a random sample of about ``sample_rows`` rows (all, if there are fewer).
+    """Learn the trigrams of each label from a random sample of about ``sample_rows`` of its rows (all, if there are fewer).
 
-    Labels with fewer than ``LEAST_ROWS`` sampled rows are not learned.
+    A label with ``LEAST_ROWS`` rows or more is learned, however many rows others have.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).dropna()
-    share = min(1.0, sample_rows / max(1, rows.count()))
-    sample = rows.sample(share, 7) if share < 1 else rows
+    known = rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= LEAST_ROWS).collect()
+    sample = rows.sampleBy("label", {x.label: min(1.0, sample_rows / x.n) for x in known}, 7)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
@@ -81,23 +81,21 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "lang", sample_row
             labels = np.array(batch.column(1).to_pylist(), object)
             for name in set(labels):
                 mine = batch.column(0).filter(pa.array(labels == name))
-                held = total.setdefault(name, np.zeros(CELLS + 1, np.int64))
-                held[CELLS] += len(mine)
+                held = total.setdefault(name, np.zeros(CELLS, np.int64))
                 for _, _, words in text_slices(mine):
                     if len(words.data) > 2:
-                        held[:CELLS] += np.bincount(_cells(words.data), minlength=CELLS)
+                        held += np.bincount(_cells(words.data), minlength=CELLS)
         for name, held in total.items():
             cell = np.flatnonzero(held)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(cell)), pa.array(cell), pa.array(held[cell])],
                                              ["label", "cell", "n"])
 
     counts = sample.mapInArrow(count, "label string, cell long, n long").groupBy("label", "cell").agg(F.sum("n").alias("n"))
-    known = counts.filter((F.col("cell") == CELLS) & (F.col("n") >= LEAST_ROWS)).select("label")
-    held: dict[str, np.ndarray] = {}
-    for row in counts.join(known, "label").collect():
-        held.setdefault(row.label, np.zeros(CELLS + 1))[row.cell] = row.n
+    held = {x.label: np.zeros(CELLS) for x in known}
+    for row in counts.collect():
+        held[row.label][row.cell] = row.n
     names = tuple(sorted(held))
-    seen = np.array([held[x][:CELLS] for x in names]).reshape(len(names), CELLS) + 0.5
+    seen = np.array([held[x] for x in names]).reshape(len(names), CELLS) + 0.5
     return TextModel(names, np.log(seen / seen.sum(1, keepdims=True) * CELLS).astype(np.float32))
 
 

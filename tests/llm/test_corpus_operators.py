@@ -245,6 +245,13 @@ def test_languages_on_held_out_documents(spark, data_root):
     assert found.filter("accepted").count() >= 0.97 * found.count()
 
 
+def test_a_rare_language_is_learned_beside_a_common_one(spark):
+    rows = [(i, "the cat and the dog " * 5, "en") for i in range(3000)] + [(i, "der Hund und die Katze " * 5, "de") for i in range(12)]
+    docs = spark.createDataFrame([*rows, (0, "le chat", "fr")], "doc_id long, text string, lang string")
+    assert language.fit(docs, sample_rows=100).languages == ("de", "en")
+    assert language.fit(docs.limit(0)).languages == ()
+
+
 def test_language_evidence_beyond_the_text(spark):
     learned = [(i, "the cat and the dog " * 5, "en", "x") for i in range(20)] + [(i, "der Hund und die Katze " * 5, "de", "x") for i in range(20)]
     model = language.fit(spark.createDataFrame(learned, "doc_id long, text string, lang string, source string"))
