@@ -229,7 +229,7 @@ def _pairs_between_groups(sets: DataFrame, classes: DataFrame) -> DataFrame:
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per distinct text: ``content`` (its MD5), ``class_content`` (that of its group) and
-    ``class_id`` (the group's least document id).
+    ``class_id`` (the group's least document id, null only if none has one).
 
     Texts count as near-duplicates from a weighted Jaccard similarity of 0.8
     on; groups are connected through them.  Null and empty texts are one
@@ -281,9 +281,9 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     classes = _joined(classes, _pairs_between_groups(sets, classes), sets)
     grouped = texts.select("content", "doc_id").join(classes, "content", "left").select(
         "content", "doc_id", F.coalesce("component", "content").alias("component"))
-    least = grouped.groupBy("component").agg(
-        F.min("doc_id").alias("class_id"), F.min_by("content", F.struct("doc_id", "content")).alias("class_content"))
-    return grouped.join(least, "component").select("content", "class_content", "class_id")
+    least = grouped.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "content")).alias("least"))
+    return grouped.join(least, "component").select(
+        grouped["content"], F.col("least.content").alias("class_content"), F.col("least.doc_id").alias("class_id"))
 
 
 def _joined(classes: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:

@@ -292,3 +292,9 @@ def test_near_duplicates_of_no_documents_and_of_unlike_ones(spark):
     docs = documents(spark, [(1, prose(40, 30)), (2, None), (3, prose(41, 30))])
     assert neardup.one_of_each(docs.limit(0)).count() == 0
     assert neardup.with_classes(docs).filter("class_id = doc_id").count() == 3
+
+
+def test_a_group_with_null_and_other_ids_keeps_one_text(spark):
+    text = prose(42, 200)
+    docs = documents(spark, [(None, text), (7, f"{text} end"), (8, f"{text} other"), (9, prose(43, 200))])
+    assert {r.doc_id for r in neardup.one_of_each(docs).collect()} == {7, 9}
