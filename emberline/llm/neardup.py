@@ -138,12 +138,12 @@ def weighted_jaccard(a: np.ndarray, a_weight: np.ndarray, b: np.ndarray, b_weigh
 
 
 def _pack(shingles: np.ndarray, weight: np.ndarray) -> bytes:
-    return shingles.astype("<u8").tobytes() + weight.astype("<f2").tobytes()
+    return shingles.astype("<u8").tobytes() + weight.astype("<f4").tobytes()
 
 
 def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    size = len(packed) // 10
-    return np.frombuffer(packed, "<u8", size), np.frombuffer(packed, "<f2", size, size * 8).astype(np.float32)
+    size = len(packed) // 12
+    return np.frombuffer(packed, "<u8", size), np.frombuffer(packed, "<f4", size, size * 8)
 
 
 def similarity(a: str, b: str) -> Column:

@@ -298,3 +298,15 @@ def test_a_group_with_null_and_other_ids_keeps_one_text(spark):
     text = prose(42, 200)
     docs = documents(spark, [(None, text), (7, f"{text} end"), (8, f"{text} other"), (9, prose(43, 200))])
     assert {r.doc_id for r in neardup.one_of_each(docs).collect()} == {7, 9}
+
+
+def test_similarity_of_long_texts_of_one_repeated_phrase(spark):
+    line, other = "over and over again we go ", "and now for something else entirely "
+    texts = [line * 70_000, line * 70_000 + other * 70_000, line * 66_000]
+    packed = []
+    for _, _, words in text_slices(pa.array(texts)):
+        _, shingles, weight = neardup.weighted_shingles(words, np.ones(neardup.CELLS, np.float32))
+        packed.append(neardup._pack(shingles, weight))
+    pairs = spark.createDataFrame([(1, packed[0], packed[1]), (2, packed[0], packed[2])], "pair int, a binary, b binary")
+    found = {r.pair: r.s for r in pairs.select("pair", neardup.similarity("a", "b").alias("s")).collect()}
+    assert found == {1: pytest.approx(1 / 2, abs=0.001), 2: pytest.approx(66 / 70, abs=0.001)}
