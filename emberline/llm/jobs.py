@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm import bpe, chat, decontaminate, language, neardup, passages, shards, tokenstore, warc
+from emberline.llm import bpe, chat, decontaminate, language, lattice, neardup, passages, prefixes, shards, tokenstore, warc
 from emberline.llm.storage import kept
 from emberline.sources.tables import read_table
 
 END_OF_TEXT = 2
+DIGESTS = pa.schema([("conv_id", pa.int64()), ("depth", pa.int64()), ("ends_sha256", pa.string())])
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +85,38 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return neardup.with_classes(docs).select("doc_id", "class_id")
+
+
+def _id_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of the comma-joined ids of each node, for rows sorted by node; only the running digest is held."""
+    node, digest = None, None
+    for batch in batches:
+        done = []
+        for *at, conv_id in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if at != node:
+                if node is not None:
+                    done.append((*node, digest.hexdigest()))
+                node, digest = at, hashlib.sha256(str(conv_id).encode())
+            else:
+                digest.update(f",{conv_id}".encode())
+        yield _digest_rows(done)
+    if node is not None:
+        yield _digest_rows([(*node, digest.hexdigest())])
+
+
+def _digest_rows(rows: list[tuple[int, int, str]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([dict(zip(DIGESTS.names, row, strict=True)) for row in rows], DIGESTS)
+
+
+def shared_beginnings(turns: DataFrame) -> DataFrame:
+    """The prefix tree of conversations; each node with a digest of the ids that end there."""
+    nodes, ends = prefixes.prefix_tree(turns)
+    digests = (ends.select("node", "depth", "conv_id").repartition("node", "depth").sortWithinPartitions("node", "depth", "conv_id")
+               .mapInArrow(_id_digests, "conv_id long, depth long, ends_sha256 string"))
+    return nodes.join(digests, ["conv_id", "depth"], "left").select(
+        *nodes.columns, F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"))
+
+
+def vector_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near-duplicates of the same label every embedding has, and the group it belongs to."""
+    return lattice.link_vectors(read_table(spark, folder, "embeddings")).select("vec_id", "n_links", "component_id", "kept")
