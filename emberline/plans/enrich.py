@@ -244,11 +244,14 @@ def reburn_intervals(burns: DataFrame) -> DataFrame:
 
 
 def compare_trust_burns(trust: DataFrame, records: DataFrame, metres: float = 1000.0) -> DataFrame:
-    """Each land-trust burn paired with every agency record within ``metres``."""
+    """Each land-trust burn paired with every agency record within ``metres``.
+
+    Rows of the trust are burns of their own, also where they look alike.
+    """
     left = _located(trust).select(
         F.col("state").alias("trust_state"), F.col("burn_date").alias("trust_date"),
         F.col("burn_name").alias("trust_name"), F.col("lat_permit").alias("trust_lat"),
-        F.col("lon_permit").alias("trust_lon")).distinct()
+        F.col("lon_permit").alias("trust_lon"))
     lx, ly = project_columns("trust_lon", "trust_lat")
     left = left.withColumns({"__lx": lx, "__ly": ly})
     right = _located(records).select("state", "source_id", "burn_name", "burn_date", "lat_permit",

@@ -528,7 +528,7 @@ COORDINATE_AGREEMENT = f"""
 WITH p AS (SELECT DISTINCT * FROM burn_permits),
 r AS (SELECT * FROM ({CURRENT_REQUESTS}) WHERE state = 'WA'),
 j AS (SELECT regexp_split_to_array(TRIM(p.lat_long), '\\s*,\\s*') AS ll, r.latitude FROM r JOIN p USING (permit_number)),
-k AS (SELECT round(CASE WHEN len(ll) = 2 THEN {_num('ll[1]')} END, 4) AS a, round(latitude, 4) AS b FROM j)
+k AS (SELECT CASE WHEN len(ll) = 2 THEN {_num('ll[1]')} END AS a, latitude AS b FROM j)
 SELECT CASE WHEN a IS NULL OR b IS NULL THEN 'unknown' WHEN a = b THEN 'equal' ELSE 'different' END AS agreement,
        count(*) AS pairs
 FROM k GROUP BY 1

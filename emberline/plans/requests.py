@@ -137,8 +137,7 @@ def coordinate_agreement(permits: DataFrame, requests: DataFrame) -> DataFrame:
                  split_pair_lenient(F.trim(F.col("lat_long")), r"\s*,\s*")[0].alias("p_lat"))
     r = current_requests(requests).filter(F.col("state") == "WA").select("permit_number", "latitude")
     pairs = r.join(p, "permit_number")
-    # Rounded on the binary value (scale, round to integer), as floating-point engines round doubles.
-    a, b = F.round(F.col("p_lat") * 10000.0), F.round(F.col("latitude") * 10000.0)
+    a, b = F.col("p_lat"), F.col("latitude")
     label = (F.when(a.isNull() | b.isNull(), F.lit("unknown")).when(a == b, F.lit("equal"))
               .otherwise(F.lit("different")))
     return pairs.groupBy(label.alias("agreement")).agg(F.count(F.lit(1)).alias("pairs"))

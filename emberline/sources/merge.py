@@ -11,6 +11,7 @@ removed by whoever owns the table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,15 +26,17 @@ class LatestTable:
     """The row with the greatest (``keep="earliest"``: smallest) value of ``order`` for each key.
 
     One writer at a time.  ``whole_every`` is the number of batches after
-    which the whole table is written anew.
+    which the whole table is written anew.  Folders are split by the columns
+    in ``partition_by``, so that a filter on them reads only its part.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], order: str,
-                 keep: str = "latest", whole_every: int = 16):
+                 keep: str = "latest", whole_every: int = 16, partition_by: Sequence[str] = ()):
         if keep not in ("latest", "earliest"):
             raise ValueError("keep must be 'latest' or 'earliest'")
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
         self.keys, self.order, self.keep, self.whole_every = list(keys), order, keep, whole_every
+        self.partition_by = list(partition_by)
 
     def _folders(self) -> list[tuple[int, str, bool]]:
         """Number, kind and completeness of each folder; Spark marks a folder complete once its job has succeeded."""
@@ -52,7 +55,7 @@ class LatestTable:
 
     def _write(self, df: DataFrame, kind: str) -> None:
         number = max((n for n, _, _ in self._folders()), default=0) + 1
-        df.write.mode("errorifexists").parquet(f"{self.path}/{number:09d}-{kind}")
+        df.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(f"{self.path}/{number:09d}-{kind}")
 
     def _reduce(self, df: DataFrame) -> DataFrame:
         return (latest_per_key if self.keep == "latest" else first_per_key)(df, self.keys, F.col(self.order))
@@ -66,7 +69,10 @@ class LatestTable:
         paths = [f"{self.path}/{number:09d}-{kind}" for number, kind in self._current()]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self._reduce(self.spark.read.schema(self.schema).parquet(*paths))
+        reader = self.spark.read.schema(self.schema)
+        # Folders that are split themselves can't be read as one table; there are at most whole_every + 1.
+        tables = [reader.parquet(path) for path in paths] if self.partition_by else [reader.parquet(*paths)]
+        return self._reduce(reduce(DataFrame.unionByName, tables).select(*self.schema.fieldNames()))
 
     def merge(self, batch: DataFrame) -> None:
         self._write(self._reduce(batch.select(*self.schema.fieldNames())), BATCH)

@@ -133,6 +133,6 @@ def stream_report_load_counts(spark: SparkSession, feed: DataFrame, path: str |
 def load_report_deliveries(spark: SparkSession, feed: DataFrame, path: str | None = None) -> LatestTable:
     """Merge export loads into the current table: one row per source file line, latest load wins."""
     path = path or state_dir(spark, "report_deliveries")
-    table = LatestTable(spark, os.path.join(path, "current"), feed.schema, LINE_KEY, "loaded_at")
+    table = LatestTable(spark, os.path.join(path, "current"), feed.schema, LINE_KEY, "loaded_at", partition_by=["state"])
     run_to_end(feed, lambda batch, batch_id: table.merge(batch), os.path.join(path, "_stream"))
     return table
