@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from emberline.plans import adapters, audits, enrich, lines, quarantine, reports, requests
 from emberline.plans.database import build_burns, burn_changes, count_sign_repairs, repair_and_classify
 from emberline.plans.harmonize import harmonize_agency_reports as _harmonize
-from emberline.plans.harmonize import write_by_state
+from emberline.plans.harmonize import store_by_layout, write_by_state
 from emberline.plans.lines import current_lines
 from emberline.plans.predict import predict_unknown_burn_type as _predict
 from emberline.session import checkpoint, state_dir, work_dir
@@ -96,12 +96,14 @@ def adapt_land_trust(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- harmonised permits and the burn database --------------------------------------
 
-def harmonized_plan(spark: SparkSession, folder: str, loaded_before: str | None = None) -> DataFrame:
-    """The harmonised permit table as a lazy plan, from all export rows or those loaded before a date."""
-    exports = _t(spark, folder, "agency_reports")
-    if loaded_before:
-        exports = exports.filter(F.col("loaded_at") < F.lit(loaded_before).cast("timestamp_ntz"))
-    return _harmonize(exports, _t(spark, folder, "legal_descriptions"),
+def _exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The export table stored by layout, for jobs that run all adapters."""
+    return store_by_layout(_t(spark, folder, "agency_reports"), work_dir(spark, "exports-by-layout"))
+
+
+def harmonized_plan(spark: SparkSession, folder: str, exports: DataFrame | None = None) -> DataFrame:
+    """The harmonised permit table as a lazy plan, from the whole export table or some rows of it."""
+    return _harmonize(_exports(spark, folder) if exports is None else exports, _t(spark, folder, "legal_descriptions"),
                       _t(spark, folder, "agency_groups"), _t(spark, folder, "burn_permits"),
                       _t(spark, folder, "burn_requests"))
 
@@ -140,9 +142,10 @@ def build_burn_database(spark: SparkSession, folder: str) -> DataFrame:
 
 def burn_database_changes(spark: SparkSession, folder: str, released: str = "2023-01-01") -> DataFrame:
     """Burns added, removed or changed by the exports loaded since the release of a given date."""
-    crosswalk = _t(spark, folder, "burntype_crosswalk")
-    return burn_changes(build_burns(harmonized_plan(spark, folder, released), crosswalk),
-                        build_burns(harmonized_plan(spark, folder), crosswalk))
+    crosswalk, exports = _t(spark, folder, "burntype_crosswalk"), _exports(spark, folder)
+    known = exports.filter(F.col("loaded_at") < F.lit(released).cast("timestamp_ntz"))
+    return burn_changes(build_burns(harmonized_plan(spark, folder, known), crosswalk),
+                        build_burns(harmonized_plan(spark, folder, exports), crosswalk))
 
 
 def coordinate_sign_repairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 An adapter is a declarative spec: the layouts it reads, a row filter and one
 column expression per permit column.  A single adapter compiles to
-``filter -> select -> distinct``; the harmonised table compiles *all* specs
-into one projection over one scan of the export table, followed by a single
-distinct, instead of one scan and one shuffle per adapter.
+``filter -> select -> distinct``; the harmonised table stacks all of them over
+an export table stored by layout, of which each reads its own part, followed
+by a single distinct.
 """
 
 from __future__ import annotations

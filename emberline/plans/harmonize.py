@@ -21,6 +21,17 @@ def harmonize_agency_reports(reports: DataFrame, legal: DataFrame, groups: DataF
     return exports.select(*HARMONIZED_COLUMNS).unionByName(wa, allowMissingColumns=True)
 
 
+def store_by_layout(reports: DataFrame, path: str) -> DataFrame:
+    """The export table with one folder per layout, so that each adapter reads its own rows only.
+
+    One pass writes it; the adapters together then read every row once.  Loads
+    hold few layouts each, so a task writes few files and nothing is shuffled.
+    The folder must not exist yet: an existing path is never replaced.
+    """
+    reports.write.mode("errorifexists").partitionBy("layout").parquet(path)
+    return reports.sparkSession.read.schema(reports.schema).parquet(path).select(*reports.columns)
+
+
 def write_by_state(df: DataFrame, path: str) -> DataFrame:
     """Write a table partitioned by state (one folder per state) and read it back.
 

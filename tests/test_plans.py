@@ -5,6 +5,9 @@ from __future__ import annotations
 import pytest
 
 from emberline import jobs
+from emberline.plans.adapters import harmonize_reports
+from emberline.plans.harmonize import store_by_layout
+from emberline.session import work_dir
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -31,3 +34,16 @@ def test_adapter_scan_is_pruned_and_filtered(spark, small):
     assert "PushedFilters: [IsNotNull(layout), EqualTo(layout,AZ)" in text or "EqualTo(layout,AZ)" in text
     scan = [line for line in text.splitlines() if "ReadSchema" in line or "FileScan parquet" in line]
     assert scan and all("pile_count" not in line and "plss" not in line for line in scan)
+
+
+def test_adapters_together_read_each_row_once(spark, small):
+    stored = store_by_layout(spark.read.parquet(f"{small}/agency_reports.parquet"), work_dir(spark, "stored"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows its scans
+    try:
+        run = harmonize_reports(stored)._jdf.queryExecution()
+        run.toRdd().count()
+        scans = run.executedPlan().collectLeaves()
+        read = [scans.apply(i).metrics().apply("numOutputRows").value() for i in range(scans.size())]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(read) == stored.filter("layout != 'ID_PERMIT'").count()
