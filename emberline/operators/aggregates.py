@@ -1,8 +1,8 @@
 """Aggregations: frequencies, totals with a region row, distribution statistics.
 
-Quantiles use Spark's exact ``percentile`` aggregate, whose buffer holds one
-entry per distinct value of a group, not per row; the acreages it runs on
-have few distinct values relative to their row counts.
+Exact quantiles come from counted values: rows are first counted per value,
+the counts are summed up across tasks, and the values at the wanted ranks are
+picked by an aggregation.  So no task ever holds the values of a whole group.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.operators.windows import running_total
+from emberline.session import checkpoint
+
 REGION = "Region"
 
 
@@ -42,14 +45,51 @@ def totals_with_region(df: DataFrame, keys: Sequence[str], aggs: dict[str, Colum
     return g.withColumn(region_col, label).drop("__g").select(*keys, *aggs.keys())
 
 
-def summary_stats(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
-    """Count, missing count, min, quartiles, median, mean and max."""
-    c = F.col(col)
-    return df.groupBy(*by).agg(
-        F.count(c).alias("n"), F.count_if(c.isNull()).alias("missing"),
-        F.min(c).alias("min"), F.percentile(c, 0.25).alias("q1"),
-        F.median(c).alias("median"), F.percentile(c, 0.75).alias("q3"),
-        F.avg(c).alias("mean"), F.max(c).alias("max"))
+def counted_values(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
+    """The distinct values of each group (``v``; NULL is left out), how often each occurs (``n``), and how many rows go up to it (``upto``).
+
+    Written to the shared folder, as statistics read it several times.
+    """
+    counts = df.filter(F.col(col).isNotNull()).groupBy(*by, F.col(col).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    return checkpoint(running_total(checkpoint(counts), by, ["v"], "n", "upto"))
+
+
+def with_group_columns(df: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Adds the columns of a table with one row per group (NULL is a group)."""
+    named = groups.withColumnsRenamed({k: f"__g_{k}" for k in by})
+    return df.join(named, [F.col(k).eqNullSafe(F.col(f"__g_{k}")) for k in by]).drop(*[f"__g_{k}" for k in by])
+
+
+def quantiles(values: DataFrame, by: Sequence[str], wanted: dict[str, float]) -> DataFrame:
+    """Exact quantiles of counted values per group, with ``rows``, their number.
+
+    ``values`` comes from :func:`counted_values`; ``wanted`` names a column for
+    each share from 0 to 1.  Between two ranks the quantile is interpolated.
+    """
+    totals = values.groupBy(*by).agg(F.max("upto").alias("rows"))
+    ranked = with_group_columns(values, totals, by)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("upto") - F.col("n") <= rank) & (rank < F.col("upto")), F.col("v")))
+
+    places = {name: (F.col("rows") - 1) * share for name, share in wanted.items()}
+    picked = ranked.groupBy(*by).agg(
+        F.max("rows").alias("rows"), *[at(F.floor(p)).alias(f"__low_{name}") for name, p in places.items()],
+        *[at(F.ceil(p)).alias(f"__high_{name}") for name, p in places.items()])
+
+    def between(name: str) -> Column:
+        low, high, place = F.col(f"__low_{name}"), F.col(f"__high_{name}"), places[name]
+        return F.when(F.floor(place) == F.ceil(place), low).otherwise((F.ceil(place) - place) * low + (place - F.floor(place)) * high)
+
+    return picked.select(*by, "rows", *[between(name).alias(name) for name in wanted])
+
+
+def summary_stats(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
+    """Count, median, mean, least and greatest value per group; NULL values are left out."""
+    values = counted_values(df, col, by)
+    ends = values.groupBy(*by).agg((F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("mean"), F.min("v").alias("min"), F.max("v").alias("max"))
+    return with_group_columns(quantiles(values, by, {"median": 0.5}), ends, by).select(
+        *by, F.col("rows").alias("n"), "median", "mean", "min", "max")
 
 
 def box_stats(df: DataFrame, col: str, by: Sequence[str], limits: tuple[float, float] | None = None) -> DataFrame:
@@ -58,25 +98,18 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str], limits: tuple[float, f
     ``limits`` removes values outside the range before any statistic, as an
     axis limit does.  Whiskers are the most extreme values inside the fences.
     """
-    c = F.col(col)
-    vals = df.filter(c.isNotNull())
-    if limits is not None:
-        vals = vals.filter(c.between(*limits))
-    quart = vals.groupBy(*by).agg(
-        F.count(c).alias("n"),
-        F.percentile(c, 0.25).alias("q1"), F.percentile(c, 0.5).alias("median"),
-        F.percentile(c, 0.75).alias("q3"))
-    fences = quart.withColumns({
-        "__lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
-        "__hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
-    joined = vals.join(fences.select(*by, "__lo", "__hi"), list(by))
-    whiskers = joined.groupBy(*by).agg(
-        F.min(F.when(c >= F.col("__lo"), c)).alias("lower"),
-        F.max(F.when(c <= F.col("__hi"), c)).alias("upper"))
-    out = quart.join(whiskers, list(by))
-    counted = vals.join(out.select(*by, "lower", "upper"), list(by)).groupBy(*by).agg(
-        F.count_if((c < F.col("lower")) | (c > F.col("upper"))).alias("outliers"))
-    return out.join(counted, list(by)).select(*by, "n", "q1", "median", "q3", "lower", "upper", "outliers")
+    rows = df if limits is None else df.filter(F.col(col).between(*limits))
+    values = counted_values(rows, col, by)
+    quartiles = quantiles(values, by, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    v, reach = F.col("v"), 1.5 * (F.col("q3") - F.col("q1"))
+    fenced = with_group_columns(values, quartiles, by)
+    inside = (v >= F.col("q1") - reach, v <= F.col("q3") + reach)
+    # A value is outside the whiskers just when it is outside the fences.
+    found = fenced.groupBy(*by).agg(
+        F.min(F.when(inside[0], v)).alias("lower"), F.max(F.when(inside[1], v)).alias("upper"),
+        F.sum(F.when(~inside[0] | ~inside[1], F.col("n")).otherwise(0)).alias("outliers"))
+    return with_group_columns(quartiles, found, by).select(
+        *by, F.col("rows").alias("n"), "q1", "median", "q3", "lower", "upper", "outliers")
 
 
 def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
@@ -118,22 +151,24 @@ def kernel_density(df: DataFrame, col: str, by: str, limits: tuple[float, float]
     is bounded by the bin count, not by the number of values; the
     convolution of those bins with the kernel runs vectorised per group.
     """
-    c = F.col(col)
-    vals = df.select(F.col(by).alias("g"), c.alias("v")).filter(F.col("v").isNotNull())
+    vals = df.select(F.col(by).alias("g"), F.col(col).alias("v"))
     if limits is not None:
         vals = vals.filter(F.col("v").between(*limits))
-    stats = vals.groupBy("g").agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("sd"),
-        F.percentile("v", 0.25).alias("q1"), F.percentile("v", 0.75).alias("q3"),
-        F.min("v").alias("lo"), F.max("v").alias("hi")).filter(F.col("n") >= 2)
+    values = counted_values(vals, "v", ["g"])
+    v, n = F.col("v"), F.col("n")
+    mean = values.groupBy("g").agg((F.sum(v * n) / F.sum(n)).alias("mean"))
+    spread = with_group_columns(values, mean, ["g"]).groupBy("g").agg(
+        F.sqrt(F.sum(n * (v - F.col("mean")) ** 2) / (F.sum(n) - 1)).alias("sd"), F.min(v).alias("lo"), F.max(v).alias("hi"),
+        F.sum(n).alias("n")).filter("n >= 2")
+    stats = checkpoint(with_group_columns(quantiles(values, ["g"], {"q1": 0.25, "q3": 0.75}), spread, ["g"]).drop("rows"))
     step = (F.col("hi") - F.col("lo")) / (n_bins - 1)
-    pos = F.when(step > 0, (F.col("v") - F.col("lo")) / step).otherwise(F.lit(0.0))
-    located = vals.join(stats.select("g", "lo", "hi"), "g").withColumns({
+    pos = F.when(step > 0, (v - F.col("lo")) / step).otherwise(F.lit(0.0))
+    located = with_group_columns(values, stats.select("g", "lo", "hi"), ["g"]).withColumns({
         "__j": F.floor(pos).cast("long"), "__t": pos - F.floor(pos)})
-    lower = located.select("g", F.col("__j").alias("j"), (1 - F.col("__t")).alias("wt"))
-    upper = located.filter(F.col("__t") > 0).select("g", (F.col("__j") + 1).alias("j"), F.col("__t").alias("wt"))
+    lower = located.select("g", F.col("__j").alias("j"), (n * (1 - F.col("__t"))).alias("wt"))
+    upper = located.filter(F.col("__t") > 0).select("g", (F.col("__j") + 1).alias("j"), (n * F.col("__t")).alias("wt"))
     weights = lower.unionByName(upper).groupBy("g", "j").agg(F.sum("wt").alias("wt"))
-    per_group = weights.join(stats, "g")
+    per_group = with_group_columns(weights, stats, ["g"])
 
     def convolve(pdf: pd.DataFrame) -> pd.DataFrame:
         n, sd, q1, q3 = (float(pdf[k].iloc[0]) for k in ("n", "sd", "q1", "q3"))

@@ -102,25 +102,31 @@ def number_within(df: DataFrame, group: Sequence[str], order: Sequence[str | Col
     return joined.withColumn(out, num).drop("__pid", "__mono", "__offset", "__first", *[f"__s_{k}" for k in keys])
 
 
-def running_count(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], flag: str, out: str,
+def running_total(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], amount: str | Column, out: str,
                   partitions: int | None = None) -> DataFrame:
-    """Number of rows with ``flag`` true in the group up to and including each row, in ``order``.
+    """Sum of a whole number over the group's rows up to and including each row, in ``order``.
 
     The distributed form of a running sum over ``Window.partitionBy(group)
     .orderBy(order)``: range partitions on (group, order), a running sum
-    inside each partition's slice of a group, plus the flagged rows of the
-    group in earlier partitions.
+    inside each partition's slice of a group, plus the sum of the group's
+    rows in earlier partitions.  NULL counts as 0.
     """
     group = list(group)
-    laid = _laid_out(df.withColumn("__flag", F.coalesce(F.col(flag), F.lit(False)).cast("long")), group, order,
-                     partitions)
-    slices = laid.groupBy("__pid", *group).agg(F.sum("__flag").alias("__n"))
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    laid = _laid_out(df.withColumn("__amount", F.coalesce(amount.cast("long"), F.lit(0))), group, order, partitions)
+    slices = laid.groupBy("__pid", *group).agg(F.sum("__amount").alias("__n"))
     w = Window.partitionBy(*group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("__offset", F.coalesce(F.sum("__n").over(w), F.lit(0)))
     keys = ["__pid", *group]
     sl = slices.select(*[F.col(k).alias(f"__s_{k}") for k in keys], "__offset")
     local = Window.partitionBy("__pid", *group).orderBy("__mono").rowsBetween(Window.unboundedPreceding, 0)
-    laid = laid.withColumn("__run", F.sum("__flag").over(local))
+    laid = laid.withColumn("__run", F.sum("__amount").over(local))
     joined = laid.join(sl, [laid[k].eqNullSafe(sl[f"__s_{k}"]) for k in keys])
     return joined.withColumn(out, F.col("__offset") + F.col("__run")).drop(
-        "__pid", "__mono", "__offset", "__run", "__flag", *[f"__s_{k}" for k in keys])
+        "__pid", "__mono", "__offset", "__run", "__amount", *[f"__s_{k}" for k in keys])
+
+
+def running_count(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], flag: str, out: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Number of rows with ``flag`` true in the group up to and including each row, in ``order``."""
+    return running_total(df, group, order, flag, out, partitions)

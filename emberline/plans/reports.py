@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.text import concat_fields
 from emberline.operators.aggregates import (
-    REGION, box_stats, histogram, kernel_density, totals_with_region)
+    REGION, box_stats, histogram, kernel_density, summary_stats, totals_with_region)
 from emberline.operators.relational import unpivot_measures
 from emberline.operators.windows import assign_ids
 from emberline.plans.database import BURN_KEY
@@ -121,10 +121,8 @@ def grain_comparison(records: DataFrame, burns: DataFrame) -> DataFrame:
 
 
 def burn_size_profile(burns: DataFrame) -> DataFrame:
-    sizes = completed_broadcast_sizes(burns)
-    return totals_with_region(sizes, ["state"], {
-        "burns": _count(), "median": F.median("size"), "mean": F.avg("size"),
-        "min": F.min("size"), "max": F.max("size")})
+    sizes = completed_broadcast_sizes(burns).withColumn("state", F.explode(F.array("state", F.lit(REGION))))
+    return summary_stats(sizes, "size", ["state"]).withColumnRenamed("n", "burns")
 
 
 def burn_size_box_stats(burns: DataFrame, limits: tuple[float, float] = (0.0, 1300.0)) -> DataFrame:
@@ -200,7 +198,7 @@ def published_burn_sizes(enriched: DataFrame) -> DataFrame:
     values = (enriched.filter(F.col("burntype_classified") == BROADCAST)
               .select(F.explode(F.array("state", F.lit(REGION))).alias("state"), sizes.alias("s"))
               .select("state", "s.*").filter("size > 0"))
-    every = values.groupBy(*by).agg(_count().alias("burns"), F.avg("size").alias("mean"), F.median("size").alias("median"))
+    every = summary_stats(values, "size", by).select(*by, F.col("n").alias("burns"), "mean", "median")
     box = box_stats(values.filter("size <= limit"), "size", by).withColumnRenamed("median", "q2")
     return every.join(box, by, "left").select(
         *by, "burns", "mean", "median", F.coalesce("n", F.lit(0)).alias("n"), "q1", "q2", "q3", "lower", "upper",
