@@ -2,105 +2,129 @@
 
 No geometry library is involved: polygons are tables of edges, discs are a
 centre and a radius, and every spatial predicate is column arithmetic.  Each
-join first pairs rows on a coarse grid key, so no point is ever tested
-against a whole boundary and no pair of rows is compared unless they share
-a cell.
+join first pairs rows on a grid key, so no point is ever tested against a
+whole boundary and no pair of rows is compared unless they share a cell.
 
 Point in polygon (even-odd rule, holes excluded, boundary inside):
 a ray from the point towards +x crosses the polygon's boundary an odd number
-of times when the point is inside.  Every edge that such a ray can cross for
-a point that lies inside the polygon's bounding box is keyed to the grid
-cells between the polygon's west side and the edge's east end, over the
-bands of latitude that the edge spans.  A point therefore meets, in its own
-cell, every edge it needs and no edge of a polygon far away.
+of times when the point is inside.  Most edges are crossed by the rays of all
+points of a cell or of none.  So a cell holds how many edges all its rays
+cross, and a list of those that depend on the point.  A point in an inner cell
+meets no edge at all, and cells with many edges are split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Grid cell size, in the units of the coordinates, for the polygon join.
-DEFAULT_POLYGON_CELL = 1.0
+from emberline.session import checkpoint
 
+# Size of the largest polygon cells, in the units of the coordinates.  Halving it stays exact.
+LARGEST_CELL = 1.0
+# Edges above which a cell is split, and how often at most.
+MOST_EDGES, MOST_SPLITS = 32, 10
+# Rows of one cell that a task of the distance join compares with.
+DENSE_CELL_ROWS = 2000
 
-def polygon_edges(polygons: DataFrame, id_col: str = "polygon_id", rings: str = "rings",
-                  cell: float = DEFAULT_POLYGON_CELL) -> DataFrame:
-    """One row per polygon edge and grid cell the edge is keyed to.
 
-    Columns: ``id_col``, ``gx``, ``gy``, ``x1``, ``y1``, ``x2``, ``y2``.
+def polygon_edges(polygons: DataFrame, id_col: str = "polygon_id", rings: str = "rings") -> DataFrame:
+    """One row per polygon edge: ``id_col``, ``x1``, ``y1``, ``x2``, ``y2``, and ``west``, the polygon's least x.
+
     Rings are closed (first vertex repeated last); an unclosed ring is
     closed here.  Edges of zero length are dropped.
     """
-    ring_rows = polygons.select(F.col(id_col), F.posexplode(rings).alias("ring_no", "ring"))
-    ring_rows = ring_rows.withColumn(
+    west = F.array_min(F.transform(F.flatten(rings), lambda v: v["x"]))
+    ring_rows = polygons.select(id_col, west.alias("west"), F.explode(rings).alias("ring")).withColumn(
         "ring", F.when(F.element_at("ring", 1) != F.element_at("ring", -1),
                        F.concat(F.col("ring"), F.array(F.element_at("ring", 1)))).otherwise(F.col("ring")))
-    bbox = polygons.select(
-        F.col(id_col),
-        F.array_min(F.transform(F.flatten(rings), lambda v: v["x"])).alias("__pxmin"))
-    pairs = ring_rows.select(
-        id_col,
-        F.explode(F.arrays_zip(F.slice("ring", 1, F.size("ring") - 1),
-                               F.slice("ring", 2, F.size("ring") - 1))).alias("e"))
-    edges = pairs.select(
-        id_col,
-        F.col("e")["0"]["x"].alias("x1"), F.col("e")["0"]["y"].alias("y1"),
-        F.col("e")["1"]["x"].alias("x2"), F.col("e")["1"]["y"].alias("y2"))
-    edges = edges.filter((F.col("x1") != F.col("x2")) | (F.col("y1") != F.col("y2")))
-    edges = edges.join(bbox, id_col)
-    c = F.lit(float(cell))
-    gx0 = F.floor(F.col("__pxmin") / c).cast("long")
-    gx1 = F.floor(F.greatest("x1", "x2") / c).cast("long")
-    gy0 = F.floor(F.least("y1", "y2") / c).cast("long")
-    gy1 = F.floor(F.greatest("y1", "y2") / c).cast("long")
-    return edges.select(
-        id_col, F.explode(F.sequence(gx0, gx1)).alias("gx"), gy0.alias("__gy0"), gy1.alias("__gy1"),
-        "x1", "y1", "x2", "y2").select(
-        id_col, "gx", F.explode(F.sequence("__gy0", "__gy1")).alias("gy"), "x1", "y1", "x2", "y2")
-
-
-def _crossing(px: Column, py: Column) -> Column:
+    pairs = ring_rows.select(id_col, "west", F.explode(F.arrays_zip(
+        F.slice("ring", 1, F.size("ring") - 1), F.slice("ring", 2, F.size("ring") - 1))).alias("e"))
+    return pairs.select(
+        id_col, "west", F.col("e")["0"]["x"].alias("x1"), F.col("e")["0"]["y"].alias("y1"),
+        F.col("e")["1"]["x"].alias("x2"), F.col("e")["1"]["y"].alias("y2")).filter("x1 != x2 or y1 != y2")
+
+
+def _edge_in_cell(edge: Column, size: float) -> tuple[Column, Column]:
+    """Whether the rays of all points of the cell (gx, gy) cross the edge, and whether it depends on the point."""
+    left, low = F.col("gx") * size, F.col("gy") * size
+    x0, x1 = F.least(edge["x1"], edge["x2"]), F.greatest(edge["x1"], edge["x2"])
+    y0, y1 = F.least(edge["y1"], edge["y2"]), F.greatest(edge["y1"], edge["y2"])
+    beyond, flat = x0 >= left + size, y0 == y1
+    every = beyond & ~flat & (y0 <= low) & (y1 >= low + size)
+    some = (x1 >= left) & (y1 >= low) & (y0 < low + size) & ~every & ~(beyond & flat)
+    return every, some
+
+
+def polygon_cells(polygons: DataFrame, id_col: str = "polygon_id", rings: str = "rings") -> list[tuple[float, DataFrame]]:
+    """The cells of each polygon by size: ``id_col``, ``gx``, ``gy``, ``crossed`` and ``edges``.
+
+    ``crossed`` counts the edges that every point's ray crosses, ``edges``
+    holds those to be tested.  A cell with more than MOST_EDGES of these is
+    split in four.  Cells outside the polygon are left out.
+    """
+    edges, size = polygon_edges(polygons, id_col, rings), LARGEST_CELL
+
+    def at(value: Column) -> Column:
+        return F.floor(value / size).cast("long")
+
+    keyed = edges.select(
+        id_col, F.struct("x1", "y1", "x2", "y2").alias("edge"), F.explode(F.sequence(at(F.col("west")), at(F.greatest("x1", "x2")))).alias("gx"),
+        at(F.least("y1", "y2")).alias("low"), at(F.greatest("y1", "y2")).alias("high")).select(
+        id_col, "edge", "gx", F.explode(F.sequence("low", "high")).alias("gy"))
+    every, some = _edge_in_cell(F.col("edge"), size)
+    cells = keyed.groupBy(id_col, "gx", "gy").agg(
+        F.count_if(every).alias("crossed"), F.collect_list(F.when(some, F.col("edge"))).alias("edges"))
+    found = []
+    for splits in range(MOST_SPLITS + 1):
+        cells = checkpoint(cells)
+        crowded = F.lit(splits < MOST_SPLITS) & (F.size("edges") > MOST_EDGES)
+        found.append((size, cells.filter(~crowded & ((F.size("edges") > 0) | (F.col("crossed") % 2 == 1)))))
+        full = cells.filter(crowded)
+        if full.isEmpty():
+            break
+        size /= 2
+        quarters = F.array(*[F.struct((2 * F.col("gx") + x).alias("gx"), (2 * F.col("gy") + y).alias("gy")) for x in (0, 1) for y in (0, 1)])
+        quarter = full.select(id_col, "crossed", "edges", F.explode(quarters).alias("q")).select(id_col, "crossed", "edges", "q.*")
+        cells = quarter.select(
+            id_col, "gx", "gy", (F.col("crossed") + F.size(F.filter("edges", lambda e: _edge_in_cell(e, size)[0]))).alias("crossed"),
+            F.filter("edges", lambda e: _edge_in_cell(e, size)[1]).alias("edges"))
+    return found
+
+
+def _crossing(px: Column, py: Column, e: Column) -> Column:
     """Whether the +x ray from (px, py) crosses the edge (half-open in y)."""
-    x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
-    spans = (y1 > py) != (y2 > py)
-    x_at = x1 + (py - y1) * (x2 - x1) / (y2 - y1)
-    return spans & (px < x_at)
+    x_at = e["x1"] + (py - e["y1"]) * (e["x2"] - e["x1"]) / (e["y2"] - e["y1"])
+    return ((e["y1"] > py) != (e["y2"] > py)) & (px < x_at)
 
 
-def _on_edge(px: Column, py: Column) -> Column:
+def _on_edge(px: Column, py: Column, e: Column) -> Column:
     """Whether (px, py) lies on the edge segment (exact arithmetic)."""
-    x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
-    cross = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)
-    return ((cross == 0) & px.between(F.least(x1, x2), F.greatest(x1, x2))
-            & py.between(F.least(y1, y2), F.greatest(y1, y2)))
+    cross = (e["x2"] - e["x1"]) * (py - e["y1"]) - (e["y2"] - e["y1"]) * (px - e["x1"])
+    return ((cross == 0) & px.between(F.least(e["x1"], e["x2"]), F.greatest(e["x1"], e["x2"]))
+            & py.between(F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"])))
 
 
-def points_in_polygons(points: DataFrame, edges: DataFrame, key: Sequence[str], x: str, y: str,
-                       id_col: str = "polygon_id", cell: float = DEFAULT_POLYGON_CELL) -> DataFrame:
+def points_in_polygons(points: DataFrame, polygons: DataFrame, key: Sequence[str], x: str, y: str,
+                       id_col: str = "polygon_id", rings: str = "rings") -> DataFrame:
     """Pairs (point key, polygon id) for every polygon containing the point.
 
-    ``edges`` comes from :func:`polygon_edges` with the same ``cell``.
     Points are de-duplicated on ``key`` + coordinates first, so repeated
-    records of one place are tested once.  The join is an equi-join on the
-    grid cell; the crossing count per (point, polygon) is a plain
-    aggregation, so partial counts combine map-side.
+    records of one place are tested once.  Each point then meets one cell of
+    each polygon around it (:func:`polygon_cells`), which decides by itself.
     """
-    key = list(key)
-    c = F.lit(float(cell))
-    pts = (points.select(*key, F.col(x).alias("__px"), F.col(y).alias("__py"))
-           .filter(F.col("__px").isNotNull() & F.col("__py").isNotNull()).distinct()
-           .withColumns({"gx": F.floor(F.col("__px") / c).cast("long"),
-                         "gy": F.floor(F.col("__py") / c).cast("long")}))
+    cells = polygon_cells(polygons, id_col, rings)
+    sizes = F.array(*[F.lit(size) for size, _ in cells])
+    stored = reduce(DataFrame.unionByName, [c.withColumn("size", F.lit(size)) for size, c in cells])
     px, py = F.col("__px"), F.col("__py")
-    joined = pts.join(edges, ["gx", "gy"])
-    hits = joined.groupBy(*key, "__px", "__py", id_col).agg(
-        F.count_if(_crossing(px, py)).alias("__crossings"),
-        F.max(_on_edge(px, py)).alias("__on_edge"))
-    inside = hits.filter(((F.col("__crossings") % 2) == 1) | F.col("__on_edge"))
-    return inside.select(*key, id_col)
+    pts = (points.select(*key, F.col(x).alias("__px"), F.col(y).alias("__py")).filter(px.isNotNull() & py.isNotNull()).distinct()
+           .withColumn("size", F.explode(sizes))
+           .withColumns({"gx": F.floor(px / F.col("size")).cast("long"), "gy": F.floor(py / F.col("size")).cast("long")}))
+    odd = (F.col("crossed") + F.size(F.filter("edges", lambda e: _crossing(px, py, e)))) % 2 == 1
+    return pts.join(stored, ["size", "gx", "gy"]).filter(odd | F.exists("edges", lambda e: _on_edge(px, py, e))).select(*key, id_col)
 
 
 def grid_layers(grids: DataFrame) -> list[dict]:
@@ -158,16 +182,23 @@ def grid_pairs(left: DataFrame, right: DataFrame, distance: float, lx: str, ly:
 
     Right rows are keyed by their grid cell of side ``distance``; left rows
     are exploded to the 3 x 3 cells around theirs, so every pair within the
-    distance meets in exactly one cell.  ``extra_keys`` (same names on both
-    sides) must also be equal.  Adds ``distance_m``.
+    distance meets in exactly one cell.  The right rows of a dense cell are
+    dealt into parts, each of which meets the cell's left rows in a task of
+    its own.  ``extra_keys`` (same names on both sides) must also be equal.
+    Adds ``distance_m``.
     """
     c = F.lit(float(distance))
+    keys = ["__gx", "__gy", *extra_keys]
     lk = left.withColumns({
         "__gx": F.explode(F.sequence(F.floor(F.col(lx) / c) - 1, F.floor(F.col(lx) / c) + 1)),
     }).withColumn("__gy", F.explode(F.sequence(F.floor(F.col(ly) / c) - 1, F.floor(F.col(ly) / c) + 1)))
     rk = right.withColumns({"__gx": F.floor(F.col(rx) / c), "__gy": F.floor(F.col(ry) / c)})
-    keys = ["__gx", "__gy", *extra_keys]
+    dense = checkpoint(rk.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / DENSE_CELL_ROWS).cast("int").alias("__parts")).filter("__parts > 1"))
+    if not dense.isEmpty():
+        parts = F.coalesce("__parts", F.lit(1))
+        lk = lk.join(dense, keys, "left").withColumn("__part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("__parts")
+        rk = rk.join(dense, keys, "left").withColumn("__part", F.pmod(F.xxhash64(*right.columns), parts).cast("int")).drop("__parts")
+        keys.append("__part")
     joined = lk.join(rk, keys)
     dist = F.sqrt((F.col(lx) - F.col(rx)) ** 2 + (F.col(ly) - F.col(ry)) ** 2)
-    return joined.withColumn("distance_m", dist).filter(F.col("distance_m") <= float(distance)).drop(
-        "__gx", "__gy")
+    return joined.withColumn("distance_m", dist).filter(F.col("distance_m") <= float(distance)).drop("__gx", "__gy", "__part")

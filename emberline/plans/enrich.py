@@ -18,7 +18,7 @@ from emberline.operators.aggregates import majority_value
 from emberline.operators.graph import connected_components
 from emberline.operators.relational import bounded_broadcast, null_safe_condition
 from emberline.operators.spatial import (
-    disc_cells, grid_layers, grid_pairs, points_in_polygons, polygon_edges)
+    disc_cells, grid_layers, grid_pairs, points_in_polygons)
 from emberline.operators.windows import assign_ids
 from emberline.plans.classify import agricultural_expr, manager_columns
 from emberline.plans.database import BURN_KEY
@@ -62,8 +62,7 @@ def clip_to_region(burns: DataFrame, polygons: DataFrame) -> DataFrame:
     overlapping outlines is kept once (semi-join).
     """
     located = _located(burns)
-    edges = polygon_edges(state_polygons(polygons))
-    inside = points_in_polygons(located, edges, BURN_KEY, "lon_permit", "lat_permit").select(*BURN_KEY).distinct()
+    inside = points_in_polygons(located, state_polygons(polygons), BURN_KEY, "lon_permit", "lat_permit").select(*BURN_KEY).distinct()
     inside = inside.select(*[F.col(k).alias(f"__h_{k}") for k in BURN_KEY])
     kept = located.join(inside, null_safe_condition(located, inside, BURN_KEY, [f"__h_{k}" for k in BURN_KEY]),
                         "left_semi")
@@ -81,8 +80,7 @@ def overlay_manager_polygons(clipped: DataFrame, polygons: DataFrame) -> DataFra
     A burn in no parcel keeps one row with NULL parcel columns.
     """
     parcels = manager_polygons(polygons)
-    edges = polygon_edges(parcels)
-    pairs = points_in_polygons(clipped, edges, ["id"], "lon_permit", "lat_permit")
+    pairs = points_in_polygons(clipped, parcels, ["id"], "lon_permit", "lat_permit")
     attrs = bounded_broadcast(parcels.select(
         "polygon_id", F.col("name").alias("manager_name"), F.col("code").alias("manager_code"),
         "manager_type"))
@@ -94,7 +92,7 @@ def overlay_manager_polygons(clipped: DataFrame, polygons: DataFrame) -> DataFra
 def _state_hits(points: DataFrame, key: list[str], polygons: DataFrame, x: str, y: str) -> DataFrame:
     """Per point key: inside its own state's outline, and the smallest other state holding it."""
     states = state_polygons(polygons)
-    pairs = points_in_polygons(points, polygon_edges(states), key, x, y)
+    pairs = points_in_polygons(points, states, key, x, y)
     codes = bounded_broadcast(states.select("polygon_id", F.col("code").alias("__code")))
     own = F.upper(F.col("__code")) == F.upper(F.col("state"))
     return pairs.join(codes, "polygon_id").groupBy(*key).agg(

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from emberline import jobs
 from emberline.operators.graph import connected_components
-from emberline.operators.spatial import disc_cells, grid_pairs, points_in_polygons, polygon_edges
+from emberline.operators import spatial
+from emberline.operators.spatial import disc_cells, grid_pairs, points_in_polygons, polygon_cells
 from emberline.plans.enrich import colocated_burn_groups
 
 
@@ -38,11 +39,52 @@ def test_points_in_polygons_equals_brute_force(spark, small):
         (x1, y1), (x2, y2) = rings[0][0], rings[0][1]
         pts += [(x1, y1), ((x1 + x2) / 2, (y1 + y2) / 2)]
     df = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(pts)], "pid long, x double, y double")
-    got = {(r.pid, r.polygon_id) for r in points_in_polygons(df, polygon_edges(polygons), ["pid"], "x", "y").collect()}
+    got = {(r.pid, r.polygon_id) for r in points_in_polygons(df, polygons, ["pid"], "x", "y").collect()}
     want = {(i, pid) for i, (x, y) in enumerate(pts) for pid, rings in polys if _inside(x, y, rings)}
     assert got == want
 
 
+def test_cells_split_where_edges_are_dense(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "MOST_SPLITS", 4)
+    # Made-up polygons: a coast with thousands of points, a star whose edges meet in one place, and a ring with a hole.
+    turn = [2 * math.pi * i / 4000 for i in range(4000)]
+    coast = [(5 + (2 + 0.3 * math.sin(40 * t)) * math.cos(t), 5 + (2 + 0.3 * math.sin(40 * t)) * math.sin(t)) for t in turn]
+    star = [p for i in range(100) for p in ((3.0, 3.0), (3 + math.cos(i / 16), 3 + math.sin(i / 16)))]
+    square = [(0.0, 0.0), (8.0, 0.0), (8.0, 8.0), (0.0, 8.0)]
+    hole = [(1.0, 1.0), (1.0, 7.0), (7.0, 7.0), (7.0, 1.0)]
+    polys = [(1, [coast]), (2, [star]), (3, [square, hole]), (4, [square])]
+    polygons = spark.createDataFrame(polys, "polygon_id long, rings array<array<struct<x double, y double>>>")
+    cells = polygon_cells(polygons)
+    assert len(cells) == 5
+    assert all(c.filter(F.size("edges") > spatial.MOST_EDGES).isEmpty() for _, c in cells[:-1])
+    inner = cells[0][1].filter("polygon_id = 4 and size(edges) = 0")
+    assert inner.count() >= 36 and inner.filter("crossed % 2 = 0").isEmpty()
+    rnd = random.Random(9)
+    pts = [(rnd.uniform(-1, 9), rnd.uniform(-1, 9)) for _ in range(700)] + coast[::50] + star[:40] + [*square, *hole, (4.0, 8.0), (8.0, 4.0), (4.0, 0.0)]
+    df = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(pts)], "pid long, x double, y double")
+    got = sorted((r.pid, r.polygon_id) for r in points_in_polygons(df, polygons, ["pid"], "x", "y").collect())
+    assert got == sorted((i, pid) for i, (x, y) in enumerate(pts) for pid, rings in polys if _inside(x, y, rings))
+
+
+def test_a_dense_place_is_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "DENSE_CELL_ROWS", 50)
+    rnd = random.Random(6)
+    right = [(j, rnd.uniform(0, 90), rnd.uniform(0, 90)) for j in range(1000)] + [(2000, 950.0, 20.0)]
+    left = [(0, 50.0, 50.0), (1, 120.0, 20.0), (2, 900.0, 20.0)]
+    ldf = spark.createDataFrame(left, "i long, lx double, ly double")
+    rdf = spark.createDataFrame(right, "j long, rx double, ry double")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would put so few rows together
+    try:
+        found = grid_pairs(ldf, rdf, 100.0, "lx", "ly", "rx", "ry").select("i", "j").rdd.glom().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    want = sorted((i, j) for i, lx, ly in left for j, rx, ry in right if math.hypot(lx - rx, ly - ry) <= 100.0)
+    assert sorted(tuple(r) for part in found for r in part) == want
+    assert sum(len(part) > 50 for part in found) >= 4 and max(map(len, found)) < 0.6 * len(want)
+
+
 def test_disc_cells_equal_brute_force(spark):
     grid = {"layer": "g", "x_origin": -1000.0, "y_origin": 1000.0, "cell_size": 100.0}
     rnd = random.Random(3)
