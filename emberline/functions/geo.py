@@ -133,3 +133,17 @@ def radius_from_acres(area_acres: Column) -> Column:
 def capped(value: Column, cap: float) -> Column:
     """Cap a value from above; NULL stays NULL (unlike ``least``)."""
     return F.when(value > cap, F.lit(float(cap))).otherwise(value)
+
+
+def curve_key(lon: str, lat: str) -> Column:
+    """Place on a curve through all squares of the globe: near points mostly have near keys.
+
+    Longitude and latitude become whole numbers of 16 bits, whose bits take turns in the key.
+    """
+    def spread(value: Column) -> Column:
+        bits = F.least(F.greatest(F.floor(value * 65536), F.lit(0)), F.lit(65535)).cast("long")
+        for shift, mask in ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)):
+            bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(F.lit(mask))
+        return bits
+
+    return spread((F.col(lon) + 180) / 360).bitwiseOR(F.shiftleft(spread((F.col(lat) + 90) / 180), 1))

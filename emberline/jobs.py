@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.plans import adapters, audits, enrich, lines, quarantine, reports, requests
+from emberline.plans import adapters, audits, corrections, enrich, lines, quarantine, release, reports, requests
 from emberline.plans.database import build_burns, burn_changes, count_sign_repairs, repair_and_classify
 from emberline.plans.harmonize import harmonize_agency_reports as _harmonize
 from emberline.plans.harmonize import store_by_layout, write_by_state
@@ -239,6 +239,13 @@ def repair_coordinate_signs(spark: SparkSession, folder: str) -> DataFrame:
     return lines.repair_coordinate_signs(type_report_lines(spark, folder))
 
 
+def corrected_coordinates(lines_: DataFrame, listed: DataFrame) -> DataFrame:
+    """Write Wyoming lines with their locations corrected and return every change."""
+    path = work_dir(lines_.sparkSession, "corrected_lines")
+    corrections.correct_coordinates(lines_, corrections.wyoming_rules(lines_.sparkSession), listed).write.parquet(path)
+    return corrections.coordinate_changes(lines_.sparkSession.read.parquet(path))
+
+
 def wy_coordinate_repair(spark: SparkSession, folder: str) -> DataFrame:
     return lines.wy_coordinate_repair(type_report_lines(spark, folder))
 
@@ -369,6 +376,27 @@ def reburn_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.reburn_intervals(enriched_burns(spark, folder))
 
 
+def parcel_burn_history(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.parcel_burn_history(enriched_burns(spark, folder), _t(spark, folder, "land_polygons"))
+
+
+def same_day_smoke(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.same_day_smoke(harmonized_plan(spark, folder), _t(spark, folder, "land_polygons"))
+
+
+def state_reporting_overview(spark: SparkSession, folder: str) -> DataFrame:
+    permits = harmonized(spark, folder)
+    burns = build_burns(permits, _t(spark, folder, "burntype_crosswalk"))
+    return reports.state_reporting_overview(permits, enrich.enrich_burns(
+        burns, *[_t(spark, folder, t) for t in ("land_polygons", "raster_grids", "cover_cells", "cover_legend")]))
+
+
+def publish_burn_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish permits, unique burns and located burns together; return what each state keeps from stage to stage."""
+    tables = [_t(spark, folder, t) for t in ("burntype_crosswalk", "land_polygons", "raster_grids", "cover_cells", "cover_legend")]
+    return release.publish(harmonized_plan(spark, folder), *tables, state_dir(spark, "releases"))
+
+
 def ownership_share(spark: SparkSession, folder: str) -> DataFrame:
     return reports.ownership_share(enriched_burns(spark, folder))
 

@@ -207,7 +207,11 @@ def enrich_burns(burns: DataFrame, polygons: DataFrame, grids: DataFrame, cells:
     majority class of each raster under the disc, derive manager type and
     federal agency, and drop agricultural burns on private land in ID and WA.
     """
-    clipped = clip_to_region(burns, polygons)
+    return enrich_clipped(clip_to_region(burns, polygons), grids, cells, legend)
+
+
+def enrich_clipped(clipped: DataFrame, grids: DataFrame, cells: DataFrame, legend: DataFrame) -> DataFrame:
+    """Numbered burns inside the region with land cover and land manager (see :func:`enrich_burns`)."""
     area = footprint_acres(F.col("sum_complete"), F.col("sum_permit"), F.col("max_request"),
                            burn_class=F.col("burntype_classified"))
     x, y = project_columns("lon_permit", "lat_permit")
@@ -219,6 +223,41 @@ def enrich_burns(burns: DataFrame, polygons: DataFrame, grids: DataFrame, cells:
         "lifeform", "manager_name", "manager_type", "manager_fed")
 
 
+def parcel_burn_history(burns: DataFrame, polygons: DataFrame) -> DataFrame:
+    """How often, how much and when last each land-manager parcel was broadcast burned.
+
+    A burn counts in full for every parcel that holds its point.  Parcels
+    without burns stay, with no last year.
+    """
+    parcels = manager_polygons(polygons)
+    done = checkpoint(burns.filter((F.col("burntype_classified") == "Broadcast") & (F.col("sum_complete") > 0)).select(
+        "id", "year", "sum_complete", "lon_permit", "lat_permit"))
+    found = (points_in_polygons(done, parcels, ["id"], "lon_permit", "lat_permit").join(done, "id").groupBy("polygon_id").agg(
+        F.count(F.lit(1)).alias("burns"), F.count_distinct("year").alias("years_burned"), F.sum("sum_complete").alias("completed"),
+        F.max("year").alias("last_year")))
+    named = parcels.select("polygon_id", F.col("code").alias("manager_code"), F.col("name").alias("manager_name"))
+    return named.join(found, "polygon_id", "left").fillna(0, ["burns", "years_burned", "completed"])
+
+
+def same_day_smoke(records: DataFrame, polygons: DataFrame, metres: float = 50_000.0) -> DataFrame:
+    """Tons burned at each site and day, and within ``metres`` of it on the same day.
+
+    A site is a place inside the region where something burned that day;
+    records of one site are added up first, so that only sites are compared.
+    """
+    place = ["burn_date", "lat", "lon"]
+    burned = _located(records).filter("burn_date is not null and acres_completed > 0 and tons > 0").select(
+        "burn_date", F.abs("lat_permit").alias("lat"), (-F.abs("lon_permit")).alias("lon"), "tons")
+    sites = checkpoint(burned.groupBy(*place).agg(F.sum("tons").alias("tons")))
+    inside = points_in_polygons(sites.select("lat", "lon"), state_polygons(polygons), ["lat", "lon"], "lon", "lat").select("lat", "lon").distinct()
+    x, y = project_columns("lon", "lat")
+    sites = checkpoint(sites.join(inside, ["lat", "lon"], "left_semi").withColumns({"x": x, "y": y}))
+    others = sites.select("burn_date", *[F.col(c).alias(f"other_{c}") for c in ("lat", "lon", "tons", "x", "y")])
+    near = grid_pairs(sites, others, metres, "x", "y", "other_x", "other_y", ["burn_date"]).filter("lat != other_lat or lon != other_lon")
+    sums = near.groupBy(*place).agg(F.count(F.lit(1)).alias("nearby_sites"), F.sum("other_tons").alias("nearby_tons"))
+    return sites.select(*place, "tons").join(sums, place, "left").fillna(0, ["nearby_sites", "nearby_tons"])
+
+
 def reburn_intervals(burns: DataFrame) -> DataFrame:
     """How long each completed broadcast burn came after the last earlier one on overlapping ground.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from emberline.functions.text import concat_fields
 from emberline.operators.aggregates import (
     REGION, box_stats, histogram, kernel_density, summary_stats, totals_with_region)
-from emberline.operators.relational import unpivot_measures
+from emberline.operators.relational import align_summaries, unpivot_measures
 from emberline.operators.windows import assign_ids
 from emberline.plans.database import BURN_KEY
 from emberline.plans.enrich import footprint_acres
@@ -243,3 +243,28 @@ def map_features(enriched: DataFrame) -> DataFrame:
                            for title, c in fields], sep="; ")
     return enriched.select("id", F.col("lon_permit").alias("lon"), F.col("lat_permit").alias("lat"),
                            "burntype_classified", label.alias("label"))
+
+
+# The states whose agencies report burns.
+REPORTING_STATES = ("AZ", "CA", "CO", "ID", "MT", "NM", "NV", "OR", "UT", "WA", "WY")
+# Measures of a permit record and the columns that count the records having them.
+REPORTED_MEASURES = {"acres_permitted": "permit_records", "acres_requested": "request_records", "acres_completed": "complete_records",
+                     "pile_volume": "volume_records"}
+
+
+def state_reporting_overview(permits: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Which measures each state's agencies report, beside its planned and completed broadcast acres.
+
+    Planned acres are those permitted, or else requested; a burn with neither
+    has none.  States are comparable if they have both planned and completed acres.
+    """
+    states = permits.sparkSession.createDataFrame([(s,) for s in REPORTING_STATES], "state string")
+    reported = permits.groupBy("state").agg(_count().alias("records"), *[
+        F.count_if(F.col(c) > 0).alias(name) for c, name in REPORTED_MEASURES.items()])
+    planned = F.when(F.col("sum_permit") > 0, F.col("sum_permit")).when(F.col("max_request") > 0, F.col("max_request")).otherwise(0.0)
+    burned = enriched.filter(F.col("burntype_classified") == BROADCAST).groupBy("state").agg(
+        _count().alias("burns"), F.sum(planned).alias("planned"), F.sum("sum_complete").alias("completed"))
+    both = align_summaries([states, reported, burned], ["state"], "left").fillna(0)
+    comparable = (F.col("planned") > 0) & (F.col("completed") > 0)
+    return both.withColumn("comparable", comparable).withColumn(
+        "completed_percent", F.when(comparable, 100 * F.col("completed") / F.col("planned")))
