@@ -10,7 +10,6 @@ memory needed does not follow the size of a batch.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +18,23 @@ SLICE_BYTES = 1 << 20
 _BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
 
-@lru_cache(maxsize=8)
+_tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """base**i and its inverse for i < size, both modulo 2**64 (an odd base has an inverse)."""
+    """base**i and its inverse for i < size, both modulo 2**64 (an odd base has an inverse).
+
+    A worker keeps one table per base, the longest it needed so far.
+    """
     def of(b: int) -> np.ndarray:
         out = np.full(size, b, np.uint64)
         out[0] = 1
         return np.multiply.accumulate(out)
-    return of(base), of(pow(base, -1, 1 << 64))
+
+    if base not in _tables or len(_tables[base][0]) < size:
+        _tables[base] = of(base), of(pow(base, -1, 1 << 64))
+    power, inverse = _tables[base]
+    return power[:size], inverse[:size]
 
 
 def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
