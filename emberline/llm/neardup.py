@@ -190,38 +190,57 @@ def rare_prefix(shingles: np.ndarray, weight: np.ndarray, rarity: np.ndarray) ->
     return shingles[order[:size]], rest[:size]
 
 
-def _pairs_between_groups(sets: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of texts in different groups that may be near-duplicates; no near-duplicates are left out."""
+def _rare_shingles(sets: DataFrame) -> DataFrame:
+    """Each set's rarest shingles (:func:`rare_prefix`) with its ``weight`` and each shingle's ``rest``."""
     rarity = _rarity(sets)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), 200):
                 part = batch.slice(first, 200)
-                found = [rare_prefix(*_unpack(x.as_py()), rarity) for x in part.column(2)]
+                found = [rare_prefix(*_unpack(x.as_py()), rarity) for x in part.column(1)]
                 row = pa.array(np.repeat(np.arange(len(part)), [len(x) for x, _ in found]))
                 rest = np.concatenate([x for _, x in found])
                 whole = np.repeat([x[0] if len(x) else 0.0 for _, x in found], [len(x) for _, x in found])
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0).take(row), part.column(1).take(row), pa.array(np.concatenate([x for x, _ in found]).view(np.int64)),
-                    pa.array(rest), pa.array(whole)], ["content", "component", "shingle", "rest", "weight"])
+                    part.column(0).take(row), pa.array(np.concatenate([x for x, _ in found]).view(np.int64)),
+                    pa.array(rest), pa.array(whole)], ["content", "shingle", "rest", "weight"])
+
+    return kept(sets.select("content", "packed").mapInArrow(
+        prefixes, "content string, shingle long, rest double, weight double"), "rare-shingles")
+
+
+def _side(df: DataFrame, name: str) -> DataFrame:
+    return df.select("shingle", *[F.col(c).alias(f"{name}_{c}") for c in df.columns if c != "shingle"])
+
 
-    rows = kept(sets.join(classes, "content").select("content", "component", "packed").mapInArrow(
-        prefixes, "content string, component string, shingle long, rest double, weight double"), "rare-shingles")
-    # what two sets share weighs no more than the lighter rest, and must be this part of both weights together
+def _near(x: str, y: str) -> Column:
+    """What two sets share weighs no more than the lighter rest, and must be a part of both weights together."""
     least = (SIMILARITY / (1 + SIMILARITY)) * (1 - 1e-6)
-    group = rows.groupBy("shingle", "component").agg(F.max("rest").alias("rest"), F.min("weight").alias("weight"))
+    return F.least(f"{x}_rest", f"{y}_rest") >= least * (F.col(f"{x}_weight") + F.col(f"{y}_weight"))
 
-    def side(df: DataFrame, name: str) -> DataFrame:
-        return df.select("shingle", *[F.col(c).alias(f"{name}_{c}") for c in df.columns if c != "shingle"])
 
-    def near(x: str, y: str) -> Column:
-        return F.least(f"{x}_rest", f"{y}_rest") >= least * (F.col(f"{x}_weight") + F.col(f"{y}_weight"))
+def _groups_to_compare(rows: DataFrame) -> DataFrame:
+    """Pairs of groups with members that may be near-duplicates, for each shingle that says so, and a likely pair of members."""
+    group = rows.groupBy("shingle", "component").agg(
+        F.max("rest").alias("rest"), F.min("weight").alias("weight"), F.max_by("content", F.struct(F.col("rest") / F.col("weight"), "content")).alias("content"))
+    return _side(group, "one").join(_side(group, "other"), "shingle").filter("one_component < other_component").filter(_near("one", "other"))
 
-    groups = side(group, "one").join(side(group, "other"), "shingle").filter("one_component < other_component").filter(
-        near("one", "other")).select("shingle", F.col("one_component").alias("a_component"), F.col("other_component").alias("b_component"))
-    return (groups.join(side(rows, "a"), ["shingle", "a_component"]).join(side(rows, "b"), ["shingle", "b_component"])
-            .filter(near("a", "b")).select("a_content", "b_content", "a_component", "b_component")
+
+def _likely_pairs(rare: DataFrame, classes: DataFrame) -> DataFrame:
+    """One pair of texts ``a``, ``b`` for each pair of groups ``one``, ``other`` that may have near-duplicates in common."""
+    found = _groups_to_compare(rare.join(classes, "content"))
+    return found.groupBy(F.col("one_component").alias("one"), F.col("other_component").alias("other")).agg(
+        F.min(F.struct("one_content", "other_content")).alias("pair")).select(
+        F.col("pair.one_content").alias("a"), F.col("pair.other_content").alias("b"), "one", "other")
+
+
+def _pairs_between_groups(rare: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of texts in different groups that may be near-duplicates; no near-duplicates are left out."""
+    rows = kept(rare.join(classes, "content"), "rare-shingles-of-groups")
+    groups = _groups_to_compare(rows).select("shingle", F.col("one_component").alias("a_component"), F.col("other_component").alias("b_component"))
+    return (groups.join(_side(rows, "a"), ["shingle", "a_component"]).join(_side(rows, "b"), ["shingle", "b_component"])
+            .filter(_near("a", "b")).select("a_content", "b_content", "a_component", "b_component")
             .toDF("a", "b", "one", "other").distinct())
 
 
@@ -278,7 +297,10 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
         F.least("weight", "pivot_weight") >= (SIMILARITY - ROUNDING) * F.greatest("weight", "pivot_weight")).select(
         F.least("content", "pivot").alias("a"), F.greatest("content", "pivot").alias("b")).distinct()
     classes = _joined(classes, central_pairs.select("a", "b", F.col("a").alias("one"), F.col("b").alias("other")), sets)
-    classes = _joined(classes, _pairs_between_groups(sets, classes), sets)
+    # One pair for each pair of groups joins most that belong together, so that few large groups are left to compare.
+    rare = _rare_shingles(sets)
+    classes = _joined(classes, _likely_pairs(rare, classes), sets)
+    classes = _joined(classes, _pairs_between_groups(rare, classes), sets)
     grouped = texts.select("content", "doc_id").join(classes, "content", "left").select(
         "content", "doc_id", F.coalesce("component", "content").alias("component"))
     least = grouped.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "content")).alias("least"))
