@@ -5,8 +5,10 @@ tokens of a run of nine and skip the rest.  Equal hashes join, and the tokens
 around each hit are compared in place.  A document is contaminated where 13
 tokens in a row agree with a benchmark item in at least 11.  The two masks are
 chosen so that any 13 tokens with two of them replaced still share a seed.
-Everything is done with DataFrame functions, and no text is moved between
-executors as long as the benchmark's seeds are small enough to be sent to all.
+Everything is done with DataFrame functions.  As long as the benchmark's seeds
+are few enough to be sent to all executors, no text is moved.  Otherwise seeds
+meet in a shuffle that carries only the document and the place, and the tokens
+around hits are fetched from the documents in parts of bounded size.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ WINDOW = 13
 LEAST_EQUAL = 11
 AROUND = WINDOW - SPAN
 SENT_SEEDS = 500_000
+PART = 256
 
 
 def _tokens(text: Column, pad: int) -> Column:
@@ -54,7 +57,28 @@ def _near() -> Column:
     return F.slice("tokens", F.col("at") + 1, SPAN + 2 * AROUND)
 
 
-def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def _parts(docs: DataFrame) -> DataFrame:
+    """Each document's tokens, cut so that those around place ``at`` lie whole in part ``at div PART``."""
+    tokens = docs.select(content_of(docs).alias("content"), _tokens(F.col("text"), 0).alias("all"))
+    cut = F.transform(F.sequence(F.lit(0), F.floor(F.size("all") / PART).cast("int")),
+                      lambda i: F.slice("all", i * PART + 1, PART + SPAN + 2 * AROUND))
+    return (tokens.select("content", F.posexplode_outer(cut).alias("part", "tokens"))
+            .dropDuplicates(["content", "part"]))
+
+
+def _hits(docs: DataFrame, seeds: DataFrame, sent: bool) -> DataFrame:
+    """``first_token``, ``near`` and ``item_near`` for every seed that a document and an item share."""
+    rows = _seeded(docs, "text", 0, F.col("doc_id"), content_of(docs).alias("content"))
+    if sent:
+        found = rows.join(F.broadcast(seeds), "seed").withColumn("near", _near())
+    else:
+        found = (rows.select("doc_id", "content", "at", "seed").join(seeds, "seed")
+                 .withColumn("part", F.expr(f"at div {PART}").cast("int")).join(_parts(docs), ["content", "part"])
+                 .withColumn("near", F.slice("tokens", F.col("at") % PART + 1, SPAN + 2 * AROUND)))
+    return found.select("doc_id", "content", "item_id", F.col("at").alias("first_token"), "near", "item_near")
+
+
+def overlaps(docs: DataFrame, benchmark: DataFrame, sent_seeds: int = SENT_SEEDS) -> DataFrame:
     """One row for each document and benchmark item that share a passage.
 
     Takes ``doc_id`` and ``text``, and ``item_id`` and ``text``.  Returns
@@ -62,14 +86,12 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     id apart), item_id, ``equal_tokens`` (the most of 13 that agree) and
     ``first_token`` (where the first seed of a passage lies).  What lies
     beyond the end of a text agrees with nothing, so texts of fewer than 11
-    tokens and null texts share nothing.
+    tokens and null texts share nothing.  Up to ``sent_seeds`` seeds of the
+    benchmark are sent to all executors; the result doesn't depend on it.
     """
     seeds = kept(_seeded(benchmark.dropDuplicates(["item_id", "text"]), "text", 1, F.col("item_id"))
                  .select("item_id", "seed", _near().alias("item_near")).distinct(), "benchmark-seeds")
-    small = seeds.count() <= SENT_SEEDS
-    found = _seeded(docs, "text", 0, F.col("doc_id"), content_of(docs).alias("content")).join(
-        F.broadcast(seeds) if small else seeds, "seed").select(
-        "doc_id", "content", "item_id", F.col("at").alias("first_token"), _near().alias("near"), "item_near")
+    found = _hits(docs, seeds, seeds.count() <= sent_seeds)
     same = F.zip_with("near", "item_near", lambda a, b: (a == b).cast("int"))
     most = F.array_max(F.transform(F.sequence(F.lit(1), F.lit(AROUND + 1)), lambda i: F.aggregate(
         F.slice("same", i, WINDOW), F.lit(0), lambda total, x: total + x)))
