@@ -21,19 +21,19 @@ def interleave(rows: DataFrame, shards: int, seed: int, key: str = "doc_id", sou
     The draw depends on the seed, the key and the row's other values, not on
     how the input is partitioned; rows that agree in everything take their
     places in the input's order.  A null source is a source of its own.  With
-    fewer rows than shards, some shards stay empty.  Pass narrow rows and join
-    wide columns on afterwards: every row is moved twice.  Names that start
-    with ``mix_`` are taken.
+    fewer rows than shards, some shards stay empty.  Columns of these two names
+    are replaced, all others stay as they are.  Pass narrow rows and join wide
+    columns on afterwards: every row is moved twice.
     """
-    rows = kept(rows.select("*", F.xxhash64(F.lit(seed), *rows.columns).alias("mix_draw"),
-                            F.monotonically_increasing_id().alias("mix_row")), "shard-rows")
-    sizes = rows.groupBy(F.col(source).alias("mix_source")).agg(F.count(F.lit(1)).alias("mix_size"))
-    ranked = number_within(rows, [source], ["mix_draw", key, "mix_row"], "mix_rank")
-    placed = ranked.join(sizes, F.col(source).eqNullSafe(F.col("mix_source"))).withColumn(
-        "mix_place", (F.col("mix_rank") - 0.5) / F.col("mix_size"))
+    rows = rows.drop("shard", "slot")
+    rows = kept(rows.select(F.struct("*").alias("row"), F.col(source).alias("source"), F.col(key).alias("key"),
+                            F.xxhash64(F.lit(seed), *rows.columns).alias("draw"),
+                            F.monotonically_increasing_id().alias("line")), "shard-rows")
+    sizes = rows.groupBy(F.col("source").alias("of")).agg(F.count(F.lit(1)).alias("size"))
+    ranked = number_within(rows, ["source"], ["draw", "key", "line"], "rank")
+    placed = ranked.join(sizes, F.col("source").eqNullSafe(F.col("of"))).withColumn("place", (F.col("rank") - 0.5) / F.col("size"))
     total = rows.count()
-    ordered = assign_ids(placed, ["mix_place", "mix_draw", key, "mix_row"], "mix_at")
-    shard = F.expr(f"(mix_at - 1) * {shards} div {max(total, 1)}")
-    first = F.expr(f"((mix_at - 1) * {shards} div {max(total, 1)} * {total} + {shards - 1}) div {shards}")
-    return ordered.select(*[c for c in rows.columns if not c.startswith("mix_")],
-                          shard.cast("int").alias("shard"), (F.col("mix_at") - 1 - first).cast("long").alias("slot"))
+    ordered = assign_ids(placed, ["place", "draw", "key", "line"], "at")
+    shard = F.expr(f"(at - 1) * {shards} div {max(total, 1)}")
+    first = F.expr(f"((at - 1) * {shards} div {max(total, 1)} * {total} + {shards - 1}) div {shards}")
+    return ordered.select("row.*", shard.cast("int").alias("shard"), (F.col("at") - 1 - first).cast("long").alias("slot"))
