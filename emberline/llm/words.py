@@ -39,7 +39,7 @@ def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """A hash of values[start:end] for each span, from one running sum."""
-    power, inverse = _powers(base, 1 << max(10, int(len(values)).bit_length()))
+    power, inverse = _powers(base, 1 << max(10, (len(values) - 1).bit_length()))
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * power[: len(values)], out=total[1:])
     return mix((total[ends] - total[starts]) * inverse[starts])
