@@ -75,6 +75,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "language", "confidence", "accepted", F.col("lang").alias("declared"))
 
 
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every web page, from its text, markup, address suffix and host; texts are judged as documents are."""
+    model = language.fit(read_table(spark, folder, "documents"))
+    return language.identify_pages(read_table(spark, folder, "pages"), model).select("page_id", "language", "confidence", "accepted")
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages that an earlier one (or place) has too."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.llm.storage import kept
 from emberline.llm.words import text_slices
 
 CELLS = 1 << 14
@@ -126,7 +127,8 @@ def identify(docs: DataFrame, model: TextModel, text: str = "text", declared: st
     Evidence that is null or has no column says nothing.  A text that noise
     explains best, an empty one, and one without a language of probability
     0.5 or more is not accepted; with no learned language nothing is.  Columns
-    of these three names are replaced.
+    of these three names are replaced.  Host priors are written first: where
+    they are small, Spark then knows it and moves them instead of the texts.
     """
     added, langs = ["language", "confidence", "accepted"], model.languages
     docs = docs.drop(*added)
@@ -139,7 +141,7 @@ def identify(docs: DataFrame, model: TextModel, text: str = "text", declared: st
         return pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * len(langs), found.ravel())
 
     said, at, end = (F.col(x).cast("string") if x else F.lit(None).cast("string") for x in (declared, host, suffix))
-    priors = host_priors(docs, langs, said, at, end)
+    priors = kept(host_priors(docs, langs, said, at, end), "host-priors")
     rows = docs.select(F.struct("*").alias("row"), said.alias("said"), at.alias("at"), end.alias("end")).join(
         priors, F.col("at").eqNullSafe(F.col("prior_host")) & F.col("end").eqNullSafe(F.col("prior_suffix"))).select(
         "row", "prior", "said", evidence(F.col("row")[text]).alias("evidence"))
@@ -155,3 +157,29 @@ def identify(docs: DataFrame, model: TextModel, text: str = "text", declared: st
     return (rows.withColumn("language", F.when(words, language))
             .withColumn("accepted", F.col("language").isNotNull() & (F.col("confidence") >= LEAST_CONFIDENCE))
             .select("row.*", *added))
+
+
+def page_evidence(url: Column, html: Column) -> dict[str, Column]:
+    """What a web page says of its language, by name: ``text``, ``declared``, ``host`` and ``suffix``.
+
+    The text is what stands outside tags, scripts, styles, comments and
+    navigation.  The declared language is the main part of the ``lang`` of the
+    html tag.  What the page doesn't say is null.
+    """
+    hidden = r"(?is)<!--.*?-->|<(script|style|nav|header|footer|aside)\b.*?</\1\s*>|<[^>]*>"
+    found = F.lower(F.regexp_extract(html, r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]+)""", 1))
+    host = F.lower(F.regexp_extract(url, r"^[^:/?#]+://(?:[^/?#@]*@)?([^/:?#]+)", 1))
+    return {"text": F.regexp_replace(html, hidden, " "), "declared": F.nullif(found, F.lit("")),
+            "host": F.nullif(host, F.lit("")), "suffix": F.nullif(F.regexp_extract(host, r"\.([^.]+)$", 1), F.lit(""))}
+
+
+def identify_pages(pages: DataFrame, model: TextModel, url: str = "url", html: str = "html") -> DataFrame:
+    """Add ``language``, ``confidence`` and ``accepted`` to web pages, from text, markup, address suffix and host.
+
+    Other columns stay as they are; see ``identify`` for what is accepted.
+    """
+    pages = pages.drop("language", "confidence", "accepted")
+    said = page_evidence(F.col(url), F.col(html))
+    rows = pages.select(F.struct("*").alias("page"), *[c.alias(name) for name, c in said.items()])
+    return identify(rows, model, declared="declared", host="host", suffix="suffix").select(
+        "page.*", "language", "confidence", "accepted")

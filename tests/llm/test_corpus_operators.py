@@ -184,6 +184,35 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert decontaminate.overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def agreeing(a: list[str], b: list[str]) -> int:
+    """The most of 13 tokens in a row that agree, over all ways to lay two texts side by side."""
+    most = 0
+    for shift in range(-len(b), len(a)):
+        same = [0] * 13 + [int(0 <= i - shift < len(b) and a[i] == b[i - shift]) for i in range(len(a))] + [0] * 13
+        most = max(most, *(sum(same[i: i + 13]) for i in range(len(same) - 12)))
+    return most
+
+
+@pytest.mark.parametrize("sent", [0, 500_000])
+def test_benchmark_overlaps_equal_brute_force(spark, monkeypatch, sent):
+    monkeypatch.setattr(decontaminate, "PART", 20)
+    rng = random.Random(5)
+    items = {i: prose(200 + i, rng.randint(9, 40)).split() for i in range(12)}
+    docs = {}
+    for i in range(60):
+        own = prose(300 + i, rng.randint(0, 60)).split()
+        passage = list(items[i % 12])[rng.randint(0, 8):][: rng.randint(8, 30)]
+        for _ in range(rng.randint(0, 4)):
+            passage[rng.randrange(len(passage))] = "changed" if passage else ""
+        docs[i] = own[: len(own) // 2] + passage + own[len(own) // 2:]
+    expected = {(d, i): n for d, a in docs.items() for i, b in items.items() if (n := agreeing(a, b)) >= 11}
+    assert 10 < len(expected) < 60
+    rows = [(d, " ".join(a)) for d, a in docs.items()]
+    benchmark = spark.createDataFrame([(i, " ".join(b)) for i, b in items.items()], "item_id long, text string")
+    found = decontaminate.overlaps(documents(spark, [*rows, *rows[:9], *ODD[:1]]), benchmark, sent_seeds=sent)
+    assert {(r.doc_id, r.item_id): r.equal_tokens for r in found.collect()} == expected and found.count() == len(expected)
+
+
 def test_masks_find_two_replaced_words_in_thirteen():
     places = [{o + k for k in m} for m in decontaminate.MASKS for o in range(decontaminate.AROUND + 1)]
     assert all(any(not {i, j} & p for p in places) for i in range(13) for j in range(13))
@@ -236,6 +265,15 @@ def test_shards_have_the_same_mixture(spark):
     assert shards.interleave(df.limit(0), 16, seed=1).count() == 0
 
 
+def test_shards_keep_columns_of_any_name(spark):
+    df = spark.range(40).selectExpr("id doc_id", "'s' source", "'old' shard", "'old' slot", "id mix_rank", "id row", "id at", "id key", "id size")
+    found = shards.interleave(df, 4, seed=1)
+    assert found.columns == ["doc_id", "source", "mix_rank", "row", "at", "key", "size", "shard", "slot"]
+    rows = found.collect()
+    assert all(r.doc_id == r.mix_rank == r.row == r["at"] == r.key == r.size for r in rows)
+    assert sorted((r.shard, r.slot) for r in rows) == [(i, j) for i in range(4) for j in range(10)]
+
+
 def test_languages_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     held = F.col("doc_id") % 5 == 0
@@ -263,6 +301,40 @@ def test_language_evidence_beyond_the_text(spark):
     assert not found[3].accepted and not found[5].accepted and found[1].scores == 1
 
 
+def test_probabilities_equal_a_direct_calculation(spark):
+    model = language.TextModel(("de", "en"), np.zeros((2, language.CELLS), np.float32))  # the text says nothing
+    rows = [(1, "ok ok", "de", "a.de", "de")] * 3 + [(2, "ok ok", "en", "b.de", "de")] + [(3, "ok ok", "en", "c.com", "com")] * 6
+    df = spark.createDataFrame(rows, "doc_id long, text string, declared string, host string, suffix string")
+    found = {r.doc_id: r for r in language.identify(df, model, declared="declared", host="host", suffix="suffix").collect()}
+
+    def towards(counts, parent):
+        return [(n + language.SMOOTHING * p) / (sum(counts) + language.SMOOTHING) for n, p in zip(counts, parent, strict=True)]
+
+    whole = [4 / 12, 8 / 12]  # three and seven rows, and one more of each
+    for i, host, suffix, said in [(1, [3, 0], [3, 1], 0), (2, [0, 1], [3, 1], 1), (3, [0, 6], [0, 6], 1)]:
+        prior = towards(host, towards(suffix, whole))
+        score = [p * (0.9 if k == said else 0.1) for k, p in enumerate(prior)]
+        best = int(score[1] > score[0])
+        assert found[i].language == model.languages[best]
+        assert found[i].confidence == pytest.approx(score[best] / (sum(score) + language.NOISE_PRIOR))
+
+
+def test_languages_of_pages(spark):
+    learned = [(i, "the cat and the dog " * 5, "en") for i in range(20)] + [(i, "der Hund und die Katze " * 5, "de") for i in range(20)]
+    model = language.fit(spark.createDataFrame(learned, "doc_id long, text string, lang string"))
+    english = "<nav>der Hund und die Katze</nav><script>und die</script><p>the cat <b>and</b> the dog"
+    pages = [(1, "https://u@www.a.org:80/x?y", f'<!DOCTYPE html><HTML class="x" lang="en-GB">{english}'), (2, "http://b.de", "<html lang=de>ok"),
+             (3, None, None), (4, "no address", english), (5, "http://c.de/", ""), (5, "http://c.de/", "")]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string").withColumns({c: F.lit("own") for c in ("text", "host", "page", "language")})
+    found = language.identify_pages(df, model)
+    assert found.columns == ["page_id", "url", "html", "text", "host", "page", "language", "confidence", "accepted"]
+    rows = found.collect()
+    assert len(rows) == 6 and {(r.page_id, r.language) for r in rows} == {(1, "en"), (2, "de"), (3, None), (4, "en"), (5, None)}
+    said = df.select(*[c.alias(n) for n, c in language.page_evidence(F.col("url"), F.col("html")).items()], "page_id").orderBy("page_id").collect()
+    assert [(r.declared, r.host, r.suffix) for r in said[:4]] == [("en", "www.a.org", "org"), ("de", "b.de", "de"), (None, None, None), (None, None, None)]
+    assert said[0].text.split() == ["the", "cat", "and", "the", "dog"]
+
+
 def test_fingerprints_estimate_likeness_and_merge(spark):
     a, b = prose(20, 4000), prose(21, 400)
     one, two, both = fingerprints.sketches(pa.array([a, b, f"{a} {b}"]))
