@@ -318,19 +318,27 @@ def _joined(classes: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         "content", F.col("new").alias("component")), "components")
 
 
-def _classed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Each row of ``docs`` as the struct ``row``, with the columns of ``near_duplicate_classes`` for its text."""
-    classes = kept(near_duplicate_classes(docs, doc_id, text), "near-duplicates")
-    return docs.select(F.struct("*").alias("row"), F.md5(F.coalesce(text, F.lit("")).cast("binary")).alias("content")).join(
-        classes, "content")
+def _content(text: str) -> Column:
+    return F.md5(F.coalesce(text, F.lit("")).cast("binary"))
 
 
 def with_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Add ``class_id`` of ``near_duplicate_classes`` to each row; a column of this name is replaced."""
-    return _classed(docs.drop("class_id"), doc_id, text).select("row.*", "class_id")
+    docs = docs.drop("class_id")
+    classes = kept(near_duplicate_classes(docs, doc_id, text), "near-duplicates")
+    return docs.select(F.struct("*").alias("row"), _content(text).alias("content")).join(classes, "content").select("row.*", "class_id")
 
 
 def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row of each group of near-duplicates: that of the least id, and of its repeated rows any one."""
-    first = (F.col("content") == F.col("class_content")) & F.col("row")[doc_id].eqNullSafe(F.col("class_id"))
-    return _classed(docs, doc_id, text).filter(first).dropDuplicates(["content"]).select("row.*")
+    """One row of each group of near-duplicates: that of the least id, and of its repeated rows any one.
+
+    Rows meet under one key of text and id, so that they are moved once and
+    the copies of a text don't end up in one task.
+    """
+    def copy(content: Column, at: Column) -> Column:
+        return F.concat_ws(":", content, at.cast("long").cast("string")).alias("copy")
+
+    first = kept(near_duplicate_classes(docs, doc_id, text).filter("content = class_content")
+                 .select(copy(F.col("content"), F.col("class_id"))), "first-of-groups")
+    return (docs.select(F.struct("*").alias("row"), copy(_content(text), F.col(doc_id)))
+            .join(first, "copy", "left_semi").dropDuplicates(["copy"]).select("row.*"))
