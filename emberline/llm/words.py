@@ -10,39 +10,39 @@ memory needed does not follow the size of a batch.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
+BLOCK = 1 << 16
 _BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
 
-_tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+@lru_cache(maxsize=8)
+def _powers(base: int) -> np.ndarray:
+    """base**i modulo 2**64 for i < BLOCK."""
+    out = np.full(BLOCK, base, np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
 
 
-def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """base**i and its inverse for i < size, both modulo 2**64 (an odd base has an inverse).
+def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+    """A hash of values[start:end] for each span, from one running sum.
 
-    A worker keeps one table per base, the longest it needed so far.
+    A power of the base is the product of a block's power and one within the
+    block, so the tables have one size for texts of any length.
     """
-    def of(b: int) -> np.ndarray:
-        out = np.full(size, b, np.uint64)
-        out[0] = 1
-        return np.multiply.accumulate(out)
-
-    if base not in _tables or len(_tables[base][0]) < size:
-        _tables[base] = of(base), of(pow(base, -1, 1 << 64))
-    power, inverse = _tables[base]
-    return power[:size], inverse[:size]
-
-
-def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
-    """A hash of values[start:end] for each span, from one running sum."""
-    power, inverse = _powers(base, 1 << max(10, (len(values) - 1).bit_length()))
     total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * power[: len(values)], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts])
+    power, block = _powers(base), _powers(pow(base, BLOCK, 1 << 64))
+    for i, at in enumerate(range(0, len(values), BLOCK)):
+        part = values[at: at + BLOCK]
+        np.multiply(part, power[: len(part)] * block[i], out=total[at + 1: at + 1 + len(part)])
+    np.cumsum(total, out=total)
+    inverse = pow(base, -1, 1 << 64)  # an odd base has an inverse
+    low, high = _powers(inverse), _powers(pow(inverse, BLOCK, 1 << 64))
+    return mix((total[ends] - total[starts]) * low[starts % BLOCK] * high[starts // BLOCK])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
