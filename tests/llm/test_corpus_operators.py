@@ -86,7 +86,9 @@ def test_token_corpus_equals_the_tokenizer(spark):
     assert [r.doc_id or 0 for r in sorted(found, key=lambda r: r.start)] == sorted(i or 0 for i, _ in rows)
 
 
-def test_repeated_passages_against_brute_force(spark):
+@pytest.mark.parametrize("common", [1, 1000])  # with 1, all windows under shared phrases are dealt out one by one
+def test_repeated_passages_against_brute_force(spark, monkeypatch, common):
+    monkeypatch.setattr(passages, "COMMON", common)
     shared, line = prose(3, 45), "over and over "
     rows = ODD + [(10, prose(4, 30) + " " + shared), (11, shared + "\n" + prose(5, 30)), (12, prose(6, 9) + " " + " ".join(shared.split()[5:30])),
                   (13, line * 40), (14, prose(4, 30) + " " + shared), (15, prose(7, 20)), (16, prose(7, 19)), (10, prose(7, 20))]
