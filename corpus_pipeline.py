@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm import bpe, decontaminate, language, neardup, passages
-from emberline.llm.storage import kept
+from emberline.session import kept
 from emberline.sources.tables import read_table
 
 
