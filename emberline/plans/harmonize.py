@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emberline.plans.adapters import HARMONIZED_COLUMNS, harmonize_reports
 from emberline.plans.requests import merge_wa_permits_requests
+from emberline.session import folders_at_once
 
 
 def harmonize_agency_reports(reports: DataFrame, legal: DataFrame, groups: DataFrame, permits: DataFrame,
@@ -28,7 +29,8 @@ def store_by_layout(reports: DataFrame, path: str) -> DataFrame:
     hold few layouts each, so a task writes few files and nothing is shuffled.
     The folder must not exist yet: an existing path is never replaced.
     """
-    reports.write.mode("errorifexists").partitionBy("layout").parquet(path)
+    with folders_at_once(reports.sparkSession):
+        reports.write.mode("errorifexists").partitionBy("layout").parquet(path)
     return reports.sparkSession.read.schema(reports.schema).parquet(path).select(*reports.columns)
 
 
@@ -41,6 +43,7 @@ def write_by_state(df: DataFrame, path: str) -> DataFrame:
     filter on state then prunes whole folders.  The folder must not exist
     yet: an existing path is never replaced.
     """
-    df.write.mode("errorifexists").partitionBy("state").parquet(path)
+    with folders_at_once(df.sparkSession):
+        df.write.mode("errorifexists").partitionBy("state").parquet(path)
     out = df.sparkSession.read.parquet(path)
     return out.select(*df.columns)

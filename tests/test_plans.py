@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from emberline import jobs
-from emberline.plans.adapters import harmonize_reports
+from emberline.plans.adapters import KNOWN_LAYOUTS, harmonize_reports
 from emberline.plans.harmonize import store_by_layout
 from emberline.session import work_dir
 
@@ -47,3 +48,11 @@ def test_adapters_together_read_each_row_once(spark, small):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert sum(read) == stored.filter("layout != 'ID_PERMIT'").count()
+
+
+def test_rows_are_stored_by_layout_without_a_sort(spark, small, monkeypatch):
+    name, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    before = spark.conf.get(name)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (seen.append(spark.conf.get(name)), write(self, path)))
+    store_by_layout(spark.read.parquet(f"{small}/agency_reports.parquet"), work_dir(spark, "stored"))
+    assert [int(n) >= len(KNOWN_LAYOUTS) for n in seen] == [True] and spark.conf.get(name) == before
