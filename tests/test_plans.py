@@ -56,3 +56,8 @@ def test_rows_are_stored_by_layout_without_a_sort(spark, small, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (seen.append(spark.conf.get(name)), write(self, path)))
     store_by_layout(spark.read.parquet(f"{small}/agency_reports.parquet"), work_dir(spark, "stored"))
     assert [int(n) >= len(KNOWN_LAYOUTS) for n in seen] == [True] and spark.conf.get(name) == before
+
+
+def test_report_rows_are_dealt_out_before_they_are_counted(spark, small):
+    reading = _plan(jobs.distinct_report_rows(spark, small)).partition("Exchange hashpartitioning")[2]
+    assert reading and "Aggregate" not in reading
