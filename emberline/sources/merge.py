@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberline.operators.relational import first_per_key, latest_per_key
+from emberline.session import folders_at_once
 
 BATCH, WHOLE = "batch", "whole"
 
@@ -55,7 +56,8 @@ class LatestTable:
 
     def _write(self, df: DataFrame, kind: str) -> None:
         number = max((n for n, _, _ in self._folders()), default=0) + 1
-        df.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(f"{self.path}/{number:09d}-{kind}")
+        with folders_at_once(self.spark):
+            df.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(f"{self.path}/{number:09d}-{kind}")
 
     def _reduce(self, df: DataFrame) -> DataFrame:
         return (latest_per_key if self.keep == "latest" else first_per_key)(df, self.keys, F.col(self.order))
@@ -72,7 +74,9 @@ class LatestTable:
         reader = self.spark.read.schema(self.schema)
         # Folders that are split themselves can't be read as one table; there are at most whole_every + 1.
         tables = [reader.parquet(path) for path in paths] if self.partition_by else [reader.parquet(*paths)]
-        return self._reduce(reduce(DataFrame.unionByName, tables).select(*self.schema.fieldNames()))
+        rows = reduce(DataFrame.unionByName, tables).select(*self.schema.fieldNames())
+        # Each folder has one row per key already.
+        return rows if len(paths) == 1 else self._reduce(rows)
 
     def merge(self, batch: DataFrame) -> None:
         self._write(self._reduce(batch.select(*self.schema.fieldNames())), BATCH)

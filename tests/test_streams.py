@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from emberline import jobs
 from emberline.plans.reference_sql import CURRENT_REQUESTS
+from emberline.session import work_dir
 from emberline.sources.merge import LatestTable
 from emberline.sources.tables import SCHEMAS, read_table
 from emberline.streaming import feeds
@@ -134,3 +135,12 @@ def test_registered_stream_job_resumes_in_a_lasting_folder(spark, small):
         spark.conf.unset("emberline.state.dir")
     assert first == rows.filter("request_id % 2 = 0").select("request_id").distinct().count()
     assert second == rows.select("request_id").distinct().count()
+
+
+def test_a_table_of_one_batch_is_read_as_it_is(spark):
+    table = LatestTable(spark, work_dir(spark, "one-batch"), StructType.fromDDL("k long, v long, part string"), ["k"], "v", partition_by=["part"])
+    table.merge(spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "a")], "k long, v long, part string"))
+    assert "Exchange" not in table.read()._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in table.read().collect()} == {(1, 2, "b"), (2, 1, "a")}
+    table.merge(spark.createDataFrame([(2, 3, "b")], "k long, v long, part string"))
+    assert {tuple(r) for r in table.read().collect()} == {(1, 2, "b"), (2, 3, "b")}
