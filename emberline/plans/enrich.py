@@ -22,7 +22,7 @@ from emberline.operators.spatial import (
 from emberline.operators.windows import assign_ids
 from emberline.plans.classify import agricultural_expr, manager_columns
 from emberline.plans.database import BURN_KEY
-from emberline.session import checkpoint
+from emberline.session import checkpoint, kept
 
 # Largest footprint, in acres, that a reported area is taken for.
 FOOTPRINT_CAP_ACRES = 1000.0
@@ -293,6 +293,7 @@ def compare_trust_burns(trust: DataFrame, records: DataFrame, metres: float = 10
     left = left.withColumns({"__lx": lx, "__ly": ly})
     right = _located(records).select("state", "source_id", "burn_name", "burn_date", "lat_permit",
                                      "lon_permit").distinct()
+    right = kept(right, "agency-burns")
     rx, ry = project_columns("lon_permit", "lat_permit")
     right = right.withColumns({"__rx": rx, "__ry": ry})
     pairs = grid_pairs(left, right, metres, "__lx", "__ly", "__rx", "__ry")
