@@ -312,11 +312,11 @@ def colocated_burn_groups(burns: DataFrame, metres: float = 100.0) -> DataFrame:
     link; never in range: none); only the undecided cell pairs compare
     their points.  Components come from :func:`connected_components`.
     """
-    numbered = assign_ids(_located(burns), BURN_KEY)
+    numbered = assign_ids(_located(burns).select(*BURN_KEY), BURN_KEY)
     x, y = project_columns("lon_permit", "lat_permit")
-    pts = numbered.select("id", "state", "year", x.alias("x"), y.alias("y"))
+    pts = kept(numbered.select("id", "state", "year", x.alias("x"), y.alias("y")), "burn-points")
     place = ["state", "year", "x", "y"]
-    reps = pts.groupBy(*place).agg(F.min("id").alias("rep"))
+    reps = kept(pts.groupBy(*place).agg(F.min("id").alias("rep")), "burn-places")
     with_rep = pts.join(reps, [pts[c].eqNullSafe(reps[c]) for c in place]).select(pts["id"], "rep")
     dup_links = with_rep.filter(F.col("id") != F.col("rep")).select(F.col("id").alias("src"),
                                                                     F.col("rep").alias("dst"))
@@ -369,7 +369,7 @@ def colocated_burn_groups(burns: DataFrame, metres: float = 100.0) -> DataFrame:
         ((F.col("ax") - F.col("bx")) ** 2 + (F.col("ay") - F.col("by")) ** 2) <= d2)
     near_links = near.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(box_links)
     links = dup_links.unionByName(cell_links).unionByName(near_links)
-    comp = connected_components(numbered.select("id"), links)
+    comp = connected_components(pts.select("id"), links)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return (numbered.select("id", "state", "year").join(comp, "id").join(sizes, "component")
+    return (pts.select("id", "state", "year").join(comp, "id").join(sizes, "component")
             .select("id", "state", "year", F.col("component").alias("group_id"), "group_size"))
