@@ -34,7 +34,7 @@ def parse_number(c: str | Column, none_as_zero: bool = False, trimmed: bool = Fa
     for "nothing burned".
     """
     t = col_(c) if trimmed else F.trim(col_(c))
-    digits = F.regexp_replace(t, ",", "")
+    digits = F.replace(t, F.lit(","), F.lit(""))
     value = F.when(digits.rlike(DECIMAL_PATTERN), digits.try_cast("double"))
     if none_as_zero:
         value = F.when(t == "None", F.lit(0.0)).otherwise(value)

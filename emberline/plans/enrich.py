@@ -59,14 +59,12 @@ def clip_to_region(burns: DataFrame, polygons: DataFrame) -> DataFrame:
     """Burns whose point lies inside any state outline, numbered in burn-key order.
 
     Keeps every burn column and adds ``id``.  A burn inside two
-    overlapping outlines is kept once (semi-join).
+    overlapping outlines is kept once (semi-join).  Only its place tells
+    whether it is inside, so places are tested without the burns' names.
     """
-    located = _located(burns)
-    inside = points_in_polygons(located, state_polygons(polygons), BURN_KEY, "lon_permit", "lat_permit").select(*BURN_KEY).distinct()
-    inside = inside.select(*[F.col(k).alias(f"__h_{k}") for k in BURN_KEY])
-    kept = located.join(inside, null_safe_condition(located, inside, BURN_KEY, [f"__h_{k}" for k in BURN_KEY]),
-                        "left_semi")
-    return assign_ids(kept, BURN_KEY)
+    located, place = _located(burns), ["lat_permit", "lon_permit"]
+    inside = points_in_polygons(located, state_polygons(polygons), place, "lon_permit", "lat_permit").select(*place).distinct()
+    return assign_ids(located.join(inside, place, "left_semi").select(*burns.columns), BURN_KEY)
 
 
 def clip_burns_to_region(burns: DataFrame, polygons: DataFrame) -> DataFrame:

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from emberline import jobs
+from emberline.plans import enrich
 from emberline.plans.adapters import KNOWN_LAYOUTS, harmonize_reports
 from emberline.plans.harmonize import store_by_layout
 from emberline.session import work_dir
+from emberline.sources.tables import SCHEMAS
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -61,3 +63,16 @@ def test_rows_are_stored_by_layout_without_a_sort(spark, small, monkeypatch):
 def test_report_rows_are_dealt_out_before_they_are_counted(spark, small):
     reading = _plan(jobs.distinct_report_rows(spark, small)).partition("Exchange hashpartitioning")[2]
     assert reading and "Aggregate" not in reading
+
+
+def test_places_are_tested_without_the_burns_there(spark, monkeypatch):
+    test, keys = enrich.points_in_polygons, []
+    monkeypatch.setattr(enrich, "points_in_polygons", lambda points, polygons, key, *rest: (keys.append(key), test(points, polygons, key, *rest))[1])
+    names = ["a", "b", None]
+    burns = spark.createDataFrame([("UT", 2020, n, n, "Pile", lat, -111.5) for n in names for lat in (39.5, 0.0, None)],
+                                  "state string, year int, source_id string, burn_name string, burntype_classified string, lat_permit double, lon_permit double")
+    square = [(-114.0, 37.0), (-109.0, 37.0), (-109.0, 42.0), (-114.0, 42.0), (-114.0, 37.0)]
+    states = spark.createDataFrame([(i, "state", "UT", "Utah", None, [square]) for i in (1, 2)], SCHEMAS["land_polygons"])
+    found = enrich.clip_to_region(burns, states).collect()
+    assert sorted((r.id, r.burn_name, r.lat_permit) for r in found) == [(1, None, 39.5), (2, "a", 39.5), (3, "b", 39.5)]
+    assert keys == [["lat_permit", "lon_permit"]]
