@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from emberline.llm import lattice, prefixes, spelling
+from emberline.llm import lattice, neardup, prefixes, spelling
 
 
 def edits(a: str, b: str) -> int:
@@ -174,3 +174,13 @@ def test_prefix_tree_equals_brute_force(spark, width):
 def test_prefix_tree_without_rows(spark):
     nodes, ends = prefixes.prefix_tree(spark.createDataFrame([], "conv_id long, turn long, role string, text string"))
     assert nodes.count() == ends.count() == 0
+
+
+def test_near_duplicates_reach_workers_in_small_batches(spark, monkeypatch):
+    name, keep, seen = "spark.sql.execution.arrow.maxBytesPerBatch", neardup.kept, []
+    before = spark.conf.get(name)
+    monkeypatch.setattr(neardup, "kept", lambda df, folder: (seen.append(spark.conf.get(name)), keep(df, folder))[1])
+    docs = spark.createDataFrame([(1, "a few words of one text"), (2, "A few words of one text"), (3, None)], "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in neardup.near_duplicate_classes(docs).join(docs.withColumn("content", neardup._content("text")), "content").collect()}
+    assert found == {1: 1, 2: 1, 3: 3} and spark.conf.get(name) == before
+    assert seen and all(int(n) <= 4 << 20 for n in seen)
