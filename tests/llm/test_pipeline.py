@@ -52,3 +52,9 @@ def test_stages_return_the_columns_of_documents(spark, tmp_path):
 @pytest.mark.parametrize("docs", [[], [(1, None), (1, None)]])
 def test_nothing_to_keep(spark, tmp_path, docs):
     assert corpus_pipeline.run(spark, tables(spark, tmp_path, docs, [])).count() == 0
+
+
+def test_each_text_is_cleaned_once(spark, tmp_path):
+    folder = tables(spark, tmp_path, [(i, prose(i, 80)) for i in range(3)], [])
+    kept = corpus_pipeline.passages_once(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
