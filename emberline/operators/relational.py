@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,30 +57,37 @@ def filter_values(df: DataFrame, col: str, values: Iterable, exclude: bool = Fal
 
 
 def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Exact duplicates removed (map-side partial aggregation first)."""
-    return (df.select(*cols) if cols else df).distinct()
+    """Exact duplicates removed.
 
+    For tables with few copies: rows are dealt out by their values first, as a
+    task that reads would otherwise hold nearly all of its rows in memory.
+    """
+    rows = df.select(*cols) if cols else df
+    return rows.repartition(*rows.columns).distinct()
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: str | Column) -> DataFrame:
-    """The row with the smallest ``order`` value for each key.
 
-    An aggregation (``min_by`` over a struct) rather than a window, so a hot
-    key is reduced map-side instead of landing whole in one task.
-    """
-    others = [c for c in df.columns if c not in keys]
-    order = F.col(order) if isinstance(order, str) else order
-    row = F.struct(*[F.col(c) for c in others])
-    return (df.groupBy(*keys).agg(F.min_by(row, order).alias("__row"))
-              .select(*keys, *[F.col(f"__row.{c}").alias(c) for c in others])
-              .select(*df.columns))
+def first_per_key(df: DataFrame, keys: Sequence[str], order: str | Column) -> DataFrame:
+    """The row with the smallest ``order`` value for each key (any one on ties)."""
+    return _one_per_key(df, keys, order, F.min_by)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str | Column) -> DataFrame:
     """The row with the greatest ``order`` value for each key (any one on ties)."""
+    return _one_per_key(df, keys, order, F.max_by)
+
+
+def _one_per_key(df: DataFrame, keys: Sequence[str], order: str | Column,
+                 choose: Callable[[Column, Column], Column]) -> DataFrame:
+    """The row that ``choose`` picks by ``order`` for each key.
+
+    Whole rows can only be reduced in key order, so they are dealt out by key
+    first: a task that reads would otherwise sort all of its rows in memory,
+    though few of them share a key.  Of a key with many rows only one is held.
+    """
     others = [c for c in df.columns if c not in keys]
     order = F.col(order) if isinstance(order, str) else order
     row = F.struct(*[F.col(c) for c in others])
-    return (df.groupBy(*keys).agg(F.max_by(row, order).alias("__row"))
+    return (df.repartition(*keys).groupBy(*keys).agg(choose(row, order).alias("__row"))
               .select(*keys, *[F.col(f"__row.{c}").alias(c) for c in others])
               .select(*df.columns))
 

@@ -7,20 +7,25 @@ from pyspark.sql import functions as F
 
 from emberline.functions.text import (
     leading_number, parse_dmy, parse_timestamp_date, parse_ymd, split_pair_lenient)
-from emberline.operators.relational import latest_per_key, reconcile_join
+from emberline.operators.relational import distinct_rows, latest_per_key, reconcile_join
 from emberline.operators.windows import number_within
 from emberline.plans.adapters import PERMIT_NAMES, PERMIT_TYPES
 
 REQUEST_KEY = "request_id"
+# Request columns that a permit record is made from.
+PERMIT_FROM = ("state", "permit_number", "planned_ignition_date", "proposed_burn_area", "post_burn_area", "burn_type",
+               "agency", "latitude", "longitude", "total_proposed_quantity")
 
 
-def current_requests(requests: DataFrame) -> DataFrame:
+def current_requests(requests: DataFrame, *columns: str) -> DataFrame:
     """One row per request: the greatest revision wins, whatever its arrival time.
 
-    An aggregation (``max_by``), so verbatim repeats and a hot request reduce
-    map-side; the result is the same for any split of the feed into batches.
+    The result is the same for any split of the feed into batches.  With
+    ``columns`` only those, the request's key and its revision are carried
+    through the shuffle.
     """
-    return latest_per_key(requests, [REQUEST_KEY], "revision")
+    rows = requests.select(REQUEST_KEY, "revision", *columns) if columns else requests
+    return latest_per_key(rows, [REQUEST_KEY], "revision")
 
 
 def backdate(date: Column, years: int = 1) -> Column:
@@ -38,11 +43,11 @@ def backdate_permit_expiry(permits: DataFrame) -> DataFrame:
 
 def _permit_side(permits: DataFrame) -> DataFrame:
     cols = [c for c in permits.columns if c != "list_name"]
-    return permits.select(*cols).distinct().select(*[F.col(c).alias(f"p_{c}") for c in cols])
+    return distinct_rows(permits, cols).select(*[F.col(c).alias(f"p_{c}") for c in cols])
 
 
 def _request_side(requests: DataFrame, state: str) -> DataFrame:
-    cur = current_requests(requests).filter(F.col("state") == state)
+    cur = current_requests(requests, *PERMIT_FROM).filter(F.col("state") == state)
     return cur.select(*[F.col(c).alias(f"r_{c}") for c in cur.columns])
 
 

@@ -9,6 +9,7 @@ from emberline import jobs
 from emberline.plans import enrich
 from emberline.plans.adapters import KNOWN_LAYOUTS, harmonize_reports
 from emberline.plans.harmonize import store_by_layout
+from emberline.plans.requests import wa_joined
 from emberline.session import work_dir
 from emberline.sources.tables import SCHEMAS
 
@@ -65,6 +66,15 @@ def test_report_rows_are_dealt_out_before_they_are_counted(spark, small):
     assert reading and "Aggregate" not in reading
 
 
+def test_requests_and_permits_are_dealt_out_before_they_are_reduced(spark, small):
+    permits, requests = [spark.read.parquet(f"{small}/{t}.parquet") for t in ("burn_permits", "burn_requests")]
+    above = []  # what a task does with the rows it reads, up to the next shuffle
+    for line in _plan(wa_joined(permits, requests)).splitlines():
+        if "FileScan" in line:
+            assert not any("Aggregate" in step for step in above), above
+        above = [] if "Exchange" in line or "FileScan" in line else [*above, line]
+
+
 def test_places_are_tested_without_the_burns_there(spark, monkeypatch):
     test, keys = enrich.points_in_polygons, []
     monkeypatch.setattr(enrich, "points_in_polygons", lambda points, polygons, key, *rest: (keys.append(key), test(points, polygons, key, *rest))[1])
